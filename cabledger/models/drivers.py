@@ -37,7 +37,7 @@ def segment(revenue: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame
     habits = materialize(working_habits(revenue))
     axes = [F.log("days_worked"), F.log("rides_per_day"), F.log("revenue_per_ride"), F.col("weekend_share")]
     means, deviations = habits.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
-    if means[0] is None:
+    if all((deviation or 0.0) <= _SMALLEST_DEVIATION for deviation in deviations):
         return habits.withColumn("segment", F.lit(0))
     standardised = (
         (axis - mean) / deviation if deviation > _SMALLEST_DEVIATION else F.lit(0.0)

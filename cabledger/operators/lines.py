@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.functions.json_text import utf8_text
-from cabledger.operators.parsing import parse_rides
 
 
 def archive_lines(messages: DataFrame) -> DataFrame:
@@ -35,10 +34,5 @@ def object_lines(objects: DataFrame) -> DataFrame:
     return pieces.where(F.col("line") != "").withColumn("line_no", F.col("line_no") + 1)
 
 
-def parse_objects(objects: DataFrame) -> DataFrame:
-    """`object_lines` with the six ride fields of each line."""
-    return parse_rides(object_lines(objects), F.col("line"))
-
-
 def _holds_text() -> Column:
     return F.coalesce(utf8_text("value") != "", F.lit(False))

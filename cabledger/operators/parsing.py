@@ -77,6 +77,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parse_rides(messages, json_text.utf8_text("value"))
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the six ride fields of each archived ``line``."""
+    return parse_rides(lines, F.col("line"))
+
+
 def is_clean() -> Column:
     """Whether a parsed event may be stored: no field is null, and the fare is above zero or NaN."""
     return has_all_fields() & (F.col("fare_amount") > 0)

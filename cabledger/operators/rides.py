@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +50,9 @@ def on_days(rides: DataFrame, days: Collection[date | None]) -> DataFrame:
     wanted = F.col("event_date").isin([day_literal(day) for day in real_days])
     if None in days:
         return rides.where(wanted | F.isnull("event_date"))
-    if real_days:
-        text, first, last = F.col("event_timestamp"), real_days[0].isoformat(), real_days[-1].isoformat()
-        wanted = (text >= first) & (text < last[:-1] + chr(ord(last[-1]) + 1)) & wanted
+    if real_days and real_days[-1] < date.max:
+        text, after_last = F.col("event_timestamp"), real_days[-1] + timedelta(days=1)
+        wanted = (text >= real_days[0].isoformat()) & (text < after_last.isoformat()) & wanted
     return rides.where(wanted)
 
 

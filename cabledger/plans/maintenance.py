@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.operators.lines import body_lines, object_lines, parse_objects
-from cabledger.operators.parsing import is_clean, keep_clean, keep_dropped
+from cabledger.operators.lines import body_lines, object_lines
+from cabledger.operators.parsing import is_clean, keep_clean, keep_dropped, parse_lines
 from cabledger.operators.rides import absent_rides, completed, dated, days_of
 from cabledger.plans.setup import import_rides
 from cabledger.schemas import RIDE_FIELDS
@@ -34,17 +34,17 @@ def rewrite_without_copies(rides: DataFrame, target: AppendTable) -> Load:
     return target.append(rides.groupBy(*RIDE_FIELDS, "event_date").agg(F.count("*").alias("copies")), "dedupe")
 
 
-def replay(objects: DataFrame, stores: Stores, name: str = "replay") -> None:
-    """Store the clean rides of archive objects and quarantine their other lines, once for each ``name``."""
+def replay(lines: DataFrame, stores: Stores, name: str = "replay") -> None:
+    """Store the clean rides among archived lines and quarantine the other lines, once for each ``name``."""
     kept_bytes = F.when(~is_clean(), F.col("line").cast("binary"))
-    with cached(parse_objects(objects).withColumn("value", kept_bytes).drop("line")) as parsed:
+    with cached(parse_lines(lines).withColumn("value", kept_bytes).drop("line")) as parsed:
         stores.rides.append(keep_clean(parsed), name)
         stores.quarantine.append(keep_dropped(parsed), name)
 
 
-def repair(objects: DataFrame, rides: AppendTable) -> tuple[Load, list[date]]:
+def repair(lines: DataFrame, rides: AppendTable) -> tuple[Load, list[date]]:
     """Append, once each, the archived rides that the table lacks; also return the days to book again."""
-    with materialized(keep_clean(parse_objects(objects)).select(*RIDE_FIELDS, "event_date").distinct()) as archived:
+    with materialized(keep_clean(parse_lines(lines)).select(*RIDE_FIELDS, "event_date").distinct()) as archived:
         load = rides.append(absent_rides(archived, rides.read))
     stale_days = sorted(days_of(dated(completed(rides.read_load(load)))))
     if stale_days:
@@ -95,7 +95,7 @@ def dedupe_stored_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a ride table from the raw archive; return it with each ride's object and line."""
     stores = Stores.fresh(spark, "replay")
-    replay(dataset.archive_objects(spark, data_dir), stores)
+    replay(object_lines(dataset.archive_objects(spark, data_dir)), stores)
     return stores.rides.read().select("object_name", "line_no", *RIDE_FIELDS, "event_date")
 
 
@@ -103,7 +103,7 @@ def repair_rides_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore to a copy of the ride table what only the archive has; return the restored rides."""
     stores = Stores.fresh(spark, "repair")
     import_rides(stores, data_dir)
-    load, _ = repair(dataset.archive_objects(spark, data_dir), stores.rides)
+    load, _ = repair(object_lines(dataset.archive_objects(spark, data_dir)), stores.rides)
     return stores.rides.read_load(load).select(*RIDE_FIELDS)
 
 

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from cabledger.schemas import REVENUE_FIELDS, RIDE_FIELDS
 from cabledger.sources import dataset
-from cabledger.sources.stores import Stores, revenue_table, ride_table
+from cabledger.sources.stores import Stores
 
 log = logging.getLogger(__name__)
 
 
 def set_up(stores: Stores) -> None:
     """Create the ride table and the revenue table where they are missing; raise if that fails."""
-    for table in ride_table(stores.spark, stores.path("rides")), revenue_table(stores.spark, stores.path("revenue")):
-        table.create()
-        log.info("table %s is ready", table.folder.path)
+    stores.rides.create()
+    stores.revenue.create()
+    log.info("the ride table and the revenue table are ready")
 
 
 def import_rides(stores: Stores, data_dir: str) -> None:

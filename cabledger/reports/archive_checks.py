@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cabledger.functions.clock import days_between, event_day
 from cabledger.functions.json_text import is_json
-from cabledger.operators.lines import body_lines, parse_objects
-from cabledger.operators.parsing import keep_clean
+from cabledger.operators.lines import body_lines, object_lines
+from cabledger.operators.parsing import keep_clean, parse_lines
 from cabledger.operators.rides import on_days
 from cabledger.operators.skew import HotKeys
 from cabledger.schemas import RIDE_FIELDS
@@ -47,7 +47,8 @@ def integrity(objects: DataFrame, expected_lines: int = SMALL_FILE_LINES) -> Dat
 def reconcile(objects: DataFrame, rides: DataFrame, first: date, last: date) -> DataFrame:
     """By day, the clean rides that both sides hold and those that only one holds; each repeat counts."""
     days = days_between(first, last)
-    archived = on_days(keep_clean(parse_objects(objects)), days).select(*RIDE_FIELDS, F.lit(True).alias("in_archive"))
+    clean = keep_clean(parse_lines(object_lines(objects)))
+    archived = on_days(clean, days).select(*RIDE_FIELDS, F.lit(True).alias("in_archive"))
     stored = on_days(rides, days).select(*RIDE_FIELDS, F.lit(False).alias("in_archive"))
     per_ride = archived.unionByName(stored).groupBy(*RIDE_FIELDS).agg(
         F.count_if("in_archive").alias("archived"), F.count_if(~F.col("in_archive")).alias("stored")

@@ -39,3 +39,12 @@ class Archive(AppendTable):
             return reader.text(list(paths), lineSep="\n")
         files = reader.text(list(paths), wholetext=True)
         return files.withColumn("line", F.explode(F.split("line", "\n"))).where(F.col("line") != "")
+
+
+def read_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of small JSON Lines files from any writer, as rows of `cabledger.schemas.ARCHIVE_OBJECT`."""
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("object_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("value").alias("body"),
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -16,9 +16,12 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cabledger.functions.clock import event_day
 from cabledger.functions.fares import is_finite
-from cabledger.schemas import REVENUE_FIELDS, RIDE_FIELDS
+from cabledger.operators.rides import on_days
+from cabledger.schemas import REVENUE_FIELDS, RIDE, RIDE_FIELDS
 from cabledger.session import materialized
 from cabledger.sources.tables import Load
 
@@ -123,11 +126,10 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """Read a table in parallel, by ranges of ``driver_id``."""
-        with self.transaction() as transaction:
-            [(lowest, highest)] = transaction.fetch(f"SELECT MIN(driver_id), MAX(driver_id) FROM {table}")
-        bounds = (int(lowest or 0), int(highest or 0), self.connections)
-        reader = self.spark.read.option("fetchsize", 10_000)
-        rows = reader.jdbc(self.url, table, "driver_id", *bounds, properties=dict(self.properties))
+        reader, properties = self.spark.read.option("fetchsize", 10_000), dict(self.properties)
+        extent = f"(SELECT MIN(driver_id) AS lowest, MAX(driver_id) AS highest FROM {table}) extent"
+        lowest, highest = reader.jdbc(self.url, extent, properties=properties).first()
+        rows = reader.jdbc(self.url, table, "driver_id", lowest or 0, highest or 0, self.connections, None, properties)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
 
@@ -203,18 +205,44 @@ class DatabaseRideTable:
         })
         # Row numbers tell repeated events, which stay, from rows that a task staged twice.
         fields = ", ".join((*RIDE_FIELDS, "odd_fare"))
-        with (
-            materialized(numbered) as fixed,
-            self.database.staged(fixed, f"{self._columns}, row_no BIGINT") as staged,
-            self.database.transaction() as transaction,
-        ):
-            transaction.execute(f"INSERT INTO {self.table}_loads VALUES ('{name}')")
-            once = f"SELECT {fields} FROM {staged} GROUP BY row_no, {fields}"
-            transaction.execute(f"INSERT INTO {self.table} ({fields}) {once}")
+        with materialized(numbered) as fixed, self.database.scratch_table(f"{self._columns}, row_no BIGINT") as staged:
+            self.database.insert(fixed, staged)
+            with self.database.transaction() as transaction:
+                transaction.execute(f"INSERT INTO {self.table}_loads VALUES ('{name}')")
+                once = f"SELECT {fields} FROM {staged} GROUP BY row_no, {fields}"
+                transaction.execute(f"INSERT INTO {self.table} ({fields}) {once}")
 
-    def read(self) -> DataFrame:
-        fare = F.coalesce(F.col("fare_amount").cast("float"), F.col("odd_fare").try_cast("float"))
-        return self.database.read(self.table).withColumn("fare_amount", fare).select(*RIDE_FIELDS)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        fare = F.coalesce(F.col("fare_amount"), F.col("odd_fare").try_cast("float"))
+        return _rides_of(self.database.read(self.table).withColumn("fare_amount", fare), days)
+
+
+class ExistingRideTable:
+    """A table of the six ride fields that its owner has created, in a store without transactions.
+
+    Rides are inserted directly, so a batch or task that runs again inserts its rides again.
+    """
+
+    def __init__(self, database: Database, table: str):
+        self.database = database
+        self.table = _checked(table, r"[A-Za-z][\w.]*")
+
+    def create(self) -> Self:
+        """Only check that the table can be read."""
+        self.read()
+        return self
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        self.database.insert(rows.select(*RIDE_FIELDS), self.table)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return _rides_of(self.database.read(self.table), days)
+
+
+def _rides_of(rows: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """Database rows as rides. The database itself applies the range of timestamps that ``days`` implies."""
+    rides = rows.to(StructType.fromDDL(RIDE)).withColumn("event_date", event_day())
+    return rides if days is None else on_days(rides, days)
 
 
 def _checked(text: str, pattern: str) -> str:

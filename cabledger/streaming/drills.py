@@ -13,6 +13,7 @@ from cabledger.functions.clock import time_literal
 from cabledger.functions.fares import finite_fare_sum
 from cabledger.schemas import POSITION_FIELDS, RIDE_FIELDS
 from cabledger.sources import dataset
+from cabledger.sources.database import Database, DatabaseRideTable
 from cabledger.sources.folders import Folder
 from cabledger.sources.stores import Stores
 from cabledger.sources.tables import LOAD, AppendTable, Load
@@ -112,9 +113,12 @@ def archive_failure_recovery(spark: SparkSession, data_dir: str, batches: int =
 def live_broker_to_stores(spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2024, 1, 30)) -> DataFrame:
     """Rehearse going live: both readers join at the latest offset and keep running while traffic arrives.
 
-    A growing folder stands in for the broker. Returns what each reader kept, by status.
+    A growing folder stands in for the broker. Rides go to the database in the session's settings, if there is
+    one. Returns what each reader kept, by status.
     """
     stores = Stores.fresh(spark, "live")
+    if database := Database.from_settings(spark):
+        stores.rides = DatabaseRideTable(database, "rehearsal_rides").create()
     backlog, traffic = split_by_arrival(dataset.messages(spark, data_dir), joined_at)
     topic = CapturedTopic(stores.path("topic"))
     topic.extend(backlog)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabledger.operators.lines import archive_lines, unarchivable
-from cabledger.operators.parsing import is_clean, keep_clean, keep_dropped, parse_messages, parse_rides
+from cabledger.operators.parsing import is_clean, keep_clean, keep_dropped, parse_lines, parse_messages
 from cabledger.schemas import RIDE_FIELDS
 from cabledger.session import cached
 from cabledger.sources import dataset
@@ -73,7 +73,7 @@ def fan_out(messages: DataFrame, stores: Stores, every: str | None = None) -> li
 
 def compare_stores(stores: Stores) -> DataFrame:
     """Count, by status, the lines that were ``archived`` and the rides that were ``stored``."""
-    archived = parse_rides(stores.archive.read(), F.col("line")).select("status", F.lit(True).alias("in_archive"))
+    archived = parse_lines(stores.archive.read()).select("status", F.lit(True).alias("in_archive"))
     stored = stores.rides.read().select("status", F.lit(False).alias("in_archive"))
     return archived.unionByName(stored).groupBy("status").agg(
         F.count_if("in_archive").alias("archived"), F.count_if(~F.col("in_archive")).alias("stored")

@@ -32,17 +32,19 @@ def drop_rates_table(stores: Stores) -> KeyedTable:
 
 def track_statuses(
     messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int = ALLOWED_LAG
-) -> list[StreamingQuery]:
-    """Count events by status in five-minute windows, and set aside the rides whose time cannot be trusted."""
+) -> StreamingQuery:
+    """Count events and add their fares, by status, in five-minute windows."""
     counts = (
         with_event_watermark(timely_rides(messages), allowed_lag)
         .groupBy(F.window("instant", "5 minutes"), "status")
         .agg(F.count("*").alias("events"), finite_fare_sum().alias("fare_sum"))
     )
-    return [
-        start_aggregate(_dated(counts), status_windows_table(stores), stores.progress("status_windows"), every),
-        start(mistimed_rides(messages), stores.progress("mistimed"), stores.mistimed.append, every),
-    ]
+    return start_aggregate(_dated(counts), status_windows_table(stores), stores.progress("status_windows"), every)
+
+
+def set_aside_mistimed(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
+    """Keep the clean rides that no window counts, because their time cannot be trusted."""
+    return start(mistimed_rides(messages), stores.progress("mistimed"), stores.mistimed.append, every)
 
 
 def track_sliding_revenue(
@@ -74,7 +76,8 @@ def watch_drop_rate(
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and fares by status for every five minutes of event time."""
     stores = Stores.fresh(spark, "status-windows")
-    wait(*track_statuses(dataset.topic(data_dir).stream(spark), stores))
+    messages = dataset.topic(data_dir).stream(spark)
+    wait(track_statuses(messages, stores), set_aside_mistimed(messages, stores))
     return status_windows_table(stores).read().drop("window_date")
 
 

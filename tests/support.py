@@ -1,8 +1,9 @@
 """Builders of small inputs, and comparison of results."""
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -63,6 +64,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """Run DuckDB SQL on a dataset. Tables are loaded first, because Parquet statistics leave out NaN."""
     with duckdb.connect() as database:
