@@ -19,7 +19,8 @@ def _find_queries() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
     for package in plans, streaming, reports, models:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
                     yield name, function
 
 

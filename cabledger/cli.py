@@ -167,6 +167,12 @@ def _save_dropped(stores: Stores, args: Namespace) -> None:
     ingest.save_dropped(args.topic.read(stores.spark), stores)
 
 
+@command("resend", _TARGET, _KAFKA)
+def _resend(stores: Stores, args: Namespace) -> None:
+    """Publish the quarantined messages that normalising their numbers makes clean."""
+    ingest.resend_fixable(stores.quarantine.read(), args.topic)
+
+
 @command("book", option("--day", "the day to book", type=date.fromisoformat, required=True), *_DATABASE)
 def _book(stores: Stores, args: Namespace) -> None:
     """The nightly job: upsert each driver's totals for one day."""
@@ -287,7 +293,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cabledger", description="Process ride events with Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    session = [option("--master", "the Spark master, unless spark-submit sets it"), option("--conf", "a Spark setting", **_PAIRS)]
+    session = [
+        option("--master", "the Spark master, unless spark-submit sets it"),
+        option("--conf", "a Spark setting", **_PAIRS),
+    ]
     places = [
         option("--root", "the folder of all stores", required=True),
         option("--path", "another place for one store, such as rides=, revenue=, archive= or progress=", **_PAIRS),

@@ -29,7 +29,7 @@ def event_day(text: Column | str = "event_timestamp") -> Column:
 def event_second(text: Column | str = "event_timestamp") -> Column:
     """The first 19 characters of a timestamp as seconds, if they are a real date and time, else null."""
     head = F.substring(text, 1, 19)
-    return to_second(F.when(head.rlike(_TIME_SHAPE), head.try_cast("timestamp_ntz")))
+    return F.when(head.rlike(_TIME_SHAPE), head.try_cast("timestamp_ntz") - time_literal(_EPOCH)).cast("bigint")
 
 
 def day_literal(day: date) -> Column:
@@ -43,7 +43,7 @@ def time_literal(moment: datetime) -> Column:
 
 
 def to_second(time: Column) -> Column:
-    """A ``timestamp_ntz`` as whole seconds since 1970."""
+    """A ``timestamp_ntz`` as seconds since 1970, rounded down."""
     return F.floor((time - time_literal(_EPOCH)).cast("decimal(18,6)")).cast("bigint")
 
 

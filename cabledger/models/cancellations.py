@@ -52,8 +52,9 @@ def predict_cancellations(rides: DataFrame, cutoff: date) -> DataFrame:
 
     measures = ("driver_id_odds", "client_id_odds", "log_fare", "weekend")
     features = [*map(F.col, measures), *(F.col("hour") == hour for hour in range(24))]
-    probability = fit_probability(described.where(is_past).select("cancelled", "hour", *measures), "cancelled", features)
-    return described.where(~is_past).select(*ride, "cancelled", probability.alias("probability"))
+    examples = described.where(is_past).select("cancelled", "hour", *measures)
+    probability = fit_probability(examples, "cancelled", features).alias("probability")
+    return described.where(~is_past).select(*ride, "cancelled", probability)
 
 
 def cancellation_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 22)) -> DataFrame:

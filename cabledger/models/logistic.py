@@ -23,7 +23,8 @@ def fit_probability(examples: DataFrame, label: str, features: Sequence[Column])
         outcomes = dict(cells.groupBy(label).sum("count").collect())
         if len(outcomes) < 2:
             return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
-        vectors = cells.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double"), "count")
+        vector = array_to_vector(F.array(*features)).alias("features")
+        vectors = cells.select(vector, F.col(label).cast("double"), "count")
         model = LogisticRegression(labelCol=label, weightCol="count", regParam=0.002, tol=1e-4).fit(vectors)
-    margin = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    margin = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients)) + model.intercept
     return 1 / (1 + F.exp(-margin))

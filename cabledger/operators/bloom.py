@@ -40,7 +40,5 @@ def _block(column: str, blocks: int) -> Column:
 def _bits(column: str) -> dict[str, Column]:
     """One bit in each word, each chosen by six bits of a second hash."""
     second_hash = F.xxhash64(F.lit("bits"), column)
-    return {
-        word: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(second_hash, 6 * n).bitwiseAND(63).cast("int"))
-        for n, word in enumerate(_WORDS)
-    }
+    places = (F.shiftright(second_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(len(_WORDS)))
+    return {word: F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for word, place in zip(_WORDS, places)}

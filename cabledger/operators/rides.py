@@ -16,7 +16,7 @@ from cabledger.schemas import COMPLETED, REVENUE_FIELDS, RIDE_FIELDS
 NIGHTLY_RUN_DELAY = 2 * HOUR
 
 # The most 8-byte fingerprints that are sent to every executor.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
+MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
 
 def completed(rides: DataFrame) -> DataFrame:

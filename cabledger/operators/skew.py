@@ -36,15 +36,17 @@ class HotKeys:
         return cls(rows.groupBy(*keys).count(), keys, "count")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner or left join of ``rows`` with ``lookup``, which has at most one row per key.
+        """An inner, left or left anti join of ``rows`` with ``lookup``, which has at most one row per key.
 
         A hot key's rows are scattered over its slices, and its lookup row is copied to each of them.
         """
         if self._hot is None:
             return rows.join(lookup, self.keys, how)
         slices = F.coalesce("_slices", F.lit(1))
-        # The partition number spreads identical rows, and is the same when a lost task runs again.
-        scatter = F.when(slices > 1, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices)).otherwise(0)
+        # A lost task must pick the same slices when it runs again. The partition number, which spreads identical
+        # rows, stays the same; the last digits of a 64-bit sum may not, so such columns are left out.
+        stable = [name for name, kind in rows.dtypes if kind != "double"]
+        scatter = F.when(slices > 1, F.pmod(F.hash(F.spark_partition_id(), *stable), slices)).otherwise(0)
         copies = F.explode(F.sequence(F.lit(0), slices - 1))
         scattered = rows.join(self._hot, self.keys, "left").withColumn("_slice", scatter).drop("_slices")
         copied = lookup.join(self._hot, self.keys, "left").withColumn("_slice", copies).drop("_slices")

@@ -1,12 +1,2 @@
--- uses: request_fields
-SELECT request_id,
-       max(normal) FILTER (key = 'ride_id') AS ride_id,
-       CAST(max(normal) FILTER (key = 'driver_id') AS BIGINT) AS driver_id,
-       CAST(max(normal) FILTER (key = 'client_id') AS BIGINT) AS client_id,
-       max(normal) FILTER (key = 'status') AS status,
-       CAST(max(normal) FILTER (key = 'fare_amount') AS DOUBLE) AS fare_amount,
-       max(normal) FILTER (key = 'event_timestamp') AS event_timestamp
-FROM ride_requests JOIN json_values ON body = text JOIN request_fields USING (text)
-WHERE NOT has_nan
-GROUP BY request_id
-HAVING count(normal) = 6
+-- uses: valid_events
+SELECT request_id, valid_events.* EXCLUDE (text) FROM ride_requests JOIN valid_events ON body = text

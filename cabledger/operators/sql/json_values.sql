@@ -11,4 +11,5 @@ FROM (
         UNION SELECT body FROM ride_requests
     )
 )
-WHERE text IS NOT NULL AND NOT regexp_matches(replace(replace(bare, '-NaN', 'nan'), 'NaN', '0'), '(?i),\s*[\]}]|inf|nan')
+WHERE text IS NOT NULL
+  AND NOT regexp_matches(replace(replace(bare, '-NaN', 'nan'), 'NaN', '0'), '(?i),\s*[\]}]|inf|nan')

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabledger import schemas
 from cabledger.functions.fares import is_finite
-from cabledger.functions.json_text import to_message
-from cabledger.operators.parsing import clean_rides, keep_dropped, parse_messages
+from cabledger.functions.json_text import to_message, utf8_text
+from cabledger.operators.parsing import clean_rides, keep_clean, keep_dropped, parse_messages
 from cabledger.operators.validation import accepted_events, check_requests, rejected_requests
 from cabledger.schemas import POSITION_FIELDS, RIDE_FIELDS
 from cabledger.session import cached
@@ -27,7 +27,8 @@ def ingest(requests: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores)
     # Only rejected bodies are needed again, so the others are left out of the cache.
     checked = check_requests(requests).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
     with cached(checked):
-        stores.rejected.append(rejected_requests(checked).withColumn("received_date", F.col("received_at").cast("date")))
+        rejected = rejected_requests(checked).withColumn("received_date", F.col("received_at").cast("date"))
+        stores.rejected.append(rejected)
         publish_events(accepted_events(checked), topic)
 
 
@@ -42,6 +43,16 @@ def save_dropped(messages: DataFrame, stores: Stores) -> None:
     stores.quarantine.append(keep_dropped(parse_messages(messages)))
 
 
+def resend_fixable(dropped: DataFrame, topic: KafkaTopic | LinesTopic) -> None:
+    """Publish, in normal form, the dropped messages that were lost only to the spelling of their numbers.
+
+    A sender who bypasses validation and quotes a fare loses the ride, although validation would have fixed it.
+    """
+    fixed = accepted_events(check_requests(dropped.select(utf8_text("value").alias("body"))))
+    encoded = fixed.select(to_message(RIDE_FIELDS).alias("value"))
+    topic.publish(keep_clean(parse_messages(encoded)))
+
+
 def decode_published(messages: DataFrame, schema: str) -> DataFrame:
     """The ``message`` text and the fields of messages that `publish_events` wrote."""
     text = F.col("value").cast("string")
@@ -84,3 +95,12 @@ def dropped_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = Stores.fresh(spark, "dropped")
     save_dropped(dataset.messages(spark, data_dir), stores)
     return stores.quarantine.read().select(*POSITION_FIELDS, "reason", "null_fields")
+
+
+def resend_fixable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send again the dropped messages that normalising makes clean; return the rides that this recovers."""
+    stores = Stores.fresh(spark, "resend")
+    topic = LinesTopic(stores.path("topic"))
+    save_dropped(dataset.messages(spark, data_dir), stores)
+    resend_fixable(stores.quarantine.read(), topic)
+    return clean_rides(topic.read(spark)).select(*RIDE_FIELDS)

@@ -26,7 +26,8 @@ def rewrite_in_time_order(rides: DataFrame, target: AppendTable) -> Load:
     """Copy rides into files that each cover one stretch of one day, so that a time filter skips most of them."""
     # The last sort key lets a timestamp that very many rows share spread over several files.
     spread = rides.withColumn("_spread", F.hash(F.spark_partition_id(), "ride_id"))
-    return target.append(spread.repartitionByRange("event_date", "event_timestamp", "_spread"), "rewrite", rebalance=False)
+    ranges = spread.repartitionByRange("event_date", "event_timestamp", "_spread")
+    return target.append(ranges, "rewrite", rebalance=False)
 
 
 def rewrite_without_copies(rides: DataFrame, target: AppendTable) -> Load:

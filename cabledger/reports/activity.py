@@ -43,8 +43,8 @@ def hourly_statuses(rides: DataFrame) -> DataFrame:
         *(F.count_if(has_status(status)).alias(status) for status in STATUSES),
         F.count_if(~F.col("status").isin(*STATUSES)).alias("other"),
     )
-    cancel_rate = ratio(F.col(CANCELLED), F.col(COMPLETED) + F.col(CANCELLED))
-    return hours.select(to_time(F.col("hour")).alias("hour_start"), *STATUSES, "other", cancel_rate.alias("cancel_rate"))
+    cancel_rate = ratio(F.col(CANCELLED), F.col(COMPLETED) + F.col(CANCELLED)).alias("cancel_rate")
+    return hours.select(to_time(F.col("hour")).alias("hour_start"), *STATUSES, "other", cancel_rate)
 
 
 def latest_statuses(rides: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def funnel(rides: DataFrame) -> DataFrame:
     waiting = {"position": F.when(F.isnotnull("wait"), F.col(REQUESTED)).otherwise(0)}
     ordered = running_sums(by_wait, ["request_date"], F.floor(F.col("wait") / DAY), ["wait"], waiting)
     return ordered.groupBy("request_date").agg(
-        *(F.sum(name).alias(name) for name in (*STATUSES, "unclosed")), quantile("wait", 1, 2).alias("median_wait_seconds")
+        *(F.sum(name).alias(name) for name in (*STATUSES, "unclosed")),
+        quantile("wait", 1, 2).alias("median_wait_seconds"),
     )
 
 

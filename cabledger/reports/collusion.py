@@ -18,13 +18,16 @@ def linked_groups(rides: DataFrame, min_rides: int = 5) -> DataFrame:
     A driver and a client are linked by ``min_rides`` different completed rides. Each client is represented by
     its smallest driver, its anchor, so components have to be found among drivers only.
     """
-    shared = identified(completed(rides)).groupBy("driver_id", "client_id").agg(F.count_distinct("ride_id").alias("rides"))
+    pairs = identified(completed(rides)).groupBy("driver_id", "client_id")
+    shared = pairs.agg(F.count_distinct("ride_id").alias("rides"))
     links = materialize(shared.where(F.col("rides") >= min_rides).drop("rides"))
-    anchors = links.groupBy("client_id").agg(F.min("driver_id").alias("node"), F.count("*").alias("links"))
-    roots = connected_components(HotKeys(anchors, ["client_id"], "links").join(links, anchors).select("driver_id", "node"))
+    anchors = links.groupBy("client_id").agg(F.min("driver_id").alias("anchor"), F.count("*").alias("links"))
+    anchored = HotKeys(anchors, ["client_id"], "links").join(links, anchors)
+    roots = connected_components(anchored.select("driver_id", "anchor"))
 
     drivers = links.select(F.lit("driver"), "driver_id", "driver_id").distinct()
-    members = drivers.union(anchors.select(F.lit("client"), "client_id", "node")).toDF("member_type", "member_id", "node")
+    clients = anchors.select(F.lit("client"), "client_id", "anchor")
+    members = drivers.union(clients).toDF("member_type", "member_id", "node")
     rooted = HotKeys.count(members, ["node"]).join(members, roots, "left")
     grouped = materialize(rooted.select("member_type", "member_id", F.coalesce("root", "node").alias("group_id")))
 

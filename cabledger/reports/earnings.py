@@ -49,7 +49,8 @@ def top_drivers(revenue: DataFrame, places: int = 10) -> DataFrame:
     day_totals = earning.groupBy("calc_date").agg(F.sum("total_revenue").alias("day_revenue"))
     share = ratio(F.col("total_revenue"), F.col("day_revenue")).alias("share")
     leaders = first_per_group(earning, ["calc_date"], [F.desc("total_revenue"), "driver_id"], places, "place")
-    return leaders.join(day_totals, "calc_date").select("calc_date", "place", "driver_id", "total_rides", "total_revenue", share)
+    compared = leaders.join(day_totals, "calc_date")
+    return compared.select("calc_date", "place", "driver_id", "total_rides", "total_revenue", share)
 
 
 def rolling_revenue(revenue: DataFrame) -> DataFrame:

@@ -31,10 +31,12 @@ def audit(revenue: DataFrame, rides: DataFrame, first: date, last: date) -> Data
         {"total_rides": "expected_rides", "total_revenue": "expected_revenue"}
     )
     agrees = F.equal_null("total_rides", "expected_rides") & F.equal_null("total_revenue", "expected_revenue")
-    finding = F.when(F.isnull("booked"), "missing").when(F.isnull("expected_rides"), "unsupported").otherwise("different")
+    finding = (
+        F.when(F.isnull("booked"), "missing").when(F.isnull("expected_rides"), "unsupported").when(~agrees, "different")
+    )
     measures = ("total_rides", "total_revenue", "expected_rides", "expected_revenue")
-    compared = booked.join(expected, list(REVENUE_KEY), "full").where(F.isnull("expected_rides") | ~agrees)
-    return compared.select(*REVENUE_KEY, finding.alias("finding"), *measures)
+    compared = booked.join(expected, list(REVENUE_KEY), "full")
+    return compared.select(*REVENUE_KEY, finding.alias("finding"), *measures).where(F.isnotnull("finding"))
 
 
 def overcount(rides: DataFrame) -> DataFrame:

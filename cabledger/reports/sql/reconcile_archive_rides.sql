@@ -1,5 +1,7 @@
 -- uses: rides, clean_lines
-WITH in_archive AS (SELECT ride_id, driver_id, client_id, status, fare_amount, event_timestamp, event_date FROM clean_lines),
+WITH in_archive AS (
+    SELECT ride_id, driver_id, client_id, status, fare_amount, event_timestamp, event_date FROM clean_lines
+),
 in_table AS (SELECT ride_id, driver_id, client_id, status, fare_amount, event_timestamp, event_date FROM rides)
 SELECT event_date, count(*) FILTER (side = 'archive') AS archived, count(*) FILTER (side = 'table') AS stored,
        count(*) FILTER (side = 'both') AS matched, archived - matched AS only_archived, stored - matched AS only_stored

@@ -8,7 +8,8 @@ FROM (
            count(*) FILTER (NOT isfinite(fare_amount)) AS fare_not_finite,
            count(*) FILTER (isfinite(fare_amount) AND (fare_amount < 5 OR fare_amount > 1000)) AS fare_out_of_range,
            count(*) FILTER (event_date IS NULL) AS no_day,
-           count(*) - count(DISTINCT (ride_id, driver_id, client_id, status, fare_amount, event_timestamp)) AS repeated_row
+           count(*) - count(DISTINCT (ride_id, driver_id, client_id, status, fare_amount, event_timestamp))
+               AS repeated_row
     FROM rides
 )
 UNPIVOT (failed FOR check_name IN (COLUMNS(* EXCLUDE (checked))))

@@ -15,6 +15,9 @@ LARGE_FILE_LINES = 2_000_000
 _WHOLE_FILE_LINES = 1_000
 _BYTE_ORDER_MARK = "\ufeff"
 
+# On ``file:`` paths Hadoop adds a checksum file to every file, which doubles the cost of writing small ones.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Archive(AppendTable):
     """Rows of ``line`` and ``archive_date``, in files of at most ``lines_per_file`` lines.
@@ -31,7 +34,7 @@ class Archive(AppendTable):
         self.lines_per_file = lines_per_file
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.option("maxRecordsPerFile", self.lines_per_file).text(path, lineSep="\n")
+        writer.options(maxRecordsPerFile=self.lines_per_file, **_NO_CHECKSUM_FILES).text(path, lineSep="\n")
 
     def _open(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)

@@ -22,7 +22,7 @@ from cabledger.functions.clock import event_day
 from cabledger.functions.fares import is_finite
 from cabledger.operators.rides import on_days
 from cabledger.schemas import REVENUE_FIELDS, RIDE, RIDE_FIELDS
-from cabledger.session import materialized
+from cabledger.session import is_local, materialized
 from cabledger.sources.tables import Load
 
 SETTINGS_PREFIX = "spark.cabledger.database"
@@ -84,6 +84,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new in-memory Derby database. Only this process sees it, so it serves local mode alone."""
+        if not is_local(spark):
+            raise ValueError(f"executors cannot reach an embedded database; set {SETTINGS_PREFIX}.url")
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:cabledger{uuid.uuid4().hex};create=true")
 

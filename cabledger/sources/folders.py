@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,14 @@ class Folder:
         """Create an empty file; it is an error if the file exists."""
         self.file_system.create(self.hadoop_path, False).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self.file_system.create(self.hadoop_path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: Folder) -> None:
         """Rename to a path that does not exist yet."""
         destination = target.hadoop_path

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabledger.session import default_settings
 from cabledger.sources.folders import Folder
 
 LOAD = "load"
@@ -32,6 +33,9 @@ LOAD = "load"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _COMPACTION = "compaction"
 
+# Each day costs a file however small it is, so many small days should not be merged into one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -74,10 +78,14 @@ class AppendTable:
 
     def create(self) -> Self:
         """Create the table if it is missing. A folder that holds something else is refused."""
+        declared = self.folder / "_schema"
         if not self._markers.exists():
             if self.folder.find("[^_.]*"):
                 raise ValueError(f"{self.folder.path} holds files that are not a table of this kind")
+            declared.write_text(self.schema.simpleString())
             self._markers.make()
+        elif (found := declared.read_text()) != self.schema.simpleString():
+            raise ValueError(f"{self.folder.path} is a table with other columns: {found}")
         return self
 
     def loads(self) -> dict[str, str]:
@@ -108,7 +116,7 @@ class AppendTable:
         load_id = self.loads().get(name)
         if not load_id:
             return Load()
-        return Load(load_id, tuple(self._day_of(folder) for folder in self.folder.find(self._load_folder("*", load_id))))
+        return Load(load_id, tuple(map(self._day_of, self.folder.find(self._load_folder("*", load_id)))))
 
     def days(self) -> list[date | None]:
         """The days that have rows, found without reading any."""
@@ -141,7 +149,8 @@ class AppendTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema))
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
+            return self.spark.range(0).select(*columns)
         return self._open([(self.folder / folder).path for folder in folders])
 
     def _open(self, paths: Sequence[str]) -> DataFrame:
@@ -159,7 +168,8 @@ class AppendTable:
         load_id = f"{len(self._load_ids()) + 1:010d}_{name or attempt}_{attempt}"
         staging = self.folder / f"_staging-{attempt}"
         try:
-            self._save(self._arrange(rows, load_id, rebalance).write.partitionBy(self.day or LOAD), staging.path)
+            with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+                self._save(self._arrange(rows, load_id, rebalance).write.partitionBy(self.day or LOAD), staging.path)
             yield staging, load_id
         finally:
             staging.file_system.delete(staging.hadoop_path, True)

@@ -14,6 +14,11 @@ from cabledger import schemas
 from cabledger.functions.clock import time_literal
 from cabledger.sources.folders import Folder
 
+# Starting positions take 16 bytes for each partition. More than this many are joined with a salt instead.
+MAX_BROADCAST_POSITIONS = 1_000_000
+
+_SALTS = 256
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -127,8 +132,14 @@ class CapturedTopic:
         if not self.positions:
             return messages
         positions = messages.sparkSession.read.schema("partition_id bigint, position bigint").parquet(self.positions)
+        if positions.count() <= MAX_BROADCAST_POSITIONS:
+            placed = messages.join(F.broadcast(positions), "partition_id", "left")
+        else:
+            salted = messages.withColumn("salt", F.pmod(F.hash("msg_offset"), F.lit(_SALTS)))
+            copies = positions.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+            placed = salted.join(copies, ["partition_id", "salt"], "left")
         is_new = F.isnull("position") | (F.col("msg_offset") > F.col("position"))
-        return messages.join(positions, "partition_id", "left").where(is_new).drop("position")
+        return placed.where(is_new).select(*messages.columns)
 
 
 Topic = KafkaTopic | LinesTopic | CapturedTopic

@@ -48,8 +48,9 @@ def watch_fares(
             judged = HotKeys.count(batch, ["client_id"]).join(batch, usual)
             alerts.append(judged.where(F.col("fare_amount") > F.col("usual_fare").cast("double") * factor), name)
 
-    paid = clean_rides(messages).where(is_paid()).select(*POSITION_FIELDS, "ride_id", "driver_id", "client_id", "fare_amount")
-    return start(paid, stores.progress("fare_alerts"), write, every)
+    paid = clean_rides(messages).where(is_paid())
+    needed = paid.select(*POSITION_FIELDS, "ride_id", "driver_id", "client_id", "fare_amount")
+    return start(needed, stores.progress("fare_alerts"), write, every)
 
 
 def stream_fare_alerts(spark: SparkSession, data_dir: str, factor: float = 4.0) -> DataFrame:

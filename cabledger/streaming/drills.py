@@ -74,7 +74,9 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: dateti
     return stores.rides.read(with_load=True).select(*POSITION_FIELDS, *RIDE_FIELDS, run_no.alias("run_no"))
 
 
-def stream_from_latest_offset(spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2024, 1, 30)) -> DataFrame:
+def stream_from_latest_offset(
+    spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2024, 1, 30)
+) -> DataFrame:
     """Attach a new ride reader to a topic that has a backlog; return the rides stored after it joined."""
     stores = Stores.fresh(spark, "latest")
     topic = dataset.topic(data_dir).from_latest(spark, stores.progress("positions"), joined_at)
@@ -82,7 +84,9 @@ def stream_from_latest_offset(spark: SparkSession, data_dir: str, joined_at: dat
     return stores.rides.read().select(*POSITION_FIELDS, *RIDE_FIELDS)
 
 
-def ride_sink_failure_recovery(spark: SparkSession, data_dir: str, batches: int = 2, failing_batch: int = 1) -> DataFrame:
+def ride_sink_failure_recovery(
+    spark: SparkSession, data_dir: str, batches: int = 2, failing_batch: int = 1
+) -> DataFrame:
     """Fail one write after its rides were stored, restart, and total the table by driver."""
     stores = Stores.fresh(spark, "ride-failure")
     topic = in_batches(dataset.messages(spark, data_dir), stores.path("topic"), batches)

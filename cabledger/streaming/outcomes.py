@@ -102,6 +102,9 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _settle(events: AppendTable, load: Load, outcomes: KeyedTable, name: str) -> None:
     """Match the requests that ``load`` added, and the earlier ones that it may have closed."""
     added = events.read_load(load)
+    if load.number == 1:
+        outcomes.append(match_requests(added), name)
+        return
     first, last = added.agg(F.min("second"), F.max("second")).first()
     days = {day + timedelta(days=step) for day in load.days for step in (-1, 0, 1)}
     nearby = events.read(days).where(F.col("second").between(first - TIMEOUT, last + TIMEOUT))

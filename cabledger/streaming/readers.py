@@ -30,8 +30,9 @@ def store_rides(messages: DataFrame, stores: Stores, every: str | None = None) -
             quarantine.append(keep_dropped(batch), name)
 
     # Only quarantined rides need their bytes again, so the others' are left out of the cache.
-    priced = parse_messages(messages).where(F.col("fare_amount") > 0)
-    return start(priced.withColumn("value", F.when(~is_clean(), F.col("value"))), stores.progress("rides"), write, every)
+    kept_bytes = F.when(~is_clean(), F.col("value"))
+    priced = parse_messages(messages).where(F.col("fare_amount") > 0).withColumn("value", kept_bytes)
+    return start(priced, stores.progress("rides"), write, every)
 
 
 def archive_messages(

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.session import default_settings
+from cabledger.session import default_settings, is_local
 from cabledger.sources.tables import AppendTable, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -52,8 +52,11 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # In update mode, a batch without data would only drop old state, which the next real batch does anyway.
-    empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
-    with default_settings(spark, _STATE_SETTINGS | empty_batches):
+    defaults = _STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
+    if is_local(spark):
+        # Each partition opens a state store, and one machine gains nothing from Spark's default of 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, defaults):
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
         return writer.foreachBatch(write_named).trigger(**trigger).start()
 

@@ -72,4 +72,5 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_times(sessions: DataFrame) -> DataFrame:
     first, last = F.col("first_second"), F.col("last_second")
-    return sessions.withColumns({"session_start": to_time(first), "session_end": to_time(last), "session_date": to_day(first)})
+    times = {"session_start": to_time(first), "session_end": to_time(last), "session_date": to_day(first)}
+    return sessions.withColumns(times)

@@ -1,6 +1,7 @@
 -- uses: timely_messages
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY client_id ORDER BY event_time) + INTERVAL 30 MINUTES AS opens
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY client_id ORDER BY event_time) + INTERVAL 30 MINUTES AS opens
     FROM timely_messages
 )
 SELECT client_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events,

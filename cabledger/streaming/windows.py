@@ -14,7 +14,13 @@ from cabledger.operators.parsing import is_clean, parse_messages
 from cabledger.sources import dataset
 from cabledger.sources.stores import Stores
 from cabledger.sources.tables import KeyedTable
-from cabledger.streaming.event_time import ALLOWED_LAG, mistimed_rides, timely_rides, with_event_watermark, with_watermark
+from cabledger.streaming.event_time import (
+    ALLOWED_LAG,
+    mistimed_rides,
+    timely_rides,
+    with_event_watermark,
+    with_watermark,
+)
 from cabledger.streaming.runner import start, start_aggregate, wait
 
 

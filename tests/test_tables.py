@@ -42,6 +42,12 @@ def test_setup_fails_rather_than_take_over_other_files(spark, tmp_path):
     assert (tmp_path / "revenue" / "notes.txt").read_text() == "keep"
 
 
+def test_one_table_cannot_be_opened_as_another(spark, stores):
+    set_up(stores)
+    with pytest.raises(ValueError, match="other columns"):
+        ride_table(spark, stores.path("revenue")).create()
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ride_table(spark, str(tmp_path / "nowhere")).read()
@@ -58,7 +64,7 @@ def test_a_named_load_is_added_once_and_repeated_rows_stay(spark, stores):
 
 def test_an_empty_write_leaves_nothing_behind(spark, stores):
     stores.rides.append(rides_frame(spark, []), "empty")
-    assert [path.name for path in Path(stores.path("rides")).rglob("*")] == ["_loads"]
+    assert {path.name for path in Path(stores.path("rides")).rglob("[!.]*")} == {"_loads", "_schema"}
 
 
 def test_a_write_that_fails_half_way_is_invisible_and_can_be_retried(spark, stores, monkeypatch):
