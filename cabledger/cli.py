@@ -211,10 +211,10 @@ def _chain(stores: Stores, args: Namespace) -> None:
     chain.run_chain(stores.spark.read.schema(schemas.REQUEST).parquet(args.requests), stores)
 
 
-@command("replay", _OBJECTS)
+@command("replay", _OBJECTS, option("--name", "names this replay; a name is replayed only once", default="replay"))
 def _replay(stores: Stores, args: Namespace) -> None:
     """Rebuild a lost ride table from the archive."""
-    maintenance.replay(_archived_lines(stores, args.objects), stores)
+    maintenance.replay(_archived_lines(stores, args.objects), stores, args.name)
 
 
 @command("repair", _OBJECTS)

@@ -5,6 +5,7 @@ These operators work row by row, so they serve batches and streams alike.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from functools import reduce
 from operator import and_
@@ -21,14 +22,14 @@ NO_FARE = "no_fare"
 FARE_NOT_POSITIVE = "fare_not_positive"
 INCOMPLETE = "incomplete"
 
-# Most senders write the six fields in order and without escapes, perhaps followed by simple keys of their own.
-# Cutting that plain layout with a pattern is several times faster than the general route.
-_UNESCAPED = r'[^"\\\x00-\x1f]*+'
-_TEXT = f'"({_UNESCAPED})"'
+# Most senders write the six fields in order and in simple characters, perhaps followed by keys of their own.
+# Cutting that plain layout with one pattern is much faster than the general route, which parses twice.
+_SIMPLE = f"[{string.ascii_letters}{string.digits}_ :.+-]*"
+_TEXT = f'"({_SIMPLE})"'
 _ID = r"(-?(?:0|[1-9]\d{0,8}+))"
 _PLAIN_VALUES = (_TEXT, _ID, _ID, _TEXT, f"({json_text.NUMBER})", _TEXT)
 _PLAIN_MEMBERS = ", ?".join(f'"{name}": ?{value}' for name, value in zip(RIDE_FIELDS, _PLAIN_VALUES))
-_OWN_MEMBER = rf', ?"(?!{"|".join(RIDE_FIELDS)})\w++": ?(?:{json_text.NUMBER}|"{_UNESCAPED}"|true|false|null)'
+_OWN_MEMBER = rf', ?"(?!{"|".join(RIDE_FIELDS)})\w++": ?(?:{json_text.NUMBER}|"{_SIMPLE}"|true|false|null)'
 _PLAIN_OR_ANY = rf"\A(?:\{{{_PLAIN_MEMBERS}(?:{_OWN_MEMBER})*+\}}\z|(?s:.*))"
 
 
@@ -42,7 +43,7 @@ def read_ride_fields(
     """
     pieces, values = F.col("_pieces"), F.col("_values")
     is_plain = pieces[1] != ""
-    objects = json_text.read_objects(F.col("_text"), RIDE_FIELDS, allow_nan=allow_nan)
+    objects = json_text.read_objects(json_text.utf8_text("_text"), RIDE_FIELDS, allow_nan=allow_nan)
     staged = (
         rows.withColumn("_text", text)
         .withColumn("_pieces", F.split(F.regexp_replace("_text", _PLAIN_OR_ANY, '$1"$2"$3"$4"$5"$6'), '"'))
@@ -66,7 +67,7 @@ def read_ride_fields(
 def parse_rides(rows: DataFrame, text: Column) -> DataFrame:
     """Add the six ride fields of each JSON ``text``, with nulls instead of errors.
 
-    Anything but one JSON object gives six nulls; otherwise only the missing or mistyped fields are null. Ids
+    Anything but one UTF-8 JSON object gives six nulls; otherwise only missing or mistyped fields are null. Ids
     must be 32-bit integer literals and the fare a number or a bare NaN. Text fields take any value.
     """
     return read_ride_fields(rows, text, _typed_field, "float", allow_nan=True).drop("is_object")
@@ -74,7 +75,7 @@ def parse_rides(rows: DataFrame, text: Column) -> DataFrame:
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the six ride fields of each message's ``value``."""
-    return parse_rides(messages, json_text.utf8_text("value"))
+    return parse_rides(messages, F.col("value").cast("string"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ again.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -28,10 +29,14 @@ from pyspark.sql.types import StructType
 from cabledger.session import default_settings
 from cabledger.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 LOAD = "load"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-_COMPACTION = "compaction"
+
+# The name of a load that replaces all earlier loads of its days. The dot keeps callers from using it.
+_COMPACTION = "all.earlier"
 
 # Each day costs a file however small it is, so many small days should not be merged into one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
@@ -97,7 +102,7 @@ class AppendTable:
 
         ``rebalance=False`` keeps the caller's partitioning instead of regrouping the rows into full files.
         """
-        if name in self.loads():
+        if self._holds(name):
             return Load()
         with self._staged(rows, name, rebalance) as (staging, load_id):
             return self._publish(staging, load_id)
@@ -122,6 +127,15 @@ class AppendTable:
         """The days that have rows, found without reading any."""
         return list(self._folders_by_day(None))
 
+    def _holds(self, name: str | None) -> bool:
+        if name is None:
+            return False
+        if not re.fullmatch(r"[A-Za-z0-9-]+", name):
+            raise ValueError(f"a load name may hold only letters, digits and hyphens: {name!r}")
+        if held := name in self.loads():
+            log.warning("%s already holds the load %s, so nothing is written", self.folder.path, name)
+        return held
+
     def _load_ids(self) -> list[str]:
         if not self._markers.exists():
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
@@ -162,17 +176,16 @@ class AppendTable:
     @contextmanager
     def _staged(self, rows: DataFrame, name: str | None, rebalance: bool) -> Iterator[tuple[Folder, str]]:
         """Write ``rows`` to a new private folder, so that concurrent writers never share temporary files."""
-        if name is not None and not re.fullmatch(r"[A-Za-z0-9-]+", name):
-            raise ValueError(f"a load name may hold only letters, digits and hyphens: {name!r}")
         attempt = uuid.uuid4().hex[:12]
         load_id = f"{len(self._load_ids()) + 1:010d}_{name or attempt}_{attempt}"
-        staging = self.folder / f"_staging-{attempt}"
+        private = self.folder / f"_staging-{attempt}"
+        staging = private / "rows"
         try:
             with default_settings(rows.sparkSession, _WRITE_SETTINGS):
                 self._save(self._arrange(rows, load_id, rebalance).write.partitionBy(self.day or LOAD), staging.path)
             yield staging, load_id
         finally:
-            staging.file_system.delete(staging.hadoop_path, True)
+            private.file_system.delete(private.hadoop_path, True)
 
     def _arrange(self, rows: DataFrame, load_id: str, rebalance: bool) -> DataFrame:
         absent = set(self.optional) - set(rows.columns)
@@ -223,7 +236,7 @@ class KeyedTable(AppendTable):
 
         Rows that come straight from an aggregation by the key can skip the check by using `append`.
         """
-        if name in self.loads():
+        if self._holds(name):
             return Load()
         with self._staged(rows, name, rebalance=True) as (staging, load_id):
             count = count_keyed_rows(self.spark.read.schema(self.schema).parquet(staging.path), self.key)

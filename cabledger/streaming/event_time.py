@@ -15,7 +15,8 @@ from cabledger.operators.rides import timed
 
 CLOCK_TOLERANCE = 2 * HOUR
 
-# How many seconds of broker time one partition may be read behind another.
+# How many seconds of broker time one partition may be read behind another. Rows that are later still are left
+# out of their windows and reported. A lag of None takes rows in any order, at the price of keeping all state.
 ALLOWED_LAG = 6 * HOUR
 
 
@@ -29,14 +30,15 @@ def mistimed_rides(messages: DataFrame) -> DataFrame:
     return clean_rides(messages).where(~F.coalesce(_near_broker_time(event_second()), F.lit(False)))
 
 
-def with_watermark(rows: DataFrame, second: Column, delay: int) -> DataFrame:
-    """Add ``second`` as the timestamp ``instant``, and let state go once that is ``delay`` seconds old."""
-    return rows.withColumn("instant", F.timestamp_seconds(second)).withWatermark("instant", f"{delay} seconds")
+def with_watermark(rows: DataFrame, second: Column, allowed_lag: int | None, disorder: int = 0) -> DataFrame:
+    """Add ``second`` as the timestamp ``instant``; state is kept for the lag plus the time's own ``disorder``."""
+    rows = rows.withColumn("instant", F.timestamp_seconds(second))
+    return rows if allowed_lag is None else rows.withWatermark("instant", f"{allowed_lag + disorder + 1} seconds")
 
 
-def with_event_watermark(timely: DataFrame, allowed_lag: int) -> DataFrame:
+def with_event_watermark(timely: DataFrame, allowed_lag: int | None) -> DataFrame:
     """A watermark on the time of `timely_rides`; of two rides that arrive together, either may be off."""
-    return with_watermark(timely, F.col("second"), 2 * CLOCK_TOLERANCE + allowed_lag + 1)
+    return with_watermark(timely, F.col("second"), allowed_lag, disorder=2 * CLOCK_TOLERANCE)
 
 
 def _near_broker_time(second: Column) -> Column:

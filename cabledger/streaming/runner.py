@@ -87,6 +87,9 @@ def wait(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
         while (active := [query for query in queries if query.isActive]) and not (stop and stop.is_set()):
             with suppress(StreamingQueryException):
                 active[0].awaitTermination(_POLL_SECONDS)
+            for query in active:
+                if query.exception():
+                    log.error("reader %s failed; its last batch does not count as done", query.id)
             _report_late_rows(queries, reported)
     finally:
         for query in queries:

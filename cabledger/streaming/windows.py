@@ -37,7 +37,7 @@ def drop_rates_table(stores: Stores) -> KeyedTable:
 
 
 def track_statuses(
-    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int = ALLOWED_LAG
+    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int | None = ALLOWED_LAG
 ) -> StreamingQuery:
     """Count events and add their fares, by status, in five-minute windows."""
     counts = (
@@ -54,7 +54,7 @@ def set_aside_mistimed(messages: DataFrame, stores: Stores, every: str | None =
 
 
 def track_sliding_revenue(
-    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int = ALLOWED_LAG
+    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int | None = ALLOWED_LAG
 ) -> StreamingQuery:
     """Total each driver's paid rides over one-hour windows that start every quarter hour."""
     totals = (
@@ -66,7 +66,11 @@ def track_sliding_revenue(
 
 
 def watch_drop_rate(
-    messages: DataFrame, stores: Stores, every: str | None = None, limit: float = 0.1, allowed_lag: int = ALLOWED_LAG
+    messages: DataFrame,
+    stores: Stores,
+    every: str | None = None,
+    limit: float = 0.1,
+    allowed_lag: int | None = ALLOWED_LAG,
 ) -> StreamingQuery:
     """Measure the share of dropped messages per quarter hour of arrival; above ``limit`` it is an ``alert``."""
     rates = (

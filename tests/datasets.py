@@ -16,8 +16,8 @@ import pyarrow.parquet as pq
 from cabledger.schemas import RIDE_FIELDS, STATUSES
 from tests.support import as_json, ride
 
-_TEXT, _ID, _TIME = pa.string(), pa.int64(), pa.timestamp("us")
-_REVENUE = {"driver_id": _ID, "total_rides": pa.int32(), "total_revenue": pa.decimal128(18, 2), "calc_date": pa.date32()}
+_TEXT, _ID, _TIME, _MONEY = pa.string(), pa.int64(), pa.timestamp("us"), pa.decimal128(18, 2)
+_REVENUE = {"driver_id": _ID, "total_rides": pa.int32(), "total_revenue": _MONEY, "calc_date": pa.date32()}
 _SCHEMAS = {
     "stored_rides": dict(zip(RIDE_FIELDS, (_TEXT, _ID, _ID, _TEXT, pa.float32(), _TEXT))),
     "ride_requests": {"request_id": _ID, "received_at": _TIME, "body": _TEXT},
@@ -34,7 +34,8 @@ ODD_TIMES = [
     "", "garbage", "2024", "2024-01-15", "2024-01-1T10:00:00", "2024-1-15T10:00:00", " 2024-01-15T10:00:00",
     "2024-02-30T10:00:00", "2024-01-15T24:00:00", "2024-01-15T23:59:60", "2024-01-15t10:00:00", "2024-01-15 10:00",
     "2024-01-15T23:30:00-05:00", "2024-01-16 00:00:00Z", "2024-03-10T02:30:00", "1969-12-31T23:59:59",
-    "0000-01-01T00:00:00", "0001-01-01T00:00:00", "1582-10-10T10:00:00", "9999-12-31T23:59:59", "２０２４-01-15T10:00:00",
+    "0000-01-01T00:00:00", "0001-01-01T00:00:00", "1582-10-10T10:00:00", "9999-12-31T23:59:59",
+    "２０２４-01-15T10:00:00",
 ]
 ODD_JSON_VALUES = [
     "null", "true", "7", "-7", "7.0", "7.5", "7e0", '"7"', '"-007"', '" 7"', '"7.0"', '"1e2"', '"+7"', '""', '"NaN"',
@@ -42,30 +43,71 @@ ODD_JSON_VALUES = [
     '{"b": 1, "a": [true, null]}', '{"a": 1, "a": 2}',
 ]
 ODD_JSON_FARES = ["NaN", "Infinity", "1e39", "-1e39", "1e-50", "6.25E1", '"1e999"', "007", ".5"]
-BROKEN_TEXTS = ["", " ", "\n", "null", "7", '"text"', "NaN", "[]", "{}", "driver=1", "{'ride_id': 'r'}", '{"": 1, "a.b": 2}']
+BROKEN_TEXTS = [
+    "", " ", "\n", "null", "7", '"text"', "NaN", "[]", "{}", "driver=1", "{'ride_id': 'r'}", '{"": 1, "a.b": 2}',
+]
 
 
 def write(folder, tables):
     for name, columns in _SCHEMAS.items():
         records = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet", row_group_size=400)
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=400)
     return str(folder)
 
 
 def awkward_tables(seed=1):
     draw = random.Random(seed)
+    stored = _stored_rides(draw)
+    return {
+        "stored_rides": stored,
+        "ride_messages": _messages(draw, stored),
+        "ride_requests": _requests(draw),
+        "archive_objects": _objects(draw, stored),
+        "driver_revenue": _revenue(draw),
+        "revenue_updates": _updates(draw),
+    }
+
+
+def odd_texts(draw, event):
+    """Ways in which a sender can mangle an event."""
+    text = as_json(event)
+    field, value = draw.choice(RIDE_FIELDS), draw.choice(ODD_JSON_VALUES)
+    members = [f'"{name}": {json.dumps(part, ensure_ascii=False)}' for name, part in zip(RIDE_FIELDS, event)]
+    others = ", ".join(member for member in members if not member.startswith(f'"{field}"'))
+    return [
+        f"{{{others}}}",
+        f'{{{others}, "{field}": {value}}}',
+        f'{{"{field}": {value}, {text[1:]}',
+        f'{text[:-1]}, "{field}": {value}}}',
+        f'{text[:-1]}, "{field.upper()}": {value}}}',
+        f'{text[:-1]}, "fare_amount": {draw.choice(ODD_JSON_FARES)}}}',
+        f'{text[:-1]}, "extra": {{"{field}": {value}}}, "say \\"x\\": ": "1"}}',
+        " {\r\n\t" + ",\n".join(reversed(members)) + "}\n",
+        text.replace('"status"', '"st\\u0061tus"'),
+        text[: draw.randrange(len(text))],
+        draw.choice([f"{text} x", f"{text},{text}", f"{text}]", f"[{text}]", f"{text[:-1]},}}", f"\ufeff{text}"]),
+        draw.choice(BROKEN_TEXTS),
+    ]
+
+
+def _stored_rides(draw):
     stored = [event for _, event in _events(draw, datetime(2024, 1, 13), days=12, count=2400)]
     stored += [ride("copied", 1, 1, time="2024-01-15T10:00:00")] * 1200
     stored += [ride(f"far{n}", 2**40, -(2**40), time="2024-01-16T10:00:00") for n in range(6)]
     for link in range(24):
         stored += [ride(f"chain{n}", 900 + (link + 1) // 2 * 5 % 13, 900 + link // 2) for n in range(5)]
     draw.shuffle(stored)
+    return stored
 
+
+def _messages(draw, stored):
     arrivals = _events(draw, datetime(2024, 1, 29), days=4, count=1200)
     arrivals += [(datetime(2024, 1, 31), event) for event in stored[:60]]
     values = [(time, _text(draw, event).encode()) for time, event in arrivals]
-    values += [(datetime(2024, 1, 30, 9), value) for value in (None, b"\xff\xfe", b'{"status": "\xe9"}', b"\xed\xa0\x80")]
-    values += [(datetime(2024, 1, 30, 9), as_json(ride("busy", status="requested", time="2024-01-30T09:00:00")).encode())] * 500
+    burst = datetime(2024, 1, 30, 9)
+    values += [(burst, value) for value in (None, b"\xff\xfe", b'{"status": "\xe9"}', b"\xed\xa0\x80")]
+    values += [(burst, as_json(ride("busy", status="requested", time=burst)).encode())] * 500
     offsets = {0: 5_000_000_000, 1: 0, 7: 65_000}
     messages = []
     for time, value in sorted(values, key=lambda arrival: arrival[0] + timedelta(minutes=draw.randrange(45))):
@@ -73,46 +115,41 @@ def awkward_tables(seed=1):
         offsets[partition] += draw.choices([1, 2, 70_000], [60, 2, 1])[0]
         messages.append((partition, offsets[partition], time, value))
     draw.shuffle(messages)
+    return messages
+
 
+def _requests(draw):
     bodies = [(time, _text(draw, event)) for time, event in _events(draw, datetime(2024, 2, 5), days=2, count=900)]
-    bodies += [(time + timedelta(minutes=draw.choice([-90, 0, 5, 90])), body) for time, body in bodies[:150] + bodies[:1] * 300]
-    requests = [(n, time, body) for n, (time, body) in enumerate([*bodies, (datetime(2024, 3, 10, 2, 30), None)])]
+    resent = bodies[:150] + bodies[:1] * 300
+    bodies += [(time + timedelta(minutes=draw.choice([-90, 0, 5, 90])), body) for time, body in resent]
+    return [(n, time, body) for n, (time, body) in enumerate([*bodies, (datetime(2024, 3, 10, 2, 30), None)])]
+
 
+def _objects(draw, stored):
     lost = [event for _, event in _events(draw, datetime(2024, 1, 21), days=4, count=400)]
-    files = ["\n".join(_text(draw, event) for event in draw.sample(stored + lost, 50)) for _ in range(20)]
+    bodies = ["\n".join(_text(draw, event) for event in draw.sample(stored + lost, 50)) for _ in range(20)]
     sound = "\n".join(as_json(ride(f"sound{n}", time="2024-01-23T08:00:00")) for n in range(50))
-    files += [sound] * 10 + [sound + "\n", sound[:-9], "", "", "\n\n", "\n\n", "a\r\n\nb\rc"]
-    objects = [(f"{draw.choice('wWé')}/{n}.jsonl", datetime(2024, 1, 22 + n % 3, 23), body) for n, body in enumerate(files)]
-    objects.append(("w/alone.jsonl", datetime(2024, 1, 28), ""))
+    bodies += [sound] * 10 + [sound + "\n", sound[:-9], "", "", "\n\n", "\n\n", "a\r\n\nb\rc"]
+    objects = [
+        (f"{draw.choice('wWé')}/{n}.jsonl", datetime(2024, 1, 22 + n % 3, 23), body) for n, body in enumerate(bodies)
+    ]
+    return [*objects, ("w/alone.jsonl", datetime(2024, 1, 28), "")]
+
 
+def _revenue(draw):
     days = [date(2023, 11, 20) + timedelta(days=n) for n in range(66) if n not in (40, 59)]
-    revenue = [_booked(draw, driver, day) for driver in range(-1, 25) for day in days if draw.random() < 0.9 - driver / 30]
-    revenue += [(1, None, None, date(2023, 10, 2)), (1, 0, Decimal(0), date(2023, 10, 9))]
-    updates = [(batch, *_booked(draw, driver, days[batch % 2])) for batch in range(-1, 9) for driver in draw.sample(range(40), 20)]
-    updates += [(2, None, 1, None, days[0]), (4, 99, 1, None, None), updates[-1]]
-    return dict(zip(_SCHEMAS, (stored, requests, messages, objects, revenue, updates)))
+    worked = ((driver, day) for driver in range(-1, 25) for day in days if draw.random() < 0.9 - driver / 30)
+    revenue = [_booked(draw, driver, day) for driver, day in worked]
+    return [*revenue, (1, None, None, date(2023, 10, 2)), (1, 0, Decimal(0), date(2023, 10, 9))]
 
 
-def odd_texts(draw, event):
-    """Ways in which a sender can mangle an event."""
-    text = as_json(event)
-    field, value = draw.choice(RIDE_FIELDS), draw.choice(ODD_JSON_VALUES)
-    members = [f'"{name}": {json.dumps(part, ensure_ascii=False)}' for name, part in zip(RIDE_FIELDS, event)]
-    others = ", ".join(member for member in members if not member.startswith(f'"{field}"'))
-    return [
-        f"{{{others}}}",
-        f'{{{others}, "{field}": {value}}}',
-        f'{{"{field}": {value}, {text[1:]}',
-        f'{text[:-1]}, "{field}": {value}}}',
-        f'{text[:-1]}, "{field.upper()}": {value}}}',
-        f'{text[:-1]}, "fare_amount": {draw.choice(ODD_JSON_FARES)}}}',
-        f'{text[:-1]}, "extra": {{"{field}": {value}}}, "say \\"x\\": ": "1"}}',
-        " {\r\n\t" + ",\n".join(reversed(members)) + "}\n",
-        text.replace('"status"', '"st\\u0061tus"'),
-        text[: draw.randrange(len(text))],
-        draw.choice([f"{text} x", f"{text},{text}", f"{text}]", f"[{text}]", f"{text[:-1]},}}", f"﻿{text}"]),
-        draw.choice(BROKEN_TEXTS),
+def _updates(draw):
+    updates = [
+        (batch, *_booked(draw, driver, date(2023, 11, 20 + batch % 2)))
+        for batch in range(-1, 9)
+        for driver in draw.sample(range(40), 20)
     ]
+    return [*updates, (2, None, 1, None, date(2023, 11, 20)), (4, 99, 1, None, None), updates[-1]]
 
 
 def _text(draw, event):
@@ -136,11 +173,12 @@ def _events(draw, start, days, count):
             stamp = mostly(time.isoformat(draw.choice("T ")), ODD_TIMES)
             delay = timedelta(minutes=draw.choice([0, 0, 0, 30, 120, -120, 1560]), milliseconds=mostly(0, [1, -1]))
             if draw.random() < 0.85:
-                event = (mostly(ride_id, ODD_IDS), mostly(driver, [0]), client, mostly(status, ODD_STATUSES), fare, stamp)
-                events.append((time + delay, event))
+                ids = (mostly(ride_id, ODD_IDS), mostly(driver, [0]), client)
+                events.append((time + delay, (*ids, mostly(status, ODD_STATUSES), fare, stamp)))
     return events
 
 
 def _booked(draw, driver, day):
-    amount = draw.choice([None, Decimal("50.00"), Decimal("-1.50"), *(Decimal(draw.randrange(90_000)) / 100 for _ in range(5))])
+    usual = [Decimal(draw.randrange(90_000)) / 100 for _ in range(5)]
+    amount = draw.choice([None, Decimal("50.00"), Decimal("-1.50"), *usual])
     return driver, draw.choice([None, 0, 1, 2, 3, 5, 8]), amount, day

@@ -1,4 +1,7 @@
-"""What the batch jobs write and report, and what happens when they run again."""
+"""What the batch jobs write and report, and what happens when they run again.
+
+The broken messages and lines here are made up for the tests.
+"""
 
 import json
 import math
@@ -26,7 +29,8 @@ def booked(stores):
 
 
 def objects(spark, *bodies):
-    return frame(spark, [(f"o{n}", datetime(2024, 2, 1), body) for n, body in enumerate(bodies)], schemas.ARCHIVE_OBJECT)
+    rows = [(f"o{n}", datetime(2024, 2, 1), body) for n, body in enumerate(bodies)]
+    return frame(spark, rows, schemas.ARCHIVE_OBJECT)
 
 
 def test_every_request_is_published_or_rejected(spark, stores, awkward_dir):
@@ -44,7 +48,8 @@ def test_every_request_is_published_or_rejected(spark, stores, awkward_dir):
 def test_republished_rides_make_an_exact_round_trip(spark, request, source):
     data_dir = request.getfixturevalue(source)
     result = ingest.republish_stored_rides(spark, data_dir)
-    assert rows_of(result.drop("message")) == rows_of(run_sql(data_dir, "FROM stored_rides WHERE isfinite(fare_amount)"))
+    finite = run_sql(data_dir, "FROM stored_rides WHERE isfinite(fare_amount)")
+    assert rows_of(result.drop("message")) == rows_of(finite)
     for message, *fields in rows_of(result):
         decoded = json.loads(message, parse_float=lambda text: float(np.float32(text)))
         assert decoded == dict(zip(schemas.RIDE_FIELDS, fields))

@@ -1,4 +1,4 @@
-"""The commands, run the way an operator would chain them."""
+"""The commands, run the way an operator would chain them. The broken bodies here are made up for the tests."""
 
 import os
 import signal
@@ -27,13 +27,14 @@ def run(stores):
 @pytest.fixture
 def requests(spark, tmp_path):
     bodies = [as_json(ride()), as_json(ride()), as_json(ride(fare="2.5", time="2024-02-02T08:00:00")), "{"]
-    frame(spark, [(n, NOON, body) for n, body in enumerate(bodies)], schemas.REQUEST).write.parquet(str(tmp_path / "in"))
+    rows = [(n, NOON, body) for n, body in enumerate(bodies)]
+    frame(spark, rows, schemas.REQUEST).write.parquet(str(tmp_path / "in"))
     return tmp_path / "in"
 
 
 @pytest.fixture
 def captured(spark, tmp_path):
-    messages_frame(spark, [ride(fare=1.0), "{"]).write.parquet(str(tmp_path / "captured"))
+    messages_frame(spark, [ride(fare=1.0), ride(fare="4.0")]).write.parquet(str(tmp_path / "captured"))
     return f"parquet:{tmp_path}/captured"
 
 
@@ -60,6 +61,10 @@ def test_from_requests_to_restated_revenue_step_by_step(spark, run, stores, requ
     assert revenue_by_day(stores) == [21, 2.5]
     run("save-dropped", "--topic", captured)
     assert [table.read().count() for table in (stores.archive, stores.rejected, stores.quarantine)] == [3, 1, 1]
+    run("resend", "--topic", topic)
+    run("stream", "rides", "--topic", topic)
+    run("book", "--day", DAY)
+    assert revenue_by_day(stores) == [25, 2.5]
 
 
 def test_copies_of_the_stores_that_the_chain_filled(spark, run, stores, requests, tmp_path, capsys):

@@ -42,7 +42,8 @@ def test_the_connection_comes_from_the_settings(spark):
     given = {"url": "jdbc:postgresql://db.example/fleet", "user": "etl", "password": "not-a-secret", "connections": "3"}
     with settings(spark, {f"{SETTINGS_PREFIX}.{name}": value for name, value in given.items()}):
         found = Database.from_settings(spark)
-    assert (found.url, found.connections, found.properties) == (given["url"], 3, {"user": "etl", "password": "not-a-secret"})
+    assert (found.url, found.connections) == (given["url"], 3)
+    assert found.properties == {"user": "etl", "password": "not-a-secret"}
     assert "not-a-secret" not in repr(found)
 
 

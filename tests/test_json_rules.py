@@ -43,25 +43,28 @@ def test_a_positive_fare_is_kept_and_others_are_dropped(spark):
 
 def test_anything_but_one_object_gives_six_nulls(spark):
     sound = as_json(ride())
-    values = [None, b"\xff" + sound.encode(), "", "null", "7", f"[{sound}]", sound[:-1], f"{sound} x", f"{sound},{sound}"]
-    values += [f"{sound}]", sound.replace('"', "'"), with_value("fare_amount", "Infinity"), with_value("driver_id", "01")]
+    values = [None, b"\xff" + sound.encode(), sound.encode().replace(b'"r"', b'"\xe9"'), "", "null", "7", f"[{sound}]"]
+    values += [sound[:-1], f"{sound} x", f"{sound},{sound}", f"{sound}]", sound.replace('"', "'")]
+    values += [with_value("fare_amount", "Infinity"), with_value("driver_id", "01")]
     assert parsed(spark, values) == [(None,) * 6] * len(values)
 
 
 def test_a_stream_id_must_be_a_32_bit_integer_literal(spark):
-    cases = {"-2147483648": -(2**31), "2147483647": 2**31 - 1, "2147483648": None, '"42"': None, "42.0": None, "true": None}
+    cases = {"-2147483648": -(2**31), "2147483647": 2**31 - 1} | dict.fromkeys(["2147483648", '"42"', "42.0", "true"])
     texts = [with_value("driver_id", text) for text in cases]
     assert parsed(spark, texts, "driver_id", "client_id") == [(wanted, 2) for wanted in cases.values()]
 
 
 def test_other_values_in_text_fields_become_compact_json(spark):
     cases = {"1": "1", "true": "true", '{ "b" : [1, 2], "a": "é" }': '{"b":[1,2],"a":"é"}', '"\\u00e9\\n"': "é\n"}
-    assert parsed(spark, [with_value("status", text) for text in cases], "status") == [(text,) for text in cases.values()]
+    texts = [with_value("status", text) for text in cases]
+    assert parsed(spark, texts, "status") == [(text,) for text in cases.values()]
 
 
 def test_the_first_reason_that_applies_is_reported(spark):
     values = ["{}", ride(driver=None, fare=None), ride(driver=None, fare=-1.0), ride(None, status=None), ride("")]
-    assert rows_of(keep_dropped(parse_messages(messages_frame(spark, values))).select("msg_offset", "reason", "null_fields")) == [
+    dropped = keep_dropped(parse_messages(messages_frame(spark, values)))
+    assert rows_of(dropped.select("msg_offset", "reason", "null_fields")) == [
         (0, "unreadable", ",".join(RIDE_FIELDS)),
         (1, "no_fare", "driver_id,fare_amount"),
         (2, "fare_not_positive", "driver_id"),
@@ -142,12 +145,15 @@ def parse_slowly(name, value):
     if name == "fare_amount":
         with np.errstate(over="ignore"):
             return float(np.float32(value)) if type(value) in (int, float) else None
-    return value if value is None or type(value) is str else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None or type(value) is str:
+        return value
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
 def validate_slowly(name, value):
     if name in IDS:
-        is_whole = re.fullmatch("-?[0-9]+", value) if type(value) is str else type(value) in (int, float) and value % 1 == 0
+        is_digits = type(value) is str and re.fullmatch("-?[0-9]+", value)
+        is_whole = is_digits or (type(value) in (int, float) and value % 1 == 0)
         return int(value) if is_whole and -(2**63) <= int(value) < 2**63 else None
     if name == "fare_amount":
         if type(value) is str and re.fullmatch("[-+.0-9eE]+", value):
@@ -168,7 +174,8 @@ def assert_agrees_with_python(spark, texts):
 
 def test_mangled_events_agree_with_pythons_parser(spark):
     draw = random.Random(2)
-    assert_agrees_with_python(spark, [text for _ in range(1500) for text in odd_texts(draw, ride(draw.choice(ODD_IDS)))])
+    texts = [text for _ in range(1500) for text in odd_texts(draw, ride(draw.choice(ODD_IDS)))]
+    assert_agrees_with_python(spark, texts)
 
 
 NUMBERS = st.integers(-(2**64), 2**64) | st.integers(-99, 2**32) | st.floats(width=32) | st.floats(-1e4, 1e4)
@@ -177,7 +184,9 @@ TEXT_LIKE = st.text() | st.text('"\\:, {}I') | st.none() | st.integers() | st.li
 EVENTS = st.tuples(TEXT_LIKE, NUMBER_LIKE, NUMBER_LIKE, TEXT_LIKE, NUMBER_LIKE, TEXT_LIKE)
 
 
-@settings(max_examples=8, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=8, deadline=None, phases=[Phase.generate], derandomize=True, suppress_health_check=list(HealthCheck)
+)
 @given(st.lists(EVENTS, min_size=40, max_size=60))
 def test_arbitrary_values_agree_with_pythons_parser(spark, events):
     layouts = ({}, {"ensure_ascii": False, "separators": (",", ":")}, {"indent": 1, "sort_keys": True})

@@ -172,7 +172,14 @@ def test_every_awkward_ride_gets_a_finite_anomaly_score(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["driver_fare_effects", "fare_model", "cancellation_model", "driver_segments", "driver_churn_model", "ride_anomaly_scores"],
+    [
+        "driver_fare_effects",
+        "fare_model",
+        "cancellation_model",
+        "driver_segments",
+        "driver_churn_model",
+        "ride_anomaly_scores",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert rows_of(QUERIES[name](spark, empty_dir)) == []

@@ -36,7 +36,8 @@ def test_a_day_that_was_booked_once_is_read_without_a_shuffle(spark, stores):
 
 
 def test_filters_do_not_multiply_the_parsing(spark, sample_dir):
-    unfiltered, filtered = (plan_of(QUERIES[name](spark, sample_dir)) for name in ("parse_ride_messages", "late_arrival_report"))
+    unfiltered = plan_of(QUERIES["parse_ride_messages"](spark, sample_dir))
+    filtered = plan_of(QUERIES["late_arrival_report"](spark, sample_dir))
     assert filtered.count("from_json(") == unfiltered.count("from_json(") == 2
     assert "Python" not in filtered
 

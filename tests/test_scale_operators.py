@@ -14,7 +14,18 @@ from cabledger.operators.rides import absent_rides, on_days
 from cabledger.operators.skew import SLICE_ROWS_SETTING, HotKeys
 from cabledger.reports import activity, offsets
 from cabledger.sources import dataset
-from tests.support import AT_SCALE, NOON, assert_same_rows, frame, plan_of, ride, rides_frame, rows_of, run_sql, settings
+from tests.support import (
+    AT_SCALE,
+    NOON,
+    assert_same_rows,
+    frame,
+    plan_of,
+    ride,
+    rides_frame,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

@@ -123,10 +123,12 @@ def test_compaction_keeps_the_rows_and_names_the_unused_folders(spark, stores):
 
 def test_a_large_day_is_written_by_several_tasks_in_timestamp_order(spark, stores):
     stamp = F.concat(F.lit("2024-01-15T"), F.md5(F.col("id").cast("string")))
-    columns = dict(zip(schemas.RIDE_FIELDS, map(F.lit, ride()))) | {"event_timestamp": stamp, "event_date": F.lit(MONDAY)}
+    columns = dict(zip(schemas.RIDE_FIELDS, map(F.lit, ride())))
+    columns |= {"event_timestamp": stamp, "event_date": F.lit(MONDAY)}
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         stores.rides.append(spark.range(40_000, numPartitions=8).withColumns(columns))
-    files = [pq.read_table(path)["event_timestamp"].to_pylist() for path in Path(stores.path("rides")).rglob("*.parquet")]
+    paths = Path(stores.path("rides")).rglob("*.parquet")
+    files = [pq.read_table(path)["event_timestamp"].to_pylist() for path in paths]
     assert len(files) > 2
     assert all(stamps == sorted(stamps) for stamps in files)
 
