@@ -33,17 +33,22 @@ def to_message(fields: Sequence[str]) -> Column:
 
 def read_objects(text: Column, keys: Sequence[str], *, allow_nan: bool) -> Column:
     """Read the values of ``keys`` as strings. Name the result as a column and give it to `only_object`."""
-    return _read_array(text, f'{{"_end":"{_END}"}}', _strings([*keys, "_end"]), allow_nan)
+    # The parser can recover from an error inside a member. It reports that only if the whole text is an object.
+    wrapped = F.concat(F.lit('{"found":'), _with_marker(text, f'{{"_end":"{_END}"}}', allow_nan), F.lit("}"))
+    schema = f"found array<{_strings([*keys, '_end'])}>, damaged string"
+    return F.from_json(wrapped, schema, {**_options(allow_nan), "columnNameOfCorruptRecord": "damaged"})
 
 
 def only_object(objects: Column) -> Column:
     """The object that `read_objects` found, or null unless the text was exactly one JSON object."""
-    return F.when(F.get(objects, 1)["_end"] == _END, F.get(objects, 0))
+    found = objects["found"]
+    return F.when(F.isnull(objects["damaged"]) & (F.get(found, 1)["_end"] == _END), F.get(found, 0))
 
 
 def is_json(text: Column, *, allow_nan: bool) -> Column:
     """Whether ``text`` is exactly one JSON value of any type; never null."""
-    return F.get(_read_array(text, f'"{_END}"', "string", allow_nan), 1).eqNullSafe(_END)
+    values = F.from_json(_with_marker(text, f'"{_END}"', allow_nan), "array<string>", _options(allow_nan))
+    return F.get(values, 1).eqNullSafe(_END)
 
 
 def json_type(valid_text: Column) -> Column:
@@ -57,7 +62,7 @@ def literals(valid_object: Column, keys: Sequence[str] | None = None) -> Column:
     The result is a struct of ``keys``, or else a map of all members in order, which may repeat a key.
     """
     emptied = F.regexp_replace(valid_object, rf'"(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})"', '"$1"')
-    return F.from_json(emptied, _strings(keys) if keys else "map<string,string>", {"allowNonNumericNumbers": "true"})
+    return F.from_json(emptied, _strings(keys) if keys else "map<string,string>", _options(allow_nan=True))
 
 
 def literal_type(value: Column) -> Column:
@@ -75,11 +80,15 @@ def _strings(keys: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{key} string' for key in keys)}>"
 
 
-def _read_array(text: Column, marker: str, element: str, allow_nan: bool) -> Column:
-    wrapped = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    if allow_nan:
-        # The option that admits a bare NaN also admits a bare Infinity or INF, which are not accepted.
-        bare_infinity = text.contains("I") & text.rlike(rf'\A(?:[^"I]++|"{_STRING_BODY}")*+I')
-        wrapped = F.when(~bare_infinity, wrapped)
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    return F.from_json(wrapped, f"array<{element}>", options)
+def _with_marker(text: Column, marker: str, allow_nan: bool) -> Column:
+    pair = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
+    if not allow_nan:
+        return pair
+    # The option that admits a bare NaN also admits a bare Infinity or INF, which are not accepted.
+    bare_infinity = text.contains("I") & text.rlike(rf'\A(?:[^"I]++|"{_STRING_BODY}")*+I')
+    return F.when(~bare_infinity, pair)
+
+
+def _options(allow_nan: bool) -> dict[str, str]:
+    any_length = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower(), **any_length}

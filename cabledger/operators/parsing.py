@@ -30,6 +30,7 @@ _ID = r"(-?(?:0|[1-9]\d{0,8}+))"
 _PLAIN_VALUES = (_TEXT, _ID, _ID, _TEXT, f"({json_text.NUMBER})", _TEXT)
 _PLAIN_MEMBERS = ", ?".join(f'"{name}": ?{value}' for name, value in zip(RIDE_FIELDS, _PLAIN_VALUES))
 _OWN_MEMBER = rf', ?"(?!{"|".join(RIDE_FIELDS)})\w++": ?(?:{json_text.NUMBER}|"{_SIMPLE}"|true|false|null)'
+# Any other text matches the second branch, which leaves all six groups empty.
 _PLAIN_OR_ANY = rf"\A(?:\{{{_PLAIN_MEMBERS}(?:{_OWN_MEMBER})*+\}}\z|(?s:.*))"
 
 

@@ -41,33 +41,30 @@ def hourly_intake(requests: DataFrame) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """The JSON types seen for whole messages (path ``$``) and for each top-level key, and when they were seen."""
-    text = F.col("text")
+
+    def entry(path: Column, json_type: Column) -> Column:
+        return F.struct(path.alias("path"), json_type.alias("json_type"))
+
+    def member_entry(member: Column) -> Column:
+        return entry(F.concat(F.lit("$."), member["key"]), json_text.literal_type(member["value"]))
+
+    text = json_text.utf8_text("value")
     whole_type = F.when(json_text.is_json(text, allow_nan=True), json_text.json_type(text)).otherwise("invalid")
-    typed = messages.withColumn("text", json_text.utf8_text("value")).withColumn("whole_type", whole_type)
-    members = F.when(F.col("whole_type") == "object", json_text.literals(text))
+    whole = F.array(entry(F.lit("$"), F.col("whole_type")))
+    members = F.transform(F.map_entries(json_text.literals(text)), member_entry)
+    shape = F.when(F.col("whole_type") == "object", F.concat(whole, members)).otherwise(whole)
     # Most messages share a few shapes, so they are counted by shape before the shapes are taken apart.
-    shapes = (
-        typed.withColumn("members", members)
-        .groupBy(
-            "whole_type",
-            F.map_keys("members").alias("keys"),
-            F.transform(F.map_values("members"), json_text.literal_type).alias("types"),
-        )
-        .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
+    shapes = messages.withColumn("whole_type", whole_type).groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last")
     )
-
-    def entry(key: Column, index: Column) -> Column:
-        overridden = F.array_contains(F.slice("keys", index + 2, F.size("keys")), key)
-        found = F.struct(F.concat(F.lit("$."), key).alias("path"), F.get("types", index).alias("json_type"))
-        return F.when(~(F.col("repeats_keys") & overridden), found)
-
-    whole = F.struct(F.lit("$").alias("path"), F.col("whole_type").alias("json_type"))
-    entries = F.array_append(F.coalesce(F.array_compact(F.transform("keys", entry)), F.array()), whole)
-    return (
-        shapes.withColumn("repeats_keys", F.explode(F.array(F.size(F.array_distinct("keys")) < F.size("keys"))))
-        .select("messages", "first", "last", F.inline(entries))
-        .groupBy("path", "json_type")
-        .agg(F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    last_of_each_key = (
+        shapes.withColumn("shape_id", F.sha2(F.to_json("shape"), 256))
+        .select("shape_id", "messages", "first", "last", F.posexplode("shape").alias("position", "entry"))
+        .groupBy("shape_id", "messages", "first", "last", "entry.path")
+        .agg(F.max_by("entry.json_type", "position").alias("json_type"))
+    )
+    return last_of_each_key.groupBy("path", "json_type").agg(
+        F.sum("messages").alias("messages"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
     )
 
 

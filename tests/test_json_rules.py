@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabledger import schemas
+from cabledger.functions.json_text import is_json
 from cabledger.operators.parsing import clean_rides, keep_dropped, parse_messages
 from cabledger.operators.validation import accepted_events, check_requests, rejected_requests
 from cabledger.reports.quality import field_profile
@@ -129,14 +130,17 @@ class Members(dict):
         return self.pairs
 
 
-def load_object(text, allow_nan):
-    """The object in a text according to Python's parser, or an empty one."""
+def load(text, allow_nan):
+    """The values in a text according to Python's parser: one, or none if it is not JSON."""
     constants = {"NaN": math.nan} if allow_nan else {}
     try:
-        value = json.loads(text, parse_constant=constants.__getitem__, object_pairs_hook=Members)
+        return [json.loads(text, parse_constant=constants.__getitem__, object_pairs_hook=Members)]
     except (ValueError, KeyError):
-        return {}
-    return value if isinstance(value, dict) else {}
+        return []
+
+
+def load_object(text, allow_nan):
+    return next((value for value in load(text, allow_nan) if isinstance(value, dict)), {})
 
 
 def parse_slowly(name, value):
@@ -170,6 +174,8 @@ def assert_agrees_with_python(spark, texts):
     result = parse_messages(messages_frame(spark, texts)).select("msg_offset", *RIDE_FIELDS)
     assert_same_rows(result, fields(parse_slowly, allow_nan=True))
     assert_same_rows(checked(spark, texts).select("request_id", *RIDE_FIELDS), fields(validate_slowly, allow_nan=False))
+    verdicts = frame(spark, enumerate(texts), "n int, text string").select("n", is_json(F.col("text"), allow_nan=True))
+    assert_same_rows(verdicts, [(n, bool(load(text, allow_nan=True))) for n, text in enumerate(texts)])
 
 
 def test_mangled_events_agree_with_pythons_parser(spark):
@@ -178,6 +184,19 @@ def test_mangled_events_agree_with_pythons_parser(spark):
     assert_agrees_with_python(spark, texts)
 
 
+def test_events_with_stray_characters_agree_with_pythons_parser(spark):
+    draw = random.Random(3)
+    strays = ["", "\\q", "\\u12", *'"\\{}[],:\n\t 0-.eN/\x00\x7f\u00a0']
+    sound = [as_json(ride()), as_json(ride())[:-1] + ', "note": "a", "stops": [1, {"b": null}]}']
+    texts = []
+    for text in draw.choices(sound, k=20_000):
+        for _ in range(draw.choice([1, 1, 2])):
+            place = draw.randrange(len(text))
+            text = text[:place] + draw.choice(strays) + text[place + draw.randrange(2) :]
+        texts.append(text)
+    assert_agrees_with_python(spark, texts)
+
+
 NUMBERS = st.integers(-(2**64), 2**64) | st.integers(-99, 2**32) | st.floats(width=32) | st.floats(-1e4, 1e4)
 NUMBER_LIKE = NUMBERS | NUMBERS.map(str) | st.text("-+.0123456789eE ", max_size=4) | st.none() | st.booleans()
 TEXT_LIKE = st.text() | st.text('"\\:, {}I') | st.none() | st.integers() | st.lists(st.text("a:\"é "), max_size=2)
