@@ -93,6 +93,7 @@ _TARGET = option("--topic", "kafka:<brokers>/<name> or jsonl:<folder>", type=_ta
 _KAFKA = option("--kafka", "an option of Spark's Kafka connector", **_PAIRS)
 _REQUESTS = option("--requests", "Parquet with request_id, received_at and body", required=True)
 _OBJECTS = option("--objects", "jsonl:<folder> or parquet:<path> of small archive objects; by default, the own archive")
+_NAME = option("--name", "names this delivery, so that a retry adds nothing twice", required=True)
 _INTO = option("--into", "the folder of the new copy", required=True)
 _RANGE = [option(f"--{end}", f"the {end} day", type=date.fromisoformat, required=True) for end in ("first", "last")]
 _DATABASE = [
@@ -115,10 +116,10 @@ def _import(stores: Stores, args: Namespace) -> None:
     setup.import_revenue(stores, args.data)
 
 
-@command("ingest", _REQUESTS, _TARGET, _KAFKA)
+@command("ingest", _REQUESTS, _NAME, _TARGET, _KAFKA)
 def _ingest(stores: Stores, args: Namespace) -> None:
     """Publish the valid requests and store the rejected ones."""
-    ingest.ingest(stores.spark.read.schema(schemas.REQUEST).parquet(args.requests), args.topic, stores)
+    ingest.ingest(stores.spark.read.schema(schemas.REQUEST).parquet(args.requests), args.topic, stores, args.name)
 
 
 @command("republish", _TARGET, _KAFKA)
@@ -193,7 +194,7 @@ def _catch_up(stores: Stores, args: Namespace) -> None:
     revenue.book_days(stores.rides.read(days), stores.revenue, days)
 
 
-@command("late-rides", _SOURCE, _KAFKA, option("--name", "names this delivery, so that a retry is safe", required=True))
+@command("late-rides", _SOURCE, _KAFKA, _NAME)
 def _late_rides(stores: Stores, args: Namespace) -> None:
     """Store a topic's rides as a batch and book their days again."""
     revenue.add_late_rides(args.topic.read(stores.spark), stores, args.name)
@@ -205,10 +206,10 @@ def _restate(stores: Stores, args: Namespace) -> None:
     revenue.apply_batches(stores.spark.read.schema(schemas.REVENUE_UPDATE).parquet(args.updates), stores)
 
 
-@command("chain", _REQUESTS)
+@command("chain", _REQUESTS, _NAME)
 def _chain(stores: Stores, args: Namespace) -> None:
     """Take requests through topic, archive and ride table to the revenue table."""
-    chain.run_chain(stores.spark.read.schema(schemas.REQUEST).parquet(args.requests), stores)
+    chain.run_chain(stores.spark.read.schema(schemas.REQUEST).parquet(args.requests), stores, args.name)
 
 
 @command("replay", _OBJECTS, option("--name", "names this replay; a name is replayed only once", default="replay"))
@@ -256,7 +257,7 @@ def _merge_archive(spark: SparkSession, args: Namespace) -> None:
 @command(
     "query",
     option("name", "a query, as listed in the README", choices=sorted(QUERIES), metavar="NAME"),
-    option("--data", "a dataset folder", required=True),
+    option("--data", "a dataset folder, or the root of the stores", required=True),
     option("--set", "a parameter of the query, such as day=2024-01-20", **_PAIRS),
     option("--out", "a new folder for the result as Parquet; without it, the first rows are printed"),
     uses_stores=False,

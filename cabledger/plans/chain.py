@@ -21,11 +21,14 @@ from cabledger.streaming.readers import fan_out, store_rides
 from cabledger.streaming.runner import wait
 
 
-def run_chain(requests: DataFrame, stores: Stores) -> Load:
-    """Take posted requests through the topic to the archive and the ride table, then book every day."""
+def run_chain(requests: DataFrame, stores: Stores, name: str) -> Load:
+    """Take posted requests through the topic to the archive and the ride table, then book every day.
+
+    ``name`` identifies these requests: run again under the same name, the chain carries on where it failed.
+    """
     set_up(stores)
     topic = LinesTopic(stores.path("topic"))
-    ingest(requests, topic, stores)
+    ingest(requests, topic, stores, name)
     wait(*fan_out(topic.stream(stores.spark), stores))
     days = [day for day in stores.rides.days() if day]
     return book_days(stores.rides.read(days), stores.revenue, days)
@@ -39,7 +42,7 @@ def book_as_nightly_runs_did(stores: Stores, days: Collection[date]) -> Load:
 def requests_to_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain in empty stores; return the revenue table."""
     stores = Stores.fresh(spark, "chain")
-    run_chain(dataset.requests(spark, data_dir), stores)
+    run_chain(dataset.requests(spark, data_dir), stores, "requests")
     return stores.revenue.read().select(*REVENUE_FIELDS)
 
 

@@ -17,19 +17,22 @@ from cabledger.sources.stores import Stores
 from cabledger.sources.topics import KafkaTopic, LinesTopic
 
 
-def publish_events(events: DataFrame, topic: KafkaTopic | LinesTopic) -> None:
+def publish_events(events: DataFrame, topic: KafkaTopic | LinesTopic, name: str | None = None) -> None:
     """Send each event as one keyless JSON message of exactly the six ride fields."""
-    topic.publish(events.select(to_message(RIDE_FIELDS).alias("value")))
+    topic.publish(events.select(to_message(RIDE_FIELDS).alias("value")), name)
 
 
-def ingest(requests: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores) -> None:
-    """Publish the valid requests in normal form, and store the others with their faults."""
+def ingest(requests: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores, name: str | None = None) -> None:
+    """Publish the valid requests in normal form, and store the others with their faults.
+
+    ``name`` identifies this delivery, so that a retry adds nothing twice to the stores or to a folder topic.
+    """
     # Only rejected bodies are needed again, so the others are left out of the cache.
     checked = check_requests(requests).withColumn("body", F.when(~F.col("accepted"), F.col("body")))
     with cached(checked):
         rejected = rejected_requests(checked).withColumn("received_date", F.col("received_at").cast("date"))
-        stores.rejected.append(rejected)
-        publish_events(accepted_events(checked), topic)
+        stores.rejected.append(rejected, name)
+        publish_events(accepted_events(checked), topic, name)
 
 
 def republish(rides: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores) -> None:

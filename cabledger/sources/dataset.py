@@ -1,4 +1,7 @@
-"""A dataset: one folder with a Parquet export of each stage of the ride service."""
+"""A dataset: one folder with a Parquet export of each stage of the ride service.
+
+The root folder of live stores also serves as a dataset, for queries that need only rides and revenue.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabledger import schemas
 from cabledger.functions.clock import event_day
+from cabledger.sources.folders import Folder
+from cabledger.sources.stores import revenue_table, ride_table
 from cabledger.sources.topics import CapturedTopic
 
 
@@ -26,6 +31,8 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ride events, with their ``event_date``."""
+    if (live := Folder(spark, data_dir) / "rides").exists():
+        return ride_table(spark, live.path).read().select(*schemas.RIDE_FIELDS, "event_date")
     return _read(spark, data_dir, "stored_rides", schemas.RIDE).withColumn("event_date", event_day())
 
 
@@ -36,6 +43,8 @@ def archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's booked totals by day."""
+    if (live := Folder(spark, data_dir) / "revenue").exists():
+        return revenue_table(spark, live.path).read().select(*schemas.REVENUE_FIELDS)
     return _read(spark, data_dir, "driver_revenue", schemas.REVENUE)
 
 

@@ -43,8 +43,8 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(subscribe=self.name, **self._connection()).load())
 
-    def publish(self, values: DataFrame) -> None:
-        """Send the text column ``value`` as keyless messages, at least once."""
+    def publish(self, values: DataFrame, delivery: str | None = None) -> None:
+        """Send the text column ``value`` as keyless messages, at least once; Kafka does not remember deliveries."""
         values.select("value").write.format("kafka").options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
@@ -68,14 +68,15 @@ class LinesTopic:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.readStream.text(self.path, lineSep="\n"))
+        return self._messages(spark.readStream.text(self.path, lineSep="\n", recursiveFileLookup=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.read.text(self.path, lineSep="\n"))
+        return self._messages(spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True))
 
-    def publish(self, values: DataFrame) -> None:
-        """Add the text column ``value``, one message to a line."""
-        values.select("value").write.mode("append").text(self.path, lineSep="\n")
+    def publish(self, values: DataFrame, delivery: str | None = None) -> None:
+        """Add the text column ``value``, one message to a line, unless this ``delivery`` was added before."""
+        root = Folder(values.sparkSession, self.path)
+        _write_once(root, f"delivery-{delivery or uuid.uuid4().hex}", values.select("value").write.format("text"))
 
     @staticmethod
     def _messages(lines: DataFrame) -> DataFrame:
@@ -118,15 +119,12 @@ class CapturedTopic:
         The first call saves each partition's last offset in the folder ``positions``. Later calls reuse it,
         so a restarted reader does not skip ahead again.
         """
-        saved = Folder(spark, positions)
-        if not saved.exists():
-            backlog = self.read(spark)
-            if joined_at:
-                backlog = backlog.where(F.col("broker_time") < time_literal(joined_at))
-            draft = Folder(spark, f"{saved.path}-{uuid.uuid4().hex}")
-            backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("position")).write.parquet(draft.path)
-            draft.move_to(saved)
-        return replace(self, positions=positions)
+        backlog = self.read(spark)
+        if joined_at:
+            backlog = backlog.where(F.col("broker_time") < time_literal(joined_at))
+        latest = backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("position"))
+        _write_once(Folder(spark, positions), "offsets", latest.write.format("parquet"))
+        return replace(self, positions=f"{positions}/offsets")
 
     def _after_positions(self, messages: DataFrame) -> DataFrame:
         if not self.positions:
@@ -156,3 +154,11 @@ def open_topic(address: str) -> Topic:
     if kind == "parquet" and place:
         return CapturedTopic(place)
     raise ValueError(f"{address!r} is not kafka:<brokers>/<name>, jsonl:<folder> or parquet:<file or folder>")
+
+
+def _write_once(parent: Folder, name: str, writer: DataFrameWriter) -> None:
+    """Write the folder ``name`` unless it exists. It is written under a hidden name, so it appears complete."""
+    if not (parent / name).exists():
+        draft = parent / f"_draft-{uuid.uuid4().hex}"
+        writer.save(draft.path)
+        draft.move_to(parent / name)

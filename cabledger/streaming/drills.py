@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -117,12 +118,12 @@ def archive_failure_recovery(spark: SparkSession, data_dir: str, batches: int =
 def live_broker_to_stores(spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2024, 1, 30)) -> DataFrame:
     """Rehearse going live: both readers join at the latest offset and keep running while traffic arrives.
 
-    A growing folder stands in for the broker. Rides go to the database in the session's settings, if there is
-    one. Returns what each reader kept, by status.
+    A growing folder stands in for the broker. Rides go to a new table of the database in the session's
+    settings, if there is one. Returns what each reader kept, by status.
     """
     stores = Stores.fresh(spark, "live")
     if database := Database.from_settings(spark):
-        stores.rides = DatabaseRideTable(database, "rehearsal_rides").create()
+        stores.rides = DatabaseRideTable(database, f"rehearsal_{uuid.uuid4().hex[:12]}").create()
     backlog, traffic = split_by_arrival(dataset.messages(spark, data_dir), joined_at)
     topic = CapturedTopic(stores.path("topic"))
     topic.extend(backlog)

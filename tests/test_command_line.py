@@ -9,12 +9,12 @@ from decimal import Decimal
 
 import pytest
 
-from cabledger import schemas
+from cabledger import expected, schemas
 from cabledger.cli import main
 from cabledger.sources.archive import Archive
 from cabledger.sources.database import SETTINGS_PREFIX, Database, DatabaseRevenueTable
 from cabledger.sources.stores import ride_table
-from tests.support import NOON, as_json, frame, messages_frame, ride, rows_of, settings
+from tests.support import NOON, as_json, assert_same_rows, frame, messages_frame, ride, rows_of, run_sql, settings
 
 DAY = date(2024, 2, 1)
 
@@ -45,7 +45,7 @@ def revenue_by_day(stores):
 def test_from_requests_to_restated_revenue_step_by_step(spark, run, stores, requests, captured, tmp_path):
     topic = f"jsonl:{tmp_path}/topic"
     run("init")
-    run("ingest", "--requests", requests, "--topic", topic)
+    run("ingest", "--requests", requests, "--name", "first", "--topic", topic)
     run("stream", "rides", "archive", "--topic", topic)
     run("book", "--day", DAY)
     assert revenue_by_day(stores) == [20]
@@ -68,7 +68,9 @@ def test_from_requests_to_restated_revenue_step_by_step(spark, run, stores, requ
 
 
 def test_copies_of_the_stores_that_the_chain_filled(spark, run, stores, requests, tmp_path, capsys):
-    run("chain", "--requests", requests)
+    for _ in range(2):
+        run("chain", "--requests", requests, "--name", "first")
+        assert revenue_by_day(stores) == [20, 2.5]
     run("sort-rides", "--into", tmp_path / "sorted")
     run("dedupe-rides", "--into", tmp_path / "deduped")
     run("replay", "--path", f"rides={tmp_path}/replayed")
@@ -114,6 +116,13 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp_
         main([*query, "--set", "week=3"])
 
 
+def test_a_query_can_read_the_live_stores(spark, run, stores, sample_dir, tmp_path):
+    run("import", "--data", sample_dir)
+    main(["query", "audit_stored_revenue", "--data", stores.root, "--out", str(tmp_path / "out")])
+    wanted = run_sql(sample_dir, expected.sql("audit_stored_revenue"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), wanted)
+
+
 @pytest.mark.parametrize("words", [["book"], ["book", "--day", "today"], ["stream", "rides", "--topic", "somewhere"]])
 def test_bad_arguments_end_with_an_error(run, words):
     with pytest.raises(SystemExit, match="2"):

@@ -10,7 +10,7 @@ from cabledger import expected
 from cabledger.operators import bloom
 from cabledger.reports import sketches
 from cabledger.sources import dataset
-from tests.support import ride, rides_frame, rows_of, run_sql
+from tests.support import ride, rides_frame, rows_of, run_sql, settings
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir", "empty_dir"])
@@ -73,6 +73,13 @@ def test_fare_quantiles(spark, data_dir):
             assert bisect_left(fares, fare) + 1 - slack <= share * len(fares) <= bisect_right(fares, fare) + slack
 
 
+def test_fare_quantiles_of_far_more_fares_than_a_sketch_keeps(spark):
+    columns = {"status": F.lit("completed"), "event_timestamp": F.lit("2024-02-01T12:00:00")}
+    rides = spark.range(1, 1_000_001, numPartitions=16).select(F.col("id").cast("float").alias("fare_amount"))
+    [(_, _, *estimates)] = rows_of(sketches.hourly_fare_quantiles(rides.withColumns(columns)))
+    assert estimates == pytest.approx([500_000, 950_000, 990_000], abs=2000)
+
+
 def check_frequent(listed, counts):
     total = sum(counts.values())
     assert {client for client, *_ in listed} >= {client for client, n in counts.items() if n >= 0.005 * total}
@@ -91,7 +98,8 @@ def test_frequent_clients_among_far_more_clients_than_counters(spark):
     number = F.col("id")
     client = F.when(number < 1000, -1).when(number < 1799, -2).when(number >= 199_000, -3).otherwise(number)
     rides = spark.range(200_000, numPartitions=4).select(client.alias("client_id"))
-    check_frequent(rows_of(sketches.heavy_clients(rides)), dict(rows_of(rides.groupBy("client_id").count())))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        check_frequent(rows_of(sketches.heavy_clients(rides)), dict(rows_of(rides.groupBy("client_id").count())))
 
 
 def test_screen_misses_no_stored_id_and_passes_few_new_ones(spark, data_dir):
