@@ -162,16 +162,19 @@ def _deliver(stores: Stores, args: Namespace) -> None:
     readers.deliver_kept_lines(stores)
 
 
-@command("save-dropped", _SOURCE, _KAFKA)
+@command("save-dropped", _SOURCE, _KAFKA, _NAME)
 def _save_dropped(stores: Stores, args: Namespace) -> None:
-    """Quarantine every message of a topic that cannot be stored, with the reason."""
-    ingest.save_dropped(args.topic.read(stores.spark), stores)
+    """Save every message of a topic that cannot be stored, with the reason."""
+    ingest.save_dropped(args.topic.read(stores.spark), stores, args.name)
 
 
-@command("resend", _TARGET, _KAFKA)
+@command("resend", _TARGET, _KAFKA, option("--name", "the name given to save-dropped", required=True))
 def _resend(stores: Stores, args: Namespace) -> None:
-    """Publish the quarantined messages that normalising their numbers makes clean."""
-    ingest.resend_fixable(stores.quarantine.read(), args.topic)
+    """Publish the saved messages that normalising their numbers makes clean."""
+    load = stores.dropped.find_load(args.name)
+    if not load.id:
+        raise ValueError(f"no dropped messages were saved as {args.name}")
+    ingest.resend_fixable(stores.dropped.read_load(load), args.topic, args.name)
 
 
 @command("book", option("--day", "the day to book", type=date.fromisoformat, required=True), *_DATABASE)

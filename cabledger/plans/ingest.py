@@ -41,19 +41,20 @@ def republish(rides: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores)
     publish_events(rides.where(is_finite()), topic)
 
 
-def save_dropped(messages: DataFrame, stores: Stores) -> None:
-    """Quarantine every message that the ride stream does not store, so that it can be fixed and sent again."""
-    stores.quarantine.append(keep_dropped(parse_messages(messages)))
+def save_dropped(messages: DataFrame, stores: Stores, name: str) -> DataFrame:
+    """Save under ``name`` every message that the ride stream does not store, and return them as read back."""
+    stores.dropped.append(keep_dropped(parse_messages(messages)), name)
+    return stores.dropped.read_load(stores.dropped.find_load(name))
 
 
-def resend_fixable(dropped: DataFrame, topic: KafkaTopic | LinesTopic) -> None:
+def resend_fixable(dropped: DataFrame, topic: KafkaTopic | LinesTopic, name: str) -> None:
     """Publish, in normal form, the dropped messages that were lost only to the spelling of their numbers.
 
     A sender who bypasses validation and quotes a fare loses the ride, although validation would have fixed it.
     """
     fixed = accepted_events(check_requests(dropped.select(utf8_text("value").alias("body"))))
     encoded = fixed.select(to_message(RIDE_FIELDS).alias("value"))
-    topic.publish(keep_clean(parse_messages(encoded)))
+    topic.publish(keep_clean(parse_messages(encoded)), f"resent-{name}")
 
 
 def decode_published(messages: DataFrame, schema: str) -> DataFrame:
@@ -95,15 +96,13 @@ def clean_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the messages that never reach the ride table; return the reason for each as read back."""
-    stores = Stores.fresh(spark, "dropped")
-    save_dropped(dataset.messages(spark, data_dir), stores)
-    return stores.quarantine.read().select(*POSITION_FIELDS, "reason", "null_fields")
+    dropped = save_dropped(dataset.messages(spark, data_dir), Stores.fresh(spark, "dropped"), "topic")
+    return dropped.select(*POSITION_FIELDS, "reason", "null_fields")
 
 
 def resend_fixable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send again the dropped messages that normalising makes clean; return the rides that this recovers."""
     stores = Stores.fresh(spark, "resend")
     topic = LinesTopic(stores.path("topic"))
-    save_dropped(dataset.messages(spark, data_dir), stores)
-    resend_fixable(stores.quarantine.read(), topic)
+    resend_fixable(save_dropped(dataset.messages(spark, data_dir), stores, "topic"), topic, "topic")
     return clean_rides(topic.read(spark)).select(*RIDE_FIELDS)

@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,12 +127,15 @@ class Database:
         writer = rows.repartition(self.connections).write.option("batchsize", 10_000)
         writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table in parallel, by ranges of ``driver_id``."""
+    def read(self, table: str, slices: list[str] | None = None) -> DataFrame:
+        """Read a table in parallel: by the disjoint SQL conditions ``slices``, or else by ranges of ``driver_id``."""
         reader, properties = self.spark.read.option("fetchsize", 10_000), dict(self.properties)
-        extent = f"(SELECT MIN(driver_id) AS lowest, MAX(driver_id) AS highest FROM {table}) extent"
-        lowest, highest = reader.jdbc(self.url, extent, properties=properties).first()
-        rows = reader.jdbc(self.url, table, "driver_id", lowest or 0, highest or 0, self.connections, None, properties)
+        if slices:
+            rows = reader.jdbc(self.url, table, predicates=slices, properties=properties).coalesce(self.connections)
+        else:
+            extent = f"(SELECT MIN(driver_id) AS lowest, MAX(driver_id) AS highest FROM {table}) extent"
+            bounds = (bound or 0 for bound in reader.jdbc(self.url, extent, properties=properties).first())
+            rows = reader.jdbc(self.url, table, "driver_id", *bounds, self.connections, properties=properties)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
 
@@ -216,7 +220,7 @@ class DatabaseRideTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         fare = F.coalesce(F.col("fare_amount"), F.col("odd_fare").try_cast("float"))
-        return _rides_of(self.database.read(self.table).withColumn("fare_amount", fare), days)
+        return _rides_of(self.database.read(self.table, _hours_of(days)).withColumn("fare_amount", fare), days)
 
 
 class ExistingRideTable:
@@ -238,11 +242,19 @@ class ExistingRideTable:
         self.database.insert(rows.select(*RIDE_FIELDS), self.table)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        return _rides_of(self.database.read(self.table), days)
+        return _rides_of(self.database.read(self.table, _hours_of(days)), days)
+
+
+def _hours_of(days: Collection[date] | None) -> list[str]:
+    """One range of timestamp text for each hour of ``days``; unlike a range of drivers, none is hot."""
+    slices = []
+    for day in set(days or ()):
+        edges = [day, *(f"{day}T{hour:02d}" for hour in range(1, 24)), day + timedelta(days=1)]
+        slices += [f"event_timestamp >= '{start}' AND event_timestamp < '{end}'" for start, end in pairwise(edges)]
+    return slices
 
 
 def _rides_of(rows: DataFrame, days: Collection[date] | None) -> DataFrame:
-    """Database rows as rides. The database itself applies the range of timestamps that ``days`` implies."""
     rides = rows.to(StructType.fromDDL(RIDE)).withColumn("event_date", event_day())
     return rides if days is None else on_days(rides, days)
 

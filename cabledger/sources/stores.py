@@ -16,6 +16,8 @@ from cabledger.sources.tables import AppendTable, KeyedTable
 _ORIGIN = f"{schemas.POSITION}, broker_time timestamp_ntz, object_name string, line_no int"
 _ORIGIN_FIELDS = (*schemas.POSITION_FIELDS, "broker_time", "object_name", "line_no")
 
+_REFUSED = f"{_ORIGIN}, value binary, reason string, null_fields string"
+
 
 def ride_table(spark: SparkSession, path: str) -> AppendTable:
     """Ride events by day, in timestamp order. Events without a readable day have a partition of their own."""
@@ -74,9 +76,13 @@ class Stores:
 
     @cached_property
     def quarantine(self) -> AppendTable:
-        """Events kept out of the ride table, with their original bytes and the reason."""
-        schema = f"{_ORIGIN}, value binary, reason string, null_fields string"
-        return AppendTable(self.spark, self.path("quarantine"), schema, optional=_ORIGIN_FIELDS).create()
+        """Events that a job filling the ride table kept out of it, with their original bytes and the reason."""
+        return AppendTable(self.spark, self.path("quarantine"), _REFUSED, optional=_ORIGIN_FIELDS).create()
+
+    @cached_property
+    def dropped(self) -> AppendTable:
+        """All messages of a topic that cannot be stored, collected so that they can be fixed and sent again."""
+        return AppendTable(self.spark, self.path("dropped"), _REFUSED, optional=_ORIGIN_FIELDS).create()
 
     @cached_property
     def unarchivable(self) -> AppendTable:

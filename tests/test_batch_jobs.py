@@ -62,8 +62,8 @@ def test_rides_that_json_cannot_hold_are_set_aside(spark, stores):
 
 
 def test_dropped_messages_keep_their_bytes(spark, stores):
-    ingest.save_dropped(messages_frame(spark, [ride(), b"\xff", None]), stores)
-    assert rows_of(stores.quarantine.read().select("msg_offset", "value")) == [(1, b"\xff"), (2, None)]
+    ingest.save_dropped(messages_frame(spark, [ride(), b"\xff", None]), stores, "today")
+    assert rows_of(stores.dropped.read().select("msg_offset", "value")) == [(1, b"\xff"), (2, None)]
 
 
 def test_booking_twice_equals_booking_once(spark, stores):

@@ -59,9 +59,10 @@ def test_from_requests_to_restated_revenue_step_by_step(spark, run, stores, requ
     assert revenue_by_day(stores) == [3, 2.5]
     run("backfill", "--first", DAY, "--last", "2024-02-02")
     assert revenue_by_day(stores) == [21, 2.5]
-    run("save-dropped", "--topic", captured)
-    assert [table.read().count() for table in (stores.archive, stores.rejected, stores.quarantine)] == [3, 1, 1]
-    run("resend", "--topic", topic)
+    run("save-dropped", "--topic", captured, "--name", "quoted")
+    assert [table.read().count() for table in (stores.archive, stores.rejected, stores.dropped)] == [3, 1, 1]
+    for _ in range(2):
+        run("resend", "--topic", topic, "--name", "quoted")
     run("stream", "rides", "--topic", topic)
     run("book", "--day", DAY)
     assert revenue_by_day(stores) == [25, 2.5]

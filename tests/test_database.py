@@ -84,9 +84,10 @@ def test_a_day_is_booked_from_an_existing_table(spark, database, stores):
             "fare_amount REAL, event_timestamp VARCHAR(99))"
         )
     table = ExistingRideTable(database, "theirs").create()
-    table.append(rides_frame(spark, [ride(), ride(fare=2.5), ride(time="2024-02-02T00:00:00")]), "batch-0")
+    times = ["2024-02-01", "2024-02-01 23:00:00", "2024-02-01T12:00:00", "2024-02-01T25:61", "2024-02-02", "2024-01-31"]
+    table.append(rides_frame(spark, [ride(fare=2.5, time=time) for time in times]), "batch-0")
     book_days(table.read([DAY]), stores.revenue, [DAY])
-    assert rows_of(stores.revenue.read()) == [(1, 2, Decimal("12.50"), DAY, None)]
+    assert rows_of(stores.revenue.read()) == [(1, 4, Decimal("10.00"), DAY, None)]
 
 
 def test_a_table_name_must_be_a_plain_identifier(database):

@@ -163,11 +163,13 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, sample_dir):
     assert (found["score"][:3] > 2).all() and found["score"]["usual0"] < 1
 
 
-def test_every_awkward_ride_gets_a_finite_anomaly_score(spark, awkward_dir):
+def test_every_completed_ride_is_scored_and_impossible_fares_come_first(spark, awkward_dir):
     with settings(spark, AT_SCALE):
         result = table(anomalies.ride_anomaly_scores(spark, awkward_dir))
-    assert len(result) == stored(awkward_dir, "1", "paid AND event_time IS NOT NULL").num_rows
-    assert np.isfinite(result["score"]).all()
+    assert len(result) == stored(awkward_dir, "1", "status = 'completed'").num_rows
+    possible = result["fare_amount"].between(0, math.inf, inclusive="neither")
+    assert np.isfinite(result["score"][possible]).all()
+    assert result["place"][~possible].max() < result["place"][possible].min()
 
 
 @pytest.mark.parametrize(
