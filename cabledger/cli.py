@@ -96,9 +96,10 @@ _OBJECTS = option("--objects", "jsonl:<folder> or parquet:<path> of small archiv
 _NAME = option("--name", "names this delivery, so that a retry adds nothing twice", required=True)
 _INTO = option("--into", "the folder of the new copy", required=True)
 _RANGE = [option(f"--{end}", f"the {end} day", type=date.fromisoformat, required=True) for end in ("first", "last")]
+_TABLE = {"nargs": "?", "metavar": "TABLE"}
 _DATABASE = [
-    option("--rides-in-database", "keep the ride table in the configured database", action="store_true"),
-    option("--revenue-in-database", "keep the revenue table in the configured database", action="store_true"),
+    option("--rides-in-database", "keep the rides in the configured database", const="rides", **_TABLE),
+    option("--revenue-in-database", "keep the revenue in the configured database", const="driver_revenue", **_TABLE),
     option("--existing-ride-table", "use this database table for rides, without transactions", metavar="TABLE"),
 ]
 
@@ -321,9 +322,9 @@ def _open_stores(spark: SparkSession, args: Namespace) -> Stores:
         if args.existing_ride_table:
             stores.rides = ExistingRideTable(database, args.existing_ride_table)
         elif args.rides_in_database:
-            stores.rides = DatabaseRideTable(database).create()
+            stores.rides = DatabaseRideTable(database, args.rides_in_database).create()
         if args.revenue_in_database:
-            stores.revenue = DatabaseRevenueTable(database).create()
+            stores.revenue = DatabaseRevenueTable(database, args.revenue_in_database).create()
     return stores
 
 

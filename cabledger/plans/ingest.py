@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from cabledger.sources import dataset
 from cabledger.sources.stores import Stores
 from cabledger.sources.topics import KafkaTopic, LinesTopic
 
+log = logging.getLogger(__name__)
+
 
 def publish_events(events: DataFrame, topic: KafkaTopic | LinesTopic, name: str | None = None) -> None:
     """Send each event as one keyless JSON message of exactly the six ride fields."""
@@ -33,6 +37,8 @@ def ingest(requests: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores,
         rejected = rejected_requests(checked).withColumn("received_date", F.col("received_at").cast("date"))
         stores.rejected.append(rejected, name)
         publish_events(accepted_events(checked), topic, name)
+        valid, received = checked.agg(F.count_if("accepted"), F.count("*")).first()
+    log.info("%d of %d requests were valid", valid, received)
 
 
 def republish(rides: DataFrame, topic: KafkaTopic | LinesTopic, stores: Stores) -> None:

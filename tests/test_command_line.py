@@ -90,8 +90,8 @@ def test_both_tables_in_a_database(spark, run, captured):
     database = Database.embedded(spark)
     with settings(spark, {f"{SETTINGS_PREFIX}.url": database.url}):
         run("stream", "rides", "--topic", captured, "--rides-in-database")
-        run("book", "--day", DAY, "--rides-in-database", "--revenue-in-database")
-    assert rows_of(DatabaseRevenueTable(database).read()) == [(1, 1, Decimal(1), DAY)]
+        run("book", "--day", DAY, "--rides-in-database", "--revenue-in-database", "payouts")
+    assert rows_of(DatabaseRevenueTable(database, "payouts").read()) == [(1, 1, Decimal(1), DAY)]
 
 
 def test_an_interrupt_stops_a_running_reader_cleanly(spark, run, stores, captured):
