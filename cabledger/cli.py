@@ -242,11 +242,12 @@ def _dedupe_rides(stores: Stores, args: Namespace) -> None:
     maintenance.rewrite_without_copies(stores.rides.read(), ride_table(stores.spark, args.into).create())
 
 
-@command("compact-revenue")
-def _compact_revenue(stores: Stores, args: Namespace) -> None:
-    """Fold the loads of rebooked days together, and print the folders that are no longer read."""
-    stores.revenue.compact()
-    for folder in stores.revenue.superseded():
+@command("compact", option("store", "the store to compact", choices=("rides", "revenue", "archive")), *_RANGE)
+def _compact(stores: Stores, args: Namespace) -> None:
+    """Merge each day's small files in place, and print the folders that are no longer read."""
+    table, days = getattr(stores, args.store), days_between(args.first, args.last)
+    table.compact(days)
+    for folder in table.superseded(days):
         print(folder)
 
 

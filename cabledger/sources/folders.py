@@ -37,10 +37,6 @@ class Folder:
         if not self.file_system.mkdirs(self.hadoop_path):
             raise OSError(f"cannot create {self.path}")
 
-    def touch(self) -> None:
-        """Create an empty file; it is an error if the file exists."""
-        self.file_system.create(self.hadoop_path, False).close()
-
     def write_text(self, text: str) -> None:
         with closing(self.file_system.create(self.hadoop_path)) as stream:
             stream.write(text.encode())

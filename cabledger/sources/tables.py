@@ -5,9 +5,8 @@ A plain Spark append is neither atomic nor safe to repeat. One folder convention
     <table>/<day column>=2024-01-15/load=<id>/part-*.parquet
     <table>/_loads/<id>
 
-Each write, a *load*, gets folders of its own and then an empty marker file. Readers open marked loads
-only, so a write that fails half way is invisible, and a load whose name is already marked is not written
-again.
+Each write, a *load*, gets folders of its own and then a marker file. Readers open marked loads only, so a write
+that fails half way is invisible, and a load whose name is already marked is not written again.
 """
 
 from __future__ import annotations
@@ -35,8 +34,8 @@ LOAD = "load"
 
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# The name of a load that replaces all earlier loads of its days. The dot keeps callers from using it.
-_COMPACTION = "all.earlier"
+# The name of a load whose marker lists the folders that it replaces. The dot keeps callers from using it.
+_COMPACTION = "merged.loads"
 
 # Each day costs a file however small it is, so many small days should not be merged into one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
@@ -109,7 +108,7 @@ class AppendTable:
 
     def read(self, days: Iterable[date | None] | None = None, *, with_load: bool = False) -> DataFrame:
         """The table as it is now, or only some days of it. ``with_load`` adds each row's load id."""
-        rows = self._combine(self._folders_by_day(days))
+        rows = self._combine([self._in_use(found) for found in self._folders_by_day(days).values()])
         return rows.select(*self.schema.names, *([LOAD] if with_load else []))
 
     def read_load(self, load: Load) -> DataFrame:
@@ -127,6 +126,24 @@ class AppendTable:
         """The days that have rows, found without reading any."""
         return list(self._folders_by_day(None))
 
+    def compact(self, days: Iterable[date | None] | None = None) -> Load:
+        """Merge the loads of each day that has several. Appends may go on meanwhile, but no second compaction."""
+        chosen = [found for found in self._folders_by_day(days).values() if len(self._in_use(found)) > 1]
+        rows = self._combine([self._in_use(found) for found in chosen])
+        with self._staged(rows, _COMPACTION, rebalance=True) as (staging, load_id):
+            return self._publish(staging, load_id, replaces=[folder for found in chosen for folder in found])
+
+    def superseded(self, days: Iterable[date | None] | None = None) -> list[str]:
+        """The folders that compaction has replaced. They are left for the owner's retention policy."""
+        unused = (set(found) - set(self._in_use(found)) for found in self._folders_by_day(days).values())
+        return sorted((self.folder / folder).path for folders in unused for folder in folders)
+
+    def _in_use(self, found: list[str]) -> list[str]:
+        """Those of one day's folders that its latest compaction did not replace."""
+        compactions = [folder.rpartition("=")[2] for folder in found if _load_name(folder) == _COMPACTION]
+        replaced = set((self._markers / compactions[-1]).read_text().split()) if compactions else set()
+        return [folder for folder in found if folder not in replaced]
+
     def _holds(self, name: str | None) -> bool:
         if name is None:
             return False
@@ -158,8 +175,8 @@ class AppendTable:
         value = folder.partition("/")[0].partition("=")[2]
         return date.fromisoformat(value) if self.day and value != _NO_DAY else None
 
-    def _combine(self, folders_by_day: dict[date | None, list[str]]) -> DataFrame:
-        return self._scan([folder for folders in folders_by_day.values() for folder in folders])
+    def _combine(self, day_folders: Sequence[list[str]]) -> DataFrame:
+        return self._scan([folder for found in day_folders for folder in found])
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -199,14 +216,16 @@ class AppendTable:
             rows = rows.hint("rebalance", self.day)
         return rows.sortWithinPartitions(self.day, *self.sort_by)
 
-    def _publish(self, staging: Folder, load_id: str) -> Load:
+    def _publish(self, staging: Folder, load_id: str, replaces: Sequence[str] = ()) -> Load:
         written = staging.find(f"{self.day or LOAD}=*")
         if not written:
             return Load()
         days = tuple(self._day_of(folder) for folder in written)
         for folder, day in zip(written, days):
             (staging / folder).move_to(self.folder / self._load_folder(day, load_id))
-        (self._markers / load_id).touch()
+        marker = staging / "marker"
+        marker.write_text("\n".join(replaces))
+        marker.move_to(self._markers / load_id)
         return Load(load_id, days)
 
 
@@ -242,26 +261,9 @@ class KeyedTable(AppendTable):
             count = count_keyed_rows(self.spark.read.schema(self.schema).parquet(staging.path), self.key)
             return replace(self._publish(staging, load_id), upserted=count)
 
-    def compact(self) -> Load:
-        """Fold the loads of every day that has several into one, so that reading it needs no shuffle."""
-        layered = {day: found for day, found in self._folders_by_day(None).items() if len(_in_use(found)) > 1}
-        if not layered:
-            return Load()
-        with self._staged(self._combine(layered), _COMPACTION, rebalance=True) as (staging, load_id):
-            return self._publish(staging, load_id)
-
-    def superseded(self) -> list[str]:
-        """The folders that compaction has replaced. They are left for the owner's retention policy."""
-        return [
-            (self.folder / folder).path
-            for found in self._folders_by_day(None).values()
-            for folder in found[: -len(_in_use(found))]
-        ]
-
-    def _combine(self, folders_by_day: dict[date | None, list[str]]) -> DataFrame:
-        in_use = [_in_use(found) for found in folders_by_day.values()]
-        settled = self._scan([found[0] for found in in_use if len(found) == 1])
-        layered = [folder for found in in_use if len(found) > 1 for folder in found]
+    def _combine(self, day_folders: Sequence[list[str]]) -> DataFrame:
+        settled = self._scan([found[0] for found in day_folders if len(found) == 1])
+        layered = [folder for found in day_folders if len(found) > 1 for folder in found]
         if not layered:
             return settled
         values = F.struct(*(name for name in self._stored_schema.names if name not in self.key))
@@ -281,9 +283,3 @@ def count_keyed_rows(rows: DataFrame, key: Sequence[str]) -> int:
 
 def _load_name(load_id: str) -> str:
     return load_id.split("_")[-2]
-
-
-def _in_use(folders: list[str]) -> list[str]:
-    """One day's load folders from its latest compaction on."""
-    start = max((n for n, folder in enumerate(folders) if _load_name(folder) == _COMPACTION), default=0)
-    return folders[start:]

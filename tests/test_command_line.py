@@ -55,7 +55,8 @@ def test_from_requests_to_restated_revenue_step_by_step(spark, run, stores, requ
     assert revenue_by_day(stores) == [21, 2.5]
     frame(spark, [(7, 1, 1, Decimal(3), DAY)], schemas.REVENUE_UPDATE).write.parquet(str(tmp_path / "updates"))
     run("restate", "--updates", tmp_path / "updates")
-    run("compact-revenue")
+    for store in "revenue", "rides":
+        run("compact", store, "--first", DAY, "--last", DAY)
     assert revenue_by_day(stores) == [3, 2.5]
     run("backfill", "--first", DAY, "--last", "2024-02-02")
     assert revenue_by_day(stores) == [21, 2.5]

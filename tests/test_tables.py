@@ -121,6 +121,22 @@ def test_compaction_keeps_the_rows_and_names_the_unused_folders(spark, stores):
     assert stores.revenue.compact().id is None
 
 
+def test_rides_that_arrive_during_a_compaction_are_kept(spark, stores, monkeypatch):
+    for name in "first", "second":
+        stores.rides.append(rides_frame(spark, [ride(), ride(time="2024-01-15")]), name)
+    save = stores.rides._save
+
+    def save_while_another_writer_appends(writer, path):
+        ride_table(spark, stores.path("rides")).append(rides_frame(spark, [ride("meanwhile", time="2024-01-15")]))
+        save(writer, path)
+
+    monkeypatch.setattr(stores.rides, "_save", save_while_another_writer_appends)
+    assert stores.rides.compact([MONDAY]).days == (MONDAY,)
+    assert rows_of(stores.rides.read([MONDAY]).select("ride_id")) == [("meanwhile",), ("r",), ("r",)]
+    assert stores.rides.append(rides_frame(spark, [ride()]), "second").id is None
+    assert (stores.rides.read().count(), len(stores.rides.superseded())) == (5, 2)
+
+
 def test_a_large_day_is_written_by_several_tasks_in_timestamp_order(spark, stores):
     stamp = F.concat(F.lit("2024-01-15T"), F.md5(F.col("id").cast("string")))
     columns = dict(zip(schemas.RIDE_FIELDS, map(F.lit, ride())))
