@@ -22,26 +22,14 @@ PRIOR_RIDES = 10
 # Fares outside this range are mostly mistakes, and count as its ends.
 TELLING_FARES = (5.0, 200.0)
 
+_RIDE = ("ride_id", "driver_id", "client_id", "event_timestamp")
 _FOLDS = 5
 _LATER = -1
 
 
 def predict_cancellations(rides: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the closed rides before ``cutoff``; give each later one a cancellation ``probability``."""
-    second = F.col("second")
-    fold = F.when(second < first_second(cutoff), F.pmod(F.hash("driver_id", "client_id", second), F.lit(_FOLDS)))
-    ride = ("ride_id", "driver_id", "client_id", "event_timestamp")
-    fare = F.least(F.greatest("fare_amount", F.lit(TELLING_FARES[0])), F.lit(TELLING_FARES[1]))
-    closed = materialize(
-        timed(rides.where(F.col("status").isin(COMPLETED, CANCELLED))).select(
-            *ride,
-            has_status(CANCELLED).alias("cancelled"),
-            F.coalesce(fold, F.lit(_LATER)).alias("fold"),
-            hour_of_day(second).alias("hour"),
-            is_weekend(to_day(second)).alias("weekend"),
-            (F.rint(F.log(fare) * 4) / 4).alias("log_fare"),
-        )
-    )
+    closed = materialize(_closed_rides(rides, cutoff))
     is_past = F.col("fold") != _LATER
     overall = closed.where(is_past).agg((F.count_if("cancelled") + 1) / (F.count("*") + 2)).first()[0]
 
@@ -54,7 +42,7 @@ def predict_cancellations(rides: DataFrame, cutoff: date) -> DataFrame:
     features = [*map(F.col, measures), *(F.col("hour") == hour for hour in range(24))]
     examples = described.where(is_past).select("cancelled", "hour", *measures)
     probability = fit_probability(examples, "cancelled", features).alias("probability")
-    return described.where(~is_past).select(*ride, "cancelled", probability)
+    return described.where(~is_past).select(*_RIDE, "cancelled", probability)
 
 
 def cancellation_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 22)) -> DataFrame:
@@ -62,6 +50,24 @@ def cancellation_model(spark: SparkSession, data_dir: str, cutoff: date = date(2
     return predict_cancellations(dataset.rides(spark, data_dir), cutoff)
 
 
+def _closed_rides(rides: DataFrame, cutoff: date) -> DataFrame:
+    """All later closed rides, and the past ones in folds. Past copies count once, as they are no new evidence."""
+    second = F.col("second")
+    is_past = second < first_second(cutoff)
+    closed = timed(rides.where(F.col("status").isin(COMPLETED, CANCELLED)))
+    past = closed.where(is_past).select("driver_id", "client_id", "second", "status", "fare_amount").distinct()
+    fold = F.when(is_past, F.pmod(F.hash("driver_id", "client_id", second), F.lit(_FOLDS))).otherwise(_LATER)
+    fare = F.least(F.greatest("fare_amount", F.lit(TELLING_FARES[0])), F.lit(TELLING_FARES[1]))
+    return past.unionByName(closed.where(~is_past), allowMissingColumns=True).select(
+        *_RIDE,
+        has_status(CANCELLED).alias("cancelled"),
+        fold.alias("fold"),
+        hour_of_day(second).alias("hour"),
+        is_weekend(to_day(second)).alias("weekend"),
+        (F.rint(F.log(fare) * 4) / 4).alias("log_fare"),
+    )
+
+
 def _cancellation_odds(closed: DataFrame, side: str, overall: float) -> DataFrame:
     """Each account's log odds of cancelling, for each fold, from the past rides of the other folds.
 

@@ -24,8 +24,9 @@ from cabledger.sources import dataset
 def forecast_week(rides: DataFrame, first_day: date, weeks_of_history: int = 3) -> DataFrame:
     """Forecast the 168 hours from ``first_day`` from the weeks before it, next to the real counts.
 
-    An hour's forecast is its weekday's mean daily total times the hour's share of a day. The share is learnt
-    half from all days and half from days of the same kind, working day or weekend.
+    An hour's forecast is its weekday's usual daily total times the hour's share of a day. The share is learnt
+    half from all days and half from days of the same kind, working day or weekend. Medians are used throughout,
+    so that one holiday or one flood of repeated events does not carry into the forecast.
     """
     days = days_between(first_day - timedelta(weeks=weeks_of_history), first_day + timedelta(days=6))
     hour = F.col("hour")
@@ -34,11 +35,11 @@ def forecast_week(rides: DataFrame, first_day: date, weeks_of_history: int = 3)
     hours = seen.union(every_hour).toDF("hour", "rides").groupBy("hour").agg(F.sum("rides").alias("actual_rides"))
 
     day, is_past = to_day(hour), hour < first_second(first_day)
-    past_mean = F.avg(F.when(is_past, F.col("actual_rides")))
-    shaped = hours.withColumns({
-        "day_total": 24 * past_mean.over(Window.partitionBy(F.weekday(day))),
-        "weight": past_mean.over(Window.partitionBy(hour_of_day(hour)))
-        + past_mean.over(Window.partitionBy(hour_of_day(hour), is_weekend(day))),
+    usual_day, usual_hour = (F.median(F.when(is_past, F.col(name))) for name in ("day_rides", "actual_rides"))
+    shaped = hours.withColumn("day_rides", F.sum("actual_rides").over(Window.partitionBy(day))).withColumns({
+        "day_total": usual_day.over(Window.partitionBy(F.weekday(day))),
+        "weight": usual_hour.over(Window.partitionBy(hour_of_day(hour)))
+        + usual_hour.over(Window.partitionBy(hour_of_day(hour), is_weekend(day))),
     })
     share = F.try_divide("weight", F.sum("weight").over(Window.partitionBy(day)))
     forecast = shaped.withColumn("forecast_rides", F.coalesce(F.col("day_total") * share, F.lit(0.0)))

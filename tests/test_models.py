@@ -98,6 +98,20 @@ def test_demand_forecast_beats_a_flat_one_without_seeing_its_week(spark, sample_
     assert_same_values(forecast, demand.forecast_week(history, CUTOFF), "forecast_rides")
 
 
+@pytest.mark.parametrize(
+    ("predict", "column"),
+    [
+        (fares.predict_later_fares, "predicted_fare"),
+        (cancellations.predict_cancellations, "probability"),
+        (demand.forecast_week, "forecast_rides"),
+    ],
+)
+def test_a_larger_flood_of_one_past_event_changes_no_prediction(spark, awkward_dir, predict, column):
+    rides, event = dataset.rides(spark, awkward_dir), ride(fare=900.0, time="2024-01-17T04:00:00")
+    smaller, larger = (rides.unionByName(rides_frame(spark, [event] * copies)) for copies in (2_000, 6_000))
+    assert_same_values(predict(smaller, CUTOFF), predict(larger, CUTOFF), column)
+
+
 def test_demand_forecast_without_rides_is_zero(spark, empty_dir):
     assert [row[1:] for row in rows_of(demand.hourly_demand_forecast(spark, empty_dir))] == [(0, 0.0)] * 168
 
