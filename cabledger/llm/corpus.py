@@ -48,7 +48,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def carried(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names, which cannot clash with an operator's own."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"_{number}") for number, name in enumerate(docs.columns)]
+
+
+def restored(docs: DataFrame) -> list[Column]:
+    """The `carried` columns of ``docs`` under their own names."""
+    return [F.col(f"_{number}").alias(name) for number, name in enumerate(docs.columns)]
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not among ``keys``; of rows equal in id and text, one stays."""
-    keyed = docs.select(document_key(), F.struct("*").alias("row"))
-    return keyed.join(keys.select("key").hint("merge"), "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    keyed = docs.select(document_key(), *carried(docs))
+    others = keyed.join(keys.select("key").hint("merge"), "key", "left_anti")
+    return others.dropDuplicates(["key"]).select(*restored(docs))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm import corpus
-from cabledger.llm.corpus import document_key, lower_ascii, whole_text, without_documents
+from cabledger.llm.corpus import carried, document_key, lower_ascii, restored, whole_text, without_documents
 from cabledger.llm.groups import checkpointed, first_key, row_count, with_totals
 
 
@@ -45,8 +45,9 @@ def mark_copies(docs: DataFrame, keep_largest: bool = False, fold_case: bool = F
         "group_size": F.coalesce("group_size", F.lit(1)),
         "kept": F.coalesce("keeper", "key") == F.col("key"),
     }
-    rows = docs.drop(*marks).select(document_key(), F.struct("*").alias("row"))
-    return rows.join(copies, "key", "left").select("row.*", *(mark.alias(name) for name, mark in marks.items()))
+    docs = docs.drop(*marks)
+    joined = docs.select(document_key(), *carried(docs)).join(copies, "key", "left")
+    return joined.select(*restored(docs), *(mark.alias(name) for name, mark in marks.items()))
 
 
 def drop_copies(docs: DataFrame, keep_largest: bool = False, fold_case: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabledger.llm import corpus
-from cabledger.llm.corpus import whole_text
+from cabledger.llm.corpus import carried, restored, whole_text
 from cabledger.llm.groups import checkpointed, look_up
 
 # The rates are broadcast up to this number of sources, at 40 bytes each, and joined in slices beyond it.
@@ -40,8 +40,8 @@ def mix_sources(
     The result has the input's columns, then ``copy_no`` from 0 and the ``shuffle_key`` by which it is sorted; these
     two replace columns of the same names. A null source is a source of its own. Repeated rows draw the same count.
     """
-    mixed = _mix(docs.drop("copy_no", "shuffle_key"), weights, exponent, epochs, seed)
-    return mixed.select("row.*", "copy_no", "shuffle_key")
+    docs = docs.drop("copy_no", "shuffle_key")
+    return _mix(docs, weights, exponent, epochs, seed).select(*restored(docs), "copy_no", "shuffle_key")
 
 
 def mixed_rows(
@@ -52,7 +52,7 @@ def mixed_rows(
     seed: int = 0,
 ) -> DataFrame:
     """`mix_sources` with exactly the columns of the input."""
-    return _mix(docs, weights, exponent, epochs, seed).select("row.*")
+    return _mix(docs, weights, exponent, epochs, seed).select(*restored(docs))
 
 
 def _mix(
@@ -68,20 +68,21 @@ def _mix(
     rates = sources.select("source_key", (F.col("weight") / F.col("count") * scale).alias("rate"))
 
     draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
-    rows = docs.select(_source_key(), draw.alias("draw"), F.struct("*").alias("row"))
+    rows = docs.select(_source_key(), draw.alias("draw"), *carried(docs))
     if n_sources <= MAX_BROADCAST_SOURCES:
         rated = rows.join(F.broadcast(rates), "source_key")
     else:
         rated = look_up(rows, rates, "source_key", "draw")
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
-    counted = rated.select("row", "draw", F.explode(F.array(poisson_quantile(F.col("rate"), uniform))).alias("copies"))
+    # The generator keeps the filter below from drawing each count a second time.
+    counted = rated.withColumn("copies", F.explode(F.array(poisson_quantile(F.col("rate"), uniform))))
 
     last = F.col("copies") - 1
     shares = counted.where(last >= 0).withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))))
     if scale and top_weight * scale > COPIES_PER_TASK:
         shares = shares.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
     numbers = F.sequence("first", F.least(last, F.col("first") + COPIES_PER_TASK - 1))
-    copies = shares.select("row", "draw", F.explode(numbers).alias("copy_no"))
+    copies = shares.withColumn("copy_no", F.explode(numbers))
     return copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).orderBy("shuffle_key", "draw")
 
 
