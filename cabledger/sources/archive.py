@@ -1,4 +1,4 @@
-"""The raw archive: UTF-8 JSON Lines files in one folder per day."""
+"""The raw archive: UTF-8 JSON Lines files, in folders by day."""
 
 from __future__ import annotations
 
@@ -12,36 +12,36 @@ from cabledger.sources.tables import AppendTable
 SMALL_FILE_LINES = 50
 LARGE_FILE_LINES = 2_000_000
 
-_WHOLE_FILE_LINES = 1_000
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # On ``file:`` paths Hadoop adds a checksum file to every file, which doubles the cost of writing small ones.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class Archive(AppendTable):
-    """Rows of ``line`` and ``archive_date``, in files of at most ``lines_per_file`` lines.
+    """Rows of a non-empty ``line`` and its ``archive_date``, in files of at most ``lines_per_file`` such lines.
 
-    Spark's line reader drops a byte order mark at the start of a file, which would alter a line that begins
-    with one. So small files are read whole, and in large files such lines are written last.
+    Line readers drop a byte order mark at the start of a file, which would alter a line that begins with one.
+    So such a line is written after an extra line feed, and empty lines are passed over on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str, lines_per_file: int = LARGE_FILE_LINES):
         if lines_per_file < 1:
             raise ValueError("an archive file must hold at least one line")
-        marked_last = F.col("line").startswith(_BYTE_ORDER_MARK)
-        super().__init__(spark, path, "line string, archive_date date", day="archive_date", sort_by=[marked_last])
+        super().__init__(spark, path, "line string, archive_date date", day="archive_date")
         self.lines_per_file = lines_per_file
 
+    def _arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
+        line = F.col("line")
+        guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
+        return super()._arrange(rows.withColumn("line", guarded), rebalance)
+
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(maxRecordsPerFile=self.lines_per_file, **_NO_CHECKSUM_FILES).text(path, lineSep="\n")
 
     def _open(self, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        if self.lines_per_file > _WHOLE_FILE_LINES:
-            return reader.text(list(paths), lineSep="\n")
-        files = reader.text(list(paths), wholetext=True)
-        return files.withColumn("line", F.explode(F.split("line", "\n"))).where(F.col("line") != "")
+        return reader.text(list(paths), lineSep="\n").where(F.col("line") != "")
 
 
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A plain Spark append is neither atomic nor safe to repeat. One folder convention makes it both::
 
-    <table>/<day column>=2024-01-15/load=<id>/part-*.parquet
-    <table>/_loads/<id>
+    <table>/load=<id>/<day column>=2024-01-15/part-*.parquet
+    <table>/load=<id>/_done
+    <table>/_names/<name>.done
 
-Each write, a *load*, gets folders of its own and then a marker file. Readers open marked loads only, so a write
-that fails half way is invisible, and a load whose name is already marked is not written again.
+Each write, a *load*, goes straight to a folder of its own, which is then marked as done. Readers open marked loads
+only, so a write that fails half way is invisible, and a load whose name is on record is not written again.
+Appending lists no earlier load, and reading takes one listing.
 """
 
 from __future__ import annotations
@@ -15,9 +17,8 @@ import logging
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from typing import Self
 
@@ -32,18 +33,22 @@ log = logging.getLogger(__name__)
 
 LOAD = "load"
 
+_DONE = "_done"
+_REPLACES = "_replaces"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
-# The name of a load whose marker lists the folders that it replaces. The dot keeps callers from using it.
-_COMPACTION = "merged.loads"
+# A table without days has this constant partition column instead, so that all tables are laid out alike.
+_PART = "part"
 
 # Each day costs a file however small it is, so many small days should not be merged into one task.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
+Days = Iterable[date | None] | None
+
 
 @dataclass(frozen=True)
 class Load:
-    """What one write added. Ids ascend with time; a write that added nothing has none."""
+    """What one write added. Ids of appends ascend with time; a write that added nothing has none."""
 
     id: str | None = None
     days: tuple[date | None, ...] = ()
@@ -51,7 +56,7 @@ class Load:
 
     @property
     def number(self) -> int:
-        """The load's place among the loads of its table, from 1."""
+        """The load's place among the writes that were begun on its table, from 1."""
         return int(self.id.partition("_")[0])
 
 
@@ -78,111 +83,155 @@ class AppendTable:
         self.sort_by = sort_by
         self.optional = optional
         self._stored_schema = StructType(list(self.schema)).add(LOAD, "string")
-        self._markers = self.folder / "_loads"
+        self._names = self.folder / "_names"
 
     def create(self) -> Self:
         """Create the table if it is missing. A folder that holds something else is refused."""
         declared = self.folder / "_schema"
-        if not self._markers.exists():
+        if not self._names.exists():
             if self.folder.find("[^_.]*"):
                 raise ValueError(f"{self.folder.path} holds files that are not a table of this kind")
             declared.write_text(self.schema.simpleString())
-            self._markers.make()
+            self._names.make()
         elif (found := declared.read_text()) != self.schema.simpleString():
             raise ValueError(f"{self.folder.path} is a table with other columns: {found}")
         return self
 
-    def loads(self) -> dict[str, str]:
-        """The ids of all finished loads by name, oldest first."""
-        return {_load_name(load_id): load_id for load_id in self._load_ids()}
-
-    def append(self, rows: DataFrame, name: str | None = None, *, rebalance: bool = True) -> Load:
+    def append(
+        self,
+        rows: DataFrame,
+        name: str | None = None,
+        *,
+        rebalance: bool = True,
+        check: Callable[[DataFrame], int] | None = None,
+    ) -> Load:
         """Add ``rows``, unless a load of this ``name`` was added before.
 
         ``rebalance=False`` keeps the caller's partitioning instead of regrouping the rows into full files.
+        ``check`` gets the rows as they were written, before anybody can read them; it counts them or raises.
         """
-        if self._holds(name):
+        if name is not None and self.holds(name):
+            log.warning("%s already holds the load %s, so nothing is written", self.folder.path, name)
             return Load()
-        with self._staged(rows, name, rebalance) as (staging, load_id):
-            return self._publish(staging, load_id)
-
-    def read(self, days: Iterable[date | None] | None = None, *, with_load: bool = False) -> DataFrame:
+        self._require_table()
+        attempt = uuid.uuid4().hex[:12]
+        load_id = f"{(self.folder / '_numbers').take_number():010d}_{name or attempt}_{attempt}"
+        load = self._write(rows, load_id, rebalance, check)
+        if not load.days:
+            return Load()
+        # The name is noted first and counts from the marker on. Its final record outlives the load's folder.
+        claim = self._names / (name or attempt)
+        claim.write_text(load_id)
+        (self._place_of(load_id) / _DONE).write_text("")
+        claim.move_to(self._names / f"{name or attempt}.done")
+        return load
+
+    def read(self, days: Days = None, *, with_load: bool = False) -> DataFrame:
         """The table as it is now, or only some days of it. ``with_load`` adds each row's load id."""
-        rows = self._combine([self._in_use(found) for found in self._folders_by_day(days).values()])
+        listing = self._list()
+        rows = self._combine(self._in_use(listing, days).values(), listing)
         return rows.select(*self.schema.names, *([LOAD] if with_load else []))
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one load wrote."""
-        return self._scan([self._load_folder(day, load.id) for day in load.days]).select(*self.schema.names)
+        return self._scan([f"{LOAD}={load.id}"] if load.days else []).drop(LOAD)
+
+    def holds(self, name: str) -> bool:
+        """Whether a load of this name was finished."""
+        return self._id_of(name) is not None
 
     def find_load(self, name: str) -> Load:
         """The finished load of this name, or an empty one."""
-        load_id = self.loads().get(name)
-        if not load_id:
-            return Load()
-        return Load(load_id, tuple(map(self._day_of, self.folder.find(self._load_folder("*", load_id)))))
+        load_id = self._id_of(name)
+        return Load(load_id, self._days_of(load_id)) if load_id else Load()
+
+    def loads(self) -> dict[str, str]:
+        """The ids of the finished loads by name, oldest first."""
+        return {load.split("_")[1]: load.partition("=")[2] for load in self._list()}
 
     def days(self) -> list[date | None]:
         """The days that have rows, found without reading any."""
-        return list(self._folders_by_day(None))
+        return sorted(self._in_use(self._list(), None), key=lambda day: (day is None, day))
 
-    def compact(self, days: Iterable[date | None] | None = None) -> Load:
-        """Merge the loads of each day that has several. Appends may go on meanwhile, but no second compaction."""
-        chosen = [found for found in self._folders_by_day(days).values() if len(self._in_use(found)) > 1]
-        rows = self._combine([self._in_use(found) for found in chosen])
-        with self._staged(rows, _COMPACTION, rebalance=True) as (staging, load_id):
-            return self._publish(staging, load_id, replaces=[folder for found in chosen for folder in found])
+    def compact(self, days: Days = None, change: Callable[[DataFrame], DataFrame] | None = None) -> Load:
+        """Merge the loads of each day that has several, or with ``change``, rewrite all of ``days`` through it.
 
-    def superseded(self, days: Iterable[date | None] | None = None) -> list[str]:
-        """The folders that compaction has replaced. They are left for the owner's retention policy."""
-        unused = (set(found) - set(self._in_use(found)) for found in self._folders_by_day(days).values())
-        return sorted((self.folder / folder).path for folders in unused for folder in folders)
-
-    def _in_use(self, found: list[str]) -> list[str]:
-        """Those of one day's folders that its latest compaction did not replace."""
-        compactions = [folder.rpartition("=")[2] for folder in found if _load_name(folder) == _COMPACTION]
-        replaced = set((self._markers / compactions[-1]).read_text().split()) if compactions else set()
-        return [folder for folder in found if folder not in replaced]
-
-    def _holds(self, name: str | None) -> bool:
-        if name is None:
-            return False
-        if not re.fullmatch(r"[A-Za-z0-9-]+", name):
-            raise ValueError(f"a load name may hold only letters, digits and hyphens: {name!r}")
-        if held := name in self.loads():
-            log.warning("%s already holds the load %s, so nothing is written", self.folder.path, name)
-        return held
+        Appends and upserts may go on meanwhile, since the result ranks below them. A second compaction may not.
+        """
+        listing = self._list()
+        chosen = [folders for folders in self._in_use(listing, days).values() if change or len(folders) > 1]
+        if not chosen:
+            return Load()
+        rows, attempt = self._combine(chosen, listing), uuid.uuid4().hex[:12]
+        load = self._write(change(rows) if change else rows, f"{0:010d}_merged.{attempt}_{attempt}", rebalance=True)
+        (self._place_of(load.id) / _REPLACES).write_text("\n".join(folder for folders in chosen for folder in folders))
+        (self._place_of(load.id) / _DONE).write_text("")
+        return load
 
-    def _load_ids(self) -> list[str]:
-        if not self._markers.exists():
+    def superseded(self, days: Days = None) -> list[str]:
+        """The folders that compaction has replaced. They are left for the owner's retention policy."""
+        listing = self._list()
+        present = {f"{load}/{entry}" for load, entries in listing.items() for entry in entries}
+        replaced = {load: folders & present for load, folders in self._replaced(listing).items()}
+        unused = self._by_day(set().union(*replaced.values()), days).values()
+        # A compaction's list must stay for as long as anything on it is there.
+        removable = {load: entries for load, entries in listing.items() if not replaced.get(load)}
+        return sorted((self.folder / folder).path for folder in _whole_loads(unused, removable))
+
+    def _require_table(self) -> None:
+        if not self._names.exists():
             raise FileNotFoundError(f"there is no table at {self.folder.path}")
-        return self._markers.find("[0-9]*")
 
-    def _folders_by_day(self, days: Iterable[date | None] | None) -> dict[date | None, list[str]]:
-        finished = set(self._load_ids())
-        patterns = sorted({self._load_folder(day, "*") for day in (["*"] if days is None else days)})
-        found = defaultdict(list)
-        for pattern in patterns:
-            for folder in self.folder.find(pattern):
-                if folder.rpartition("=")[2] in finished:
-                    found[self._day_of(folder)].append(folder)
-        return found
+    def _place_of(self, load_id: str) -> Folder:
+        return self.folder / f"{LOAD}={load_id}"
 
-    def _load_folder(self, day: date | str | None, load_id: str) -> str:
-        return f"{self.day}={day or _NO_DAY}/{LOAD}={load_id}" if self.day else f"{LOAD}={load_id}"
+    def _id_of(self, name: str) -> str | None:
+        if not re.fullmatch(r"[A-Za-z0-9-]+", name):
+            raise ValueError(f"a load name may hold only letters, digits and hyphens: {name!r}")
+        record, claim = self._names / f"{name}.done", self._names / name
+        if record.exists():
+            return record.read_text()
+        load_id = claim.exists() and claim.read_text()
+        return load_id if load_id and (self._place_of(load_id) / _DONE).exists() else None
+
+    def _list(self) -> dict[str, list[str]]:
+        """What the folder of each finished load contains."""
+        self._require_table()
+        listing = defaultdict(list)
+        for path in self.folder.find(f"{LOAD}=*/*"):
+            load, _, entry = path.partition("/")
+            listing[load].append(entry)
+        return {load: entries for load, entries in listing.items() if _DONE in entries}
+
+    def _replaced(self, listing: Mapping[str, list[str]]) -> dict[str, set[str]]:
+        compactions = (load for load, entries in listing.items() if _REPLACES in entries)
+        return {load: set((self.folder / load / _REPLACES).read_text().split()) for load in compactions}
+
+    def _in_use(self, listing: Mapping[str, list[str]], days: Days) -> dict[date | None, list[str]]:
+        folders = {f"{load}/{entry}" for load, entries in listing.items() for entry in entries if "=" in entry}
+        return self._by_day(folders.difference(*self._replaced(listing).values()), days)
+
+    def _by_day(self, folders: Iterable[str], days: Days) -> dict[date | None, list[str]]:
+        found = defaultdict(list)
+        for folder in sorted(folders):
+            value = folder.rpartition("=")[2]
+            found[date.fromisoformat(value) if self.day and value != _NO_DAY else None].append(folder)
+        return found if days is None else {day: found[day] for day in days if day in found}
 
-    def _day_of(self, folder: str) -> date | None:
-        value = folder.partition("/")[0].partition("=")[2]
-        return date.fromisoformat(value) if self.day and value != _NO_DAY else None
+    def _days_of(self, load_id: str) -> tuple[date | None, ...]:
+        return tuple(self._by_day(self._place_of(load_id).find("*=*"), None))
 
-    def _combine(self, day_folders: Sequence[list[str]]) -> DataFrame:
-        return self._scan([folder for found in day_folders for folder in found])
+    def _combine(self, by_day: Iterable[list[str]], listing: Mapping[str, list[str]]) -> DataFrame:
+        return self._scan(_whole_loads(by_day, listing))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._stored_schema)
             return self.spark.range(0).select(*columns)
-        return self._open([(self.folder / folder).path for folder in folders])
+        # Spark would list every day's folder in a task of its own.
+        listing_tasks = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return self._open([(self.folder / folder).path for folder in folders]).select(*self._stored_schema.names)
 
     def _open(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path).parquet(*paths)
@@ -190,52 +239,55 @@ class AppendTable:
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, name: str | None, rebalance: bool) -> Iterator[tuple[Folder, str]]:
-        """Write ``rows`` to a new private folder, so that concurrent writers never share temporary files."""
-        attempt = uuid.uuid4().hex[:12]
-        load_id = f"{len(self._load_ids()) + 1:010d}_{name or attempt}_{attempt}"
-        private = self.folder / f"_staging-{attempt}"
-        staging = private / "rows"
+    def _write(
+        self, rows: DataFrame, load_id: str, rebalance: bool, check: Callable[[DataFrame], int] | None = None
+    ) -> Load:
+        """Fill the new folder of a load, and remove that folder again if this fails or there are no rows."""
+        place, load = self._place_of(load_id), Load(load_id)
         try:
             with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-                self._save(self._arrange(rows, load_id, rebalance).write.partitionBy(self.day or LOAD), staging.path)
-            yield staging, load_id
+                self._save(self._arrange(rows, rebalance).write.partitionBy(self.day or _PART), place.path)
+            written = Load(load_id, self._days_of(load_id))
+            load = Load(load_id, written.days, check(self.read_load(written)) if check else 0)
+            return load
         finally:
-            private.file_system.delete(private.hadoop_path, True)
+            if not load.days:
+                place.file_system.delete(place.hadoop_path, True)
 
-    def _arrange(self, rows: DataFrame, load_id: str, rebalance: bool) -> DataFrame:
+    def _arrange(self, rows: DataFrame, rebalance: bool) -> DataFrame:
         absent = set(self.optional) - set(rows.columns)
         rows = rows.select(
             *((F.lit(None) if f.name in absent else F.col(f.name)).cast(f.dataType).alias(f.name) for f in self.schema)
         )
         if not self.day:
-            return rows.withColumn(LOAD, F.lit(load_id))
+            return rows.withColumn(_PART, F.lit("all"))
         # Adaptive execution merges small days and splits large ones. Without it, a day would be one task.
         if rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", self.day)
         return rows.sortWithinPartitions(self.day, *self.sort_by)
 
-    def _publish(self, staging: Folder, load_id: str, replaces: Sequence[str] = ()) -> Load:
-        written = staging.find(f"{self.day or LOAD}=*")
-        if not written:
-            return Load()
-        days = tuple(self._day_of(folder) for folder in written)
-        for folder, day in zip(written, days):
-            (staging / folder).move_to(self.folder / self._load_folder(day, load_id))
-        marker = staging / "marker"
-        marker.write_text("\n".join(replaces))
-        marker.move_to(self._markers / load_id)
-        return Load(load_id, days)
-
 
-class KeyedTable(AppendTable):
-    """A table with one row per key, for one writer at a time.
+class MergedTable(AppendTable):
+    """A table whose loads are partial results, which ``merge`` combines on reading and at compaction.
 
-    An upsert writes only the rows that change, and a reader takes each key from its latest load. A day that
-    was written once is read as it is; only days that were written again need a shuffle, until `compact`.
+    A day that was written once is read as it is; only days that were written again need a shuffle, until `compact`.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame], **layout):
+        super().__init__(spark, path, schema, **layout)
+        self.merge = merge
+
+    def _combine(self, by_day: Iterable[list[str]], listing: Mapping[str, list[str]]) -> DataFrame:
+        settled = super()._combine([folders for folders in by_day if len(folders) == 1], listing)
+        layered = [folders for folders in by_day if len(folders) > 1]
+        if not layered:
+            return settled
+        return settled.unionByName(self.merge(super()._combine(layered, listing)), allowMissingColumns=True)
+
+
+class KeyedTable(MergedTable):
+    """A table with one row per key. An upsert writes the rows that change, and each key's latest load counts."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -247,7 +299,8 @@ class KeyedTable(AppendTable):
     ):
         if day and day not in key:
             raise ValueError(f"the day column {day} must be part of the key")
-        super().__init__(spark, path, schema, day, [column for column in key if column != day], optional)
+        sort_by = [column for column in key if column != day]
+        super().__init__(spark, path, schema, self._latest, day=day, sort_by=sort_by, optional=optional)
         self.key = key
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> Load:
@@ -255,20 +308,11 @@ class KeyedTable(AppendTable):
 
         Rows that come straight from an aggregation by the key can skip the check by using `append`.
         """
-        if self._holds(name):
-            return Load()
-        with self._staged(rows, name, rebalance=True) as (staging, load_id):
-            count = count_keyed_rows(self.spark.read.schema(self.schema).parquet(staging.path), self.key)
-            return replace(self._publish(staging, load_id), upserted=count)
+        return self.append(rows, name, check=lambda written: count_keyed_rows(written, self.key))
 
-    def _combine(self, day_folders: Sequence[list[str]]) -> DataFrame:
-        settled = self._scan([found[0] for found in day_folders if len(found) == 1])
-        layered = [folder for found in day_folders if len(found) > 1 for folder in found]
-        if not layered:
-            return settled
-        values = F.struct(*(name for name in self._stored_schema.names if name not in self.key))
-        latest = self._scan(layered).groupBy(*self.key).agg(F.max_by(values, LOAD).alias("latest"))
-        return settled.unionByName(latest.select(*self.key, "latest.*"))
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in self.key))
+        return rows.groupBy(*self.key).agg(F.max_by(values, LOAD).alias("latest")).select(*self.key, "latest.*")
 
 
 def count_keyed_rows(rows: DataFrame, key: Sequence[str]) -> int:
@@ -281,5 +325,12 @@ def count_keyed_rows(rows: DataFrame, key: Sequence[str]) -> int:
     return keys
 
 
-def _load_name(load_id: str) -> str:
-    return load_id.split("_")[-2]
+def _whole_loads(by_day: Iterable[list[str]], listing: Mapping[str, list[str]]) -> list[str]:
+    """The same folders, but with a load's own folder wherever all of its days are among them."""
+    folders = {folder for found in by_day for folder in found}
+    for load, entries in listing.items():
+        own = {f"{load}/{entry}" for entry in entries if "=" in entry}
+        if own and own <= folders:
+            folders -= own
+            folders.add(load)
+    return sorted(folders)

@@ -1,7 +1,10 @@
 """Writes to the Parquet tables and the archive are atomic and safe to repeat."""
 
+import re
+import shutil
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +16,7 @@ from cabledger import schemas
 from cabledger.plans.setup import set_up
 from cabledger.sources.archive import Archive
 from cabledger.sources.folders import Folder
-from cabledger.sources.stores import Stores, ride_table
+from cabledger.sources.stores import Stores, revenue_table, ride_table
 from tests.support import frame, ride, rides_frame, rows_of, settings
 
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -64,27 +67,62 @@ def test_a_named_load_is_added_once_and_repeated_rows_stay(spark, stores):
 
 def test_an_empty_write_leaves_nothing_behind(spark, stores):
     stores.rides.append(rides_frame(spark, []), "empty")
-    assert {path.name for path in Path(stores.path("rides")).rglob("[!.]*")} == {"_loads", "_schema"}
+    assert {path.name for path in Path(stores.path("rides")).glob("[!.]*")} == {"_names", "_numbers", "_schema"}
+    assert not stores.rides.holds("empty")
 
 
 def test_a_write_that_fails_half_way_is_invisible_and_can_be_retried(spark, stores, monkeypatch):
     stores.revenue.upsert(totals(spark, (1, 1, MONDAY), (1, 1, TUESDAY)))
     update = totals(spark, (1, 2, MONDAY), (1, 2, TUESDAY))
-    move = Folder.move_to
+    write_text = Folder.write_text
 
-    def fail_on_tuesday(folder, target):
-        if str(TUESDAY) in target.path:
+    def fail_on_the_marker(file, text):
+        if file.path.endswith("/_done"):
             raise OSError("disk failure")
-        move(folder, target)
+        write_text(file, text)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk failure"):
-        patch.setattr(Folder, "move_to", fail_on_tuesday)
+        patch.setattr(Folder, "write_text", fail_on_the_marker)
         stores.revenue.upsert(update, "retried")
     assert booked(stores) == [(1, 1, MONDAY), (1, 1, TUESDAY)]
     stores.revenue.upsert(update, "retried")
     assert booked(stores) == [(1, 2, MONDAY), (1, 2, TUESDAY)]
 
 
+def test_a_write_that_fails_after_its_marker_is_not_repeated(spark, stores, monkeypatch):
+    def fail(*_):
+        raise OSError("disk failure")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk failure"):
+        patch.setattr(Folder, "move_to", fail)
+        stores.rides.append(rides_frame(spark, [ride()]), "once")
+    stores.rides.append(rides_frame(spark, [ride()]), "once")
+    assert stores.rides.read().count() == 1
+
+
+def test_file_operations_grow_neither_with_the_history_nor_with_the_days(spark, stores, monkeypatch):
+    calls, table = Counter(), stores.rides
+
+    def counted(name):
+        operation = getattr(Folder, name)
+        return lambda *arguments: calls.update([name]) or operation(*arguments)
+
+    def operations(name, events):
+        calls.clear()
+        table.append(rides_frame(spark, events), name)
+        table.read(date.fromisoformat(event[-1]) for event in events)
+        return calls.copy()
+
+    for name in "exists", "find", "move_to", "read_text", "write_text":
+        monkeypatch.setattr(Folder, name, counted(name))
+    fresh = operations("first", [ride(time=str(MONDAY))])
+    for number in range(2, 4001):
+        Path(stores.path("rides"), "_numbers", str(number)).touch()
+    aged = operations("later", [ride(time=str(MONDAY + timedelta(days=n))) for n in range(100)])
+    assert table.find_load("later").number == 4001
+    assert aged - fresh <= Counter(exists=24)
+
+
 def test_concurrent_appends_all_arrive(spark, stores):
     table, batches = stores.rides, [rides_frame(spark, [ride(f"r{n}")] * 10) for n in range(4)]
     with ThreadPoolExecutor(4) as pool:
@@ -137,6 +175,33 @@ def test_rides_that_arrive_during_a_compaction_are_kept(spark, stores, monkeypat
     assert (stores.rides.read().count(), len(stores.rides.superseded())) == (5, 2)
 
 
+def test_an_upsert_during_a_compaction_survives(spark, stores, monkeypatch):
+    for count in 1, 2:
+        stores.revenue.upsert(totals(spark, (1, count, MONDAY)))
+    save = stores.revenue._save
+
+    def save_while_another_writer_upserts(writer, path):
+        revenue_table(spark, stores.path("revenue")).upsert(totals(spark, (1, 3, MONDAY)), "a")
+        save(writer, path)
+
+    monkeypatch.setattr(stores.revenue, "_save", save_while_another_writer_upserts)
+    stores.revenue.compact()
+    assert booked(stores) == [(1, 3, MONDAY)]
+
+
+def test_a_table_without_its_superseded_folders_keeps_its_rows_and_names(spark, stores, tmp_path):
+    for name in "first", "second", "third":
+        stores.rides.append(rides_frame(spark, [ride(name)]), name)
+        stores.rides.compact()
+    retired = set(stores.rides.superseded())
+    shutil.copytree(
+        stores.path("rides"), tmp_path / "kept", ignore=lambda at, names: [n for n in names if f"{at}/{n}" in retired]
+    )
+    kept = ride_table(spark, str(tmp_path / "kept"))
+    assert (kept.read().count(), kept.holds("first")) == (3, True)
+    assert spark.read.parquet(str(tmp_path / "kept")).count() == 3
+
+
 def test_a_large_day_is_written_by_several_tasks_in_timestamp_order(spark, stores):
     stamp = F.concat(F.lit("2024-01-15T"), F.md5(F.col("id").cast("string")))
     columns = dict(zip(schemas.RIDE_FIELDS, map(F.lit, ride())))
@@ -160,5 +225,12 @@ def test_archive_files_hold_at_most_so_many_unchanged_lines(spark, tmp_path, lin
     lines = [("\ufeffmarked", MONDAY), (" carriage\rreturn ", MONDAY), *((f"line {n}", MONDAY) for n in range(118))]
     archive = Archive(spark, str(tmp_path), lines_per_file).create()
     archive.append(frame(spark, lines, "line string, archive_date date"))
-    assert sorted(path.read_bytes().count(b"\n") for path in tmp_path.rglob("part-*")) == sizes
+    assert sorted(len(re.findall(b"[^\n]\n", path.read_bytes())) for path in tmp_path.rglob("part-*")) == sizes
     assert rows_of(archive.read()) == rows_of(lines)
+
+
+@pytest.mark.parametrize("lines_per_file", [1, 50, 1001])
+def test_a_byte_order_mark_at_the_start_of_a_file_survives(spark, tmp_path, lines_per_file):
+    lines = [("\N{BOM}first", MONDAY), ("\N{BOM}", MONDAY), ("\N{BOM}\N{BOM}twice", TUESDAY)]
+    Archive(spark, str(tmp_path), lines_per_file).create().append(frame(spark, lines, "line string, archive_date date"))
+    assert rows_of(Archive(spark, str(tmp_path)).read()) == rows_of(lines)
