@@ -1,10 +1,12 @@
-"""Strict JSON on top of ``from_json``, which is too lenient in two ways.
+"""Strict and exact JSON on top of ``from_json``, which falls short in three ways.
 
-It stops after the first value and ignores what follows. To require exactly one value, the text is read as the
-first of two array elements; the second is an end marker that no sender can guess.
+It stops after the first value and ignores what follows. To require exactly one value, the text is wrapped in a
+larger one that ends with a marker that no sender can guess.
 
-It also reads ``"1"`` and ``1`` as the same string. To tell them apart, the text is read a second time with all
-its string values emptied.
+It reads ``"1"`` and ``1`` as the same string, and respells numbers through a 64-bit float. So before parsing, every
+scalar becomes a *tagged* string: the marker, the bare token if it was no string, a colon, and the content if it was.
+
+It refuses keys of more than 50,000 characters. So a long key is moved into a string value, which has no limit.
 """
 
 from __future__ import annotations
@@ -17,8 +19,15 @@ from pyspark.sql import functions as F
 
 NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
-_END = uuid.uuid4().hex
+_MARK = uuid.uuid4().hex[-16:]
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_LONG_KEY = 4096
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": f"{_MARK}damaged",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 
 
 def utf8_text(column: str) -> Column:
@@ -31,43 +40,95 @@ def to_message(fields: Sequence[str]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def read_objects(text: Column, keys: Sequence[str], *, allow_nan: bool) -> Column:
-    """Read the values of ``keys`` as strings. Name the result as a column and give it to `only_object`."""
-    # The parser can recover from an error inside a member. It reports that only if the whole text is an object.
-    wrapped = F.concat(F.lit('{"found":'), _with_marker(text, f'{{"_end":"{_END}"}}', allow_nan), F.lit("}"))
-    schema = f"found array<{_strings([*keys, '_end'])}>, damaged string"
-    return F.from_json(wrapped, schema, {**_options(allow_nan), "columnNameOfCorruptRecord": "damaged"})
+def read_objects(text: Column, keys: Sequence[str], *, non_finite: bool) -> Column:
+    """Read the tagged values of ``keys``. Name the result as a column and give it to `only_object`.
+
+    ``non_finite`` admits a bare NaN, Infinity or -Infinity wherever a number may stand.
+    """
+    token = f"{NUMBER}|true|false|null" + ("|NaN|-?Infinity" if non_finite else "")
+    before = rf'(?:[\s\[\]{{}},:]++|"{_STRING_BODY}"(?=\s*+:))*+'
+    # Each match starts where the last one ended. After a fault nothing more is tagged, and the parser refuses it.
+    scalar = rf'\G({before})(?:({token})(?=\s*+[,\]}}])|"({_STRING_BODY})")'
+    tagged = F.regexp_replace(_without_long_keys(text), scalar, f'$1"{_MARK}$2:$3"')
+    wrapped = F.concat(F.lit('{"found":['), tagged, F.lit(f',{{"{_MARK}":""}}]}}'))
+    fields = ", ".join(f"`{key}` string" for key in [*keys, _MARK])
+    return F.from_json(wrapped, f"found array<struct<{fields}>>, `{_MARK}damaged` string", _OPTIONS)
 
 
 def only_object(objects: Column) -> Column:
-    """The object that `read_objects` found, or null unless the text was exactly one JSON object."""
+    """The object that `read_objects` found, or null unless the text was exactly one. Absent keys are null."""
     found = objects["found"]
-    return F.when(F.isnull(objects["damaged"]) & (F.get(found, 1)["_end"] == _END), F.get(found, 0))
+    return F.when(F.isnull(objects[f"{_MARK}damaged"]) & F.isnotnull(F.get(found, 1)[_MARK]), F.get(found, 0))
+
+
+def bare_token(value: Column) -> Column:
+    """A tagged number, boolean or null exactly as it was written; empty for a string, else null."""
+    return F.when(value.startswith(_MARK), F.substring(F.substring_index(value, ":", 1), len(_MARK) + 1, 2**31 - 1))
+
+
+def string_content(value: Column) -> Column:
+    """The content of a tagged string; null for any other value."""
+    return F.when(value.startswith(f"{_MARK}:"), F.substring(value, len(_MARK) + 2, 2**31 - 1))
+
+
+def compact_text(value: Column) -> Column:
+    """A tagged value as text: a string's content, null for null, and compact JSON with unchanged numbers otherwise."""
+    tags = rf'"{_MARK}<":|,"{_MARK}>"|("){_MARK}:|"?{_MARK}([^:]++):"?'
+    other = F.when(value != f"{_MARK}null:", F.regexp_replace(value, tags, "$1$2"))
+    return F.coalesce(string_content(value), other)
+
+
+def whole_number(token: Column) -> Column:
+    """The value of a number token if its digits make a whole number within 64 bits, such as 42.0 or 4.2e1."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(token, r"\A(-?)(\d++)\.?+(\d*+)[eE]?+(.*)", group) for group in range(1, 5)
+    )
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = F.length(whole) + power - F.length(digits)
+    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+    return F.when((whole != "") & (digits == ""), 0).when(zeros.between(0, 18), spelled_out.try_cast("bigint"))
 
 
 def is_json(text: Column, *, allow_nan: bool) -> Column:
-    """Whether ``text`` is exactly one JSON value of any type; never null."""
-    values = F.from_json(_with_marker(text, f'"{_END}"', allow_nan), "array<string>", _options(allow_nan))
-    return F.get(values, 1).eqNullSafe(_END)
+    """Whether ``text`` is exactly one JSON value of any type and depth; never null."""
+    # Only a single value fits both as a member and as an element. The parser checks them without copying them.
+    wrapped = F.format_string(f'{{"a":%1$s,"b":[%1$s],"{_MARK}":""}}', _without_long_keys(F.coalesce(text, F.lit(""))))
+    options = _OPTIONS | {"allowNonNumericNumbers": str(allow_nan).lower()}
+    is_valid = F.isnotnull(F.from_json(wrapped, f"`{_MARK}` string", options)[_MARK])
+    # The option that admits a bare NaN also admits a bare Infinity or INF, which are not accepted.
+    return is_valid & ~(text.contains("I") & text.rlike(rf'\A(?:[^"I]++|"{_STRING_BODY}")*+I'))
 
 
 def json_type(valid_text: Column) -> Column:
     """The type of a JSON value, which its first character gives away."""
-    return _type_by_initial(F.regexp_extract(valid_text, r"\S", 0), string_initial='"')
+    return _type_by_initial(F.substring(F.ltrim(valid_text, F.lit(" \t\r\n")), 1, 1), string_initial='"')
 
 
-def literals(valid_object: Column, keys: Sequence[str] | None = None) -> Column:
-    """An object's top-level values as JSON text, except that strings are empty and nulls are null.
+def member_types(valid_object: Column) -> Column:
+    """The ``key`` and the ``type`` of each top-level member, in order; a key may be repeated."""
 
-    The result is a struct of ``keys``, or else a map of all members in order, which may repeat a key.
-    """
-    emptied = F.regexp_replace(valid_object, rf'"(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})"', '"$1"')
-    return F.from_json(emptied, _strings(keys) if keys else "map<string,string>", _options(allow_nan=True))
+    def typed(key: Column, initial: Column) -> Column:
+        return F.struct(key.alias("key"), _type_by_initial(initial, string_initial="").alias("type"))
 
+    def parsed(member: Column) -> Column:
+        return typed(member["key"], F.coalesce(F.substring(member["value"], 1, 1), F.lit("n")))
 
-def literal_type(value: Column) -> Column:
-    """The JSON type of a value of `literals`."""
-    return _type_by_initial(F.coalesce(F.substring(value, 1, 1), F.lit("n")), string_initial="")
+    def scan(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        key = F.from_json(F.format_string("[%s]", F.rtrim(state["last"], F.lit(":"))), "array<string>", _OPTIONS)
+        member = typed(F.get(key, 0), F.ltrim(F.substring(token, 1, 1), F.lit('"')))
+        is_value = (state["depth"] == 1) & state["last"].endswith(":")
+        members = F.when(is_value, F.array_append(state["members"], member)).otherwise(state["members"])
+        return F.struct(depth.alias("depth"), token.alias("last"), members.alias("members"))
+
+    emptied = F.regexp_replace(valid_object, rf'"(?:({_STRING_BODY})(?="\s*+:)|{_STRING_BODY})"', '"$1"')
+    by_parser = F.from_json(emptied, "map<string,string>", _OPTIONS | {"allowNonNumericNumbers": "true"})
+    # The parser cannot return very long keys or very deep values. Such objects are walked token by token.
+    tokens = F.regexp_extract_all(valid_object, F.lit(rf'"{_STRING_BODY}"(?:\s*+:)?|[\[\]{{}}]|[\w.+-]++'), 0)
+    layout = "struct<depth int, last string, members array<struct<key string, type string>>>"
+    start = F.expr("struct(0, '', array())").cast(layout)
+    return F.coalesce(F.transform(F.map_entries(by_parser), parsed), F.aggregate(tokens, start, scan)["members"])
 
 
 def _type_by_initial(initial: Column, string_initial: str) -> Column:
@@ -76,19 +137,8 @@ def _type_by_initial(initial: Column, string_initial: str) -> Column:
     return F.coalesce(F.try_element_at(lookup, initial), F.lit("number"))
 
 
-def _strings(keys: Sequence[str]) -> str:
-    return f"struct<{', '.join(f'{key} string' for key in keys)}>"
-
-
-def _with_marker(text: Column, marker: str, allow_nan: bool) -> Column:
-    pair = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
-    if not allow_nan:
-        return pair
-    # The option that admits a bare NaN also admits a bare Infinity or INF, which are not accepted.
-    bare_infinity = text.contains("I") & text.rlike(rf'\A(?:[^"I]++|"{_STRING_BODY}")*+I')
-    return F.when(~bare_infinity, pair)
-
-
-def _options(allow_nan: bool) -> dict[str, str]:
-    any_length = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
-    return {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower(), **any_length}
+def _without_long_keys(text: Column) -> Column:
+    """Turn each long key into the value of a marked member, which is valid exactly where the key was."""
+    others = rf'(?:[^"]++|"{_STRING_BODY}"(?!\s*+:)|"(?:[^"\\]|\\.){{0,{_LONG_KEY}}}+")*+'
+    moved = F.regexp_replace(text, rf'\G({others})("{_STRING_BODY}")', f'$1"{_MARK}<":$2,"{_MARK}>"')
+    return F.when(F.octet_length(text) > _LONG_KEY, moved).otherwise(text)

@@ -35,32 +35,31 @@ _PLAIN_OR_ANY = rf"\A(?:\{{{_PLAIN_MEMBERS}(?:{_OWN_MEMBER})*+\}}\z|(?s:.*))"
 
 
 def read_ride_fields(
-    rows: DataFrame, text: Column, convert: Callable[[str, Column, Column], Column], fare_type: str, allow_nan: bool
+    rows: DataFrame, text: Column, convert: Callable[[str, Column], Column], fare_type: str, non_finite: bool
 ) -> DataFrame:
-    """Add the six ride fields found in ``text``, and whether it ``is_object``.
+    """Add the six ride fields found in ``text``, and for an object, a struct of whether it ``has_key`` for each.
 
-    Outside the plain layout, ``convert(name, value, literal)`` decides each field. ``value`` is its content as a
-    string, and ``literal`` is its JSON text, or empty if it is a string.
+    Outside the plain layout, ``convert(name, value)`` decides each field from its tagged value.
     """
     pieces, values = F.col("_pieces"), F.col("_values")
     is_plain = pieces[1] != ""
-    objects = json_text.read_objects(json_text.utf8_text("_text"), RIDE_FIELDS, allow_nan=allow_nan)
+    objects = json_text.read_objects(json_text.utf8_text("_text"), RIDE_FIELDS, non_finite=non_finite)
     staged = (
         rows.withColumn("_text", text)
         .withColumn("_pieces", F.split(F.regexp_replace("_text", _PLAIN_OR_ANY, '$1"$2"$3"$4"$5"$6'), '"'))
         .withColumn("_objects", F.when(~is_plain, objects))
         .withColumn("_values", json_text.only_object(F.col("_objects")))
-        .withColumn("_literals", F.when(F.isnotnull(values), json_text.literals(F.col("_text"), RIDE_FIELDS)))
     )
     types = {"driver_id": "bigint", "client_id": "bigint", "fare_amount": fare_type}
 
     def field(position: int, name: str) -> Column:
         kind = types.get(name, "string")
-        general = convert(name, values[name], F.col("_literals")[name])
+        general = convert(name, values[name])
         return F.when(is_plain, pieces[position].cast(kind)).otherwise(general.cast(kind)).alias(name)
 
-    is_object = F.coalesce(is_plain | F.isnotnull(values), F.lit(False)).alias("is_object")
-    found = F.struct(*(field(*numbered) for numbered in enumerate(RIDE_FIELDS)), is_object)
+    keys = F.struct(*((is_plain | F.isnotnull(values[name])).alias(name) for name in RIDE_FIELDS))
+    has_key = F.when(is_plain | F.isnotnull(values), keys).alias("has_key")
+    found = F.struct(*(field(*numbered) for numbered in enumerate(RIDE_FIELDS)), has_key)
     # A filter cannot be pushed through a generator, so the text is parsed once however often its fields are used.
     return staged.select(*rows.columns, F.inline(F.array(found)))
 
@@ -69,9 +68,10 @@ def parse_rides(rows: DataFrame, text: Column) -> DataFrame:
     """Add the six ride fields of each JSON ``text``, with nulls instead of errors.
 
     Anything but one UTF-8 JSON object gives six nulls; otherwise only missing or mistyped fields are null. Ids
-    must be 32-bit integer literals and the fare a number or a bare NaN. Text fields take any value.
+    must be 32-bit integer literals and the fare a number, which may be a bare NaN, Infinity or -Infinity. Text
+    fields take any value, with numbers as they were written.
     """
-    return read_ride_fields(rows, text, _typed_field, "float", allow_nan=True).drop("is_object")
+    return read_ride_fields(rows, text, _typed_field, "float", non_finite=True).drop("has_key")
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -120,10 +120,9 @@ def clean_rides(messages: DataFrame) -> DataFrame:
     return keep_clean(parse_messages(messages)).drop("value")
 
 
-def _typed_field(name: str, value: Column, literal: Column) -> Column:
+def _typed_field(name: str, value: Column) -> Column:
     if name in ("driver_id", "client_id"):
-        return literal.try_cast("int")
+        return json_text.bare_token(value).try_cast("int")
     if name == "fare_amount":
-        # The parser puts quotes around NaN, and around the infinity that a huge number becomes.
-        return F.btrim(literal, F.lit('"')).try_cast("float")
-    return value
+        return json_text.bare_token(value).try_cast("float")
+    return json_text.compact_text(value)

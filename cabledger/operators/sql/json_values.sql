@@ -1,7 +1,7 @@
 -- uses: message_texts, message_lines, object_lines
--- Every distinct text that is exactly one JSON value, and whether it needs a bare NaN for that.
+-- Every distinct text that is exactly one JSON value, and whether it needs a bare NaN or Infinity for that.
 -- DuckDB also accepts trailing commas and several spellings of infinity and NaN, so those are looked for.
-SELECT text, json_type(text) AS type, contains(bare, 'NaN') AS has_nan
+SELECT text, json_type(text) AS type, contains(bare, 'NaN') AS has_nan, contains(bare, 'Infinity') AS has_infinity
 FROM (
     SELECT CASE WHEN json_valid(text) THEN text END AS text, regexp_replace(text, '"([^"\\]|\\.)*"', '""', 'g') AS bare
     FROM (
@@ -12,4 +12,5 @@ FROM (
     )
 )
 WHERE text IS NOT NULL
-  AND NOT regexp_matches(replace(replace(bare, '-NaN', 'nan'), 'NaN', '0'), '(?i),\s*[\]}]|inf|nan')
+  AND NOT regexp_matches(regexp_replace(replace(bare, '-NaN', 'nan'), 'NaN|Infinity', '0', 'g'),
+                         '(?i),\s*[\]}]|inf|nan')

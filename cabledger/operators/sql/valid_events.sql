@@ -8,6 +8,6 @@ SELECT text,
        CAST(max(normal) FILTER (key = 'fare_amount') AS DOUBLE) AS fare_amount,
        max(normal) FILTER (key = 'event_timestamp') AS event_timestamp
 FROM json_values JOIN request_fields USING (text)
-WHERE NOT has_nan
+WHERE NOT has_nan AND NOT has_infinity
 GROUP BY text
 HAVING count(normal) = 6

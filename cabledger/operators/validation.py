@@ -21,12 +21,12 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     ``faults`` is an array of ``field`` and ``reason`` in which the entries of sound fields are null.
     """
-    fields = read_ride_fields(requests, F.col("body"), _normalised_field, "double", allow_nan=False)
+    fields = read_ride_fields(requests, F.col("body"), _normalised_field, "double", non_finite=False)
     return (
         fields.withColumn("fare_amount", F.when(is_finite(), F.col("fare_amount")))
         .withColumn("accepted", has_all_fields())
         .withColumn("faults", F.when(~F.col("accepted"), _faults()))
-        .drop("is_object")
+        .drop("has_key")
     )
 
 
@@ -46,19 +46,19 @@ def _faults() -> Column:
         return F.struct(F.lit(field).alias("field"), reason.alias("reason"))
 
     def field_fault(name: str) -> Column:
-        present = F.array_contains(F.json_object_keys("body"), name)
-        return F.when(F.isnull(name), fault(name, F.when(present, "invalid").otherwise("missing")))
+        return F.when(F.isnull(name), fault(name, F.when(F.col("has_key")[name], "invalid").otherwise("missing")))
 
     body_reason = F.when(json_text.is_json(F.col("body"), allow_nan=False), "not_object").otherwise("not_json")
     field_faults = F.array(*(field_fault(name) for name in RIDE_FIELDS))
-    return F.when(F.col("is_object"), field_faults).otherwise(F.array(fault("body", body_reason)))
+    return F.when(F.isnotnull("has_key"), field_faults).otherwise(F.array(fault("body", body_reason)))
 
 
-def _normalised_field(name: str, value: Column, literal: Column) -> Column:
+def _normalised_field(name: str, value: Column) -> Column:
+    content = json_text.string_content(value)
     if name in ("driver_id", "client_id"):
-        number = literal.try_cast("double")
-        whole = F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
-        return F.when(value.rlike(r"\A-?\d+\z"), value.try_cast("bigint")).otherwise(whole)
+        whole = json_text.whole_number(json_text.bare_token(value))
+        return F.when(content.rlike(r"\A-?\d+\z"), content.try_cast("bigint")).otherwise(whole)
     if name == "fare_amount":
-        return F.when(value.rlike(rf"\A{json_text.NUMBER}\z"), value.try_cast("double"))
-    return F.when(literal == "", value)
+        number = F.coalesce(content, json_text.bare_token(value))
+        return F.when(number.rlike(rf"\A{json_text.NUMBER}\z"), number.try_cast("double"))
+    return content

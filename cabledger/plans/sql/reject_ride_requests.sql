@@ -1,5 +1,5 @@
 -- uses: request_fields
-WITH bodies AS (SELECT * FROM ride_requests LEFT JOIN json_values ON body = text AND NOT has_nan)
+WITH bodies AS (SELECT * FROM ride_requests LEFT JOIN json_values ON body = text AND NOT has_nan AND NOT has_infinity)
 SELECT request_id, 'body' AS field, CASE WHEN type IS NULL THEN 'not_json' ELSE 'not_object' END AS reason
 FROM bodies
 WHERE type IS DISTINCT FROM 'OBJECT'

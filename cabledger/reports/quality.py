@@ -46,12 +46,12 @@ def field_profile(messages: DataFrame) -> DataFrame:
         return F.struct(path.alias("path"), json_type.alias("json_type"))
 
     def member_entry(member: Column) -> Column:
-        return entry(F.concat(F.lit("$."), member["key"]), json_text.literal_type(member["value"]))
+        return entry(F.concat(F.lit("$."), member["key"]), member["type"])
 
     text = json_text.utf8_text("value")
     whole_type = F.when(json_text.is_json(text, allow_nan=True), json_text.json_type(text)).otherwise("invalid")
     whole = F.array(entry(F.lit("$"), F.col("whole_type")))
-    members = F.transform(F.map_entries(json_text.literals(text)), member_entry)
+    members = F.transform(json_text.member_types(text), member_entry)
     shape = F.when(F.col("whole_type") == "object", F.concat(whole, members)).otherwise(whole)
     # Most messages share a few shapes, so they are counted by shape before the shapes are taken apart.
     shapes = messages.withColumn("whole_type", whole_type).groupBy(shape.alias("shape")).agg(

@@ -1,6 +1,6 @@
 -- uses: object_lines, json_values
 WITH counts AS (
-    SELECT object_name, count(*) AS all_lines, count(*) - count(type) AS broken
+    SELECT object_name, count(*) AS all_lines, count(*) - count(type) FILTER (NOT has_infinity) AS broken
     FROM object_lines LEFT JOIN json_values USING (text)
     GROUP BY object_name
 )

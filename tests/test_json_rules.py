@@ -4,6 +4,7 @@ import json
 import math
 import random
 import re
+from decimal import Decimal
 
 import numpy as np
 from hypothesis import HealthCheck, Phase, given, settings
@@ -46,7 +47,8 @@ def test_anything_but_one_object_gives_six_nulls(spark):
     sound = as_json(ride())
     values = [None, b"\xff" + sound.encode(), sound.encode().replace(b'"r"', b'"\xe9"'), "", "null", "7", f"[{sound}]"]
     values += [sound[:-1], f"{sound} x", f"{sound},{sound}", f"{sound}]", sound.replace('"', "'")]
-    values += [with_value("fare_amount", "Infinity"), with_value("driver_id", "01")]
+    values += [with_value("fare_amount", spelling) for spelling in ("INF", "+Infinity", "-NaN", "01", "1.")]
+    values += [sound.replace('"status"', "7"), sound[:-1] + f', "{"k" * 60_000}\\q": 1}}']
     assert parsed(spark, values) == [(None,) * 6] * len(values)
 
 
@@ -62,6 +64,38 @@ def test_other_values_in_text_fields_become_compact_json(spark):
     assert parsed(spark, texts, "status") == [(text,) for text in cases.values()]
 
 
+def test_numbers_in_text_fields_stay_as_they_were_written(spark):
+    long_key = f'{{"{"k" * 60_000}":1.0}}'
+    cases = ["1705312800.123456789", "1e999", "-0.0", "NaN", "-Infinity", '[1.10,{"a":1E+2,"b":null},"1"]', long_key]
+    assert parsed(spark, [with_value("status", text) for text in cases], "status") == [(text,) for text in cases]
+
+
+def test_the_stream_takes_bare_infinities_and_validation_does_not(spark):
+    texts = [with_value("fare_amount", "Infinity"), with_value("fare_amount", "-Infinity")]
+    assert parsed(spark, texts) == [ride(fare=math.inf), ride(fare=-math.inf)]
+    assert rows_of(rejected_requests(checked(spark, texts)).select(F.inline("faults"))) == [("body", "not_json")] * 2
+
+
+def test_whole_numbers_are_judged_by_their_digits(spark):
+    cases = {"9007199254740993.0": 9007199254740993, "9223372036854775807.0": 2**63 - 1, "4200e-2": 42}
+    cases |= {"-9.223372036854775808E18": -(2**63), "0e99999999999": 0, "0.0042e+4": 42, "42." + "0" * 2000: 42}
+    invalid = ["-9223372036854775809.0", "42.00000000000000000001", "1e-400", "1e99999999999", "1e19", "9" * 1100]
+    result = checked(spark, [with_value("driver_id", text) for text in [*cases, *invalid]])
+    assert rows_of(accepted_events(result).select("driver_id")) == rows_of((number,) for number in cases.values())
+    assert rows_of(rejected_requests(result).select(F.inline("faults"))) == [("driver_id", "invalid")] * len(invalid)
+
+
+def test_unknown_keys_are_ignored_however_long_or_deep(spark):
+    long_key, deep = "k" * 60_000, "[" * 1100 + "]" * 1100
+    events = [ride(), ride(), ride("é"), ride("é")]
+    members = [f'"{long_key}": 1', f'"deep": {deep}, "\\u0065" : "x"'] * 2
+    texts = [f"{as_json(event)[:-1]}, {member}}}" for event, member in zip(events, members)]
+    assert parsed(spark, texts) == rows_of(accepted_events(checked(spark, texts))) == events
+    profile = field_profile(messages_frame(spark, [*texts, deep])).select("path", "json_type", "messages")
+    wanted = {("$", "array", 1), ("$", "object", 4), ("$.status", "string", 4), ("$.fare_amount", "number", 4)}
+    assert wanted | {("$.deep", "array", 2), ("$.e", "string", 2), (f"$.{long_key}", "number", 2)} < {*rows_of(profile)}
+
+
 def test_the_first_reason_that_applies_is_reported(spark):
     values = ["{}", ride(driver=None, fare=None), ride(driver=None, fare=-1.0), ride(None, status=None), ride("")]
     dropped = keep_dropped(parse_messages(messages_frame(spark, values)))
@@ -126,56 +160,65 @@ class Members(dict):
         super().__init__(pairs)
         self.pairs = pairs
 
-    def items(self):
-        return self.pairs
+
+class Number(str):
+    """A number as it was written."""
 
 
-def load(text, allow_nan):
+def load(text, constants):
     """The values in a text according to Python's parser: one, or none if it is not JSON."""
-    constants = {"NaN": math.nan} if allow_nan else {}
+    allowed = {name: Number(name) for name in constants}
+    hooks = {"parse_int": Number, "parse_float": Number, "object_pairs_hook": Members}
     try:
-        return [json.loads(text, parse_constant=constants.__getitem__, object_pairs_hook=Members)]
+        return [json.loads(text, parse_constant=allowed.__getitem__, **hooks)]
     except (ValueError, KeyError):
         return []
 
 
-def load_object(text, allow_nan):
-    return next((value for value in load(text, allow_nan) if isinstance(value, dict)), {})
+def load_object(text, constants):
+    return next((value for value in load(text, constants) if isinstance(value, dict)), {})
+
+
+def compact(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(key)}:{compact(member)}" for key, member in value.pairs) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return str(value) if type(value) is Number else json.dumps(value, ensure_ascii=False)
 
 
 def parse_slowly(name, value):
     if name in IDS:
-        return value if type(value) is int and -(2**31) <= value < 2**31 else None
+        is_integer = type(value) is Number and re.fullmatch("-?[0-9]+", value)
+        return int(value) if is_integer and -(2**31) <= int(value) < 2**31 else None
     if name == "fare_amount":
         with np.errstate(over="ignore"):
-            return float(np.float32(value)) if type(value) in (int, float) else None
-    if value is None or type(value) is str:
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+            return float(np.float32(float(value))) if type(value) is Number else None
+    return value if value is None or type(value) is str else compact(value)
 
 
 def validate_slowly(name, value):
     if name in IDS:
         is_digits = type(value) is str and re.fullmatch("-?[0-9]+", value)
-        is_whole = is_digits or (type(value) in (int, float) and value % 1 == 0)
-        return int(value) if is_whole and -(2**63) <= int(value) < 2**63 else None
+        exact = Decimal(value) if is_digits or type(value) is Number else None
+        return int(exact) if exact is not None and -(2**63) <= exact < 2**63 and exact == int(exact) else None
     if name == "fare_amount":
         if type(value) is str and re.fullmatch("[-+.0-9eE]+", value):
-            value = load_object(f'{{"n": {value}}}', allow_nan=False).get("n")
-        return float(value) if type(value) in (int, float) and math.isfinite(value) else None
+            value = load_object(f'{{"n": {value}}}', constants=[]).get("n")
+        return float(value) if type(value) is Number and math.isfinite(float(value)) else None
     return value if type(value) is str else None
 
 
 def assert_agrees_with_python(spark, texts):
-    def fields(convert, allow_nan):
-        objects = (load_object(text, allow_nan) for text in texts)
+    def fields(convert, constants):
+        objects = (load_object(text, constants) for text in texts)
         return [(n, *(convert(name, sent.get(name)) for name in RIDE_FIELDS)) for n, sent in enumerate(objects)]
 
     result = parse_messages(messages_frame(spark, texts)).select("msg_offset", *RIDE_FIELDS)
-    assert_same_rows(result, fields(parse_slowly, allow_nan=True))
-    assert_same_rows(checked(spark, texts).select("request_id", *RIDE_FIELDS), fields(validate_slowly, allow_nan=False))
+    assert_same_rows(result, fields(parse_slowly, ["NaN", "Infinity", "-Infinity"]))
+    assert_same_rows(checked(spark, texts).select("request_id", *RIDE_FIELDS), fields(validate_slowly, []))
     verdicts = frame(spark, enumerate(texts), "n int, text string").select("n", is_json(F.col("text"), allow_nan=True))
-    assert_same_rows(verdicts, [(n, bool(load(text, allow_nan=True))) for n, text in enumerate(texts)])
+    assert_same_rows(verdicts, [(n, bool(load(text, ["NaN"]))) for n, text in enumerate(texts)])
 
 
 def test_mangled_events_agree_with_pythons_parser(spark):
