@@ -6,6 +6,7 @@ readers see all of a write or none of it. The SQL is standard and needs ``MERGE`
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -27,6 +28,9 @@ from cabledger.session import is_local, materialized
 from cabledger.sources.tables import Load
 
 SETTINGS_PREFIX = "spark.cabledger.database"
+ENVIRONMENT_PREFIX = "CABLEDGER_DATABASE"
+
+_UNDATED = "undated"
 
 
 class Transaction:
@@ -49,7 +53,7 @@ class Transaction:
                 rows.append(tuple(result.getString(column) for column in columns))
             return rows
 
-    def create_if_missing(self, table: str, columns: str) -> None:
+    def create_if_missing(self, table: str, columns: str, indexed: str | None = None) -> None:
         metadata = self._connection.getMetaData()
         stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table.lower()
         # The name is taken as a pattern, in which an underscore matches any character.
@@ -58,6 +62,8 @@ class Transaction:
             if matches.getString("TABLE_NAME") == stored_name:
                 return
         self.execute(f"CREATE TABLE {table} ({columns})")
+        if indexed:
+            self.execute(f"CREATE INDEX {table}_index ON {table} ({indexed})")
 
 
 @dataclass(frozen=True)
@@ -73,10 +79,13 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database named by ``spark.cabledger.database.url``, or None if that is unset.
 
-        Further settings under the same prefix are ``user``, ``password``, ``driver`` and ``connections``.
+        Further settings under the same prefix are ``user``, ``password``, ``driver`` and ``connections``. Each may
+        come from the environment instead, as ``CABLEDGER_DATABASE_PASSWORD`` and so on, which suits credentials.
         """
         names = ("url", "connections", "user", "password", "driver")
-        given = {name: value for name in names if (value := spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None))}
+        from_environment = {name: os.environ.get(f"{ENVIRONMENT_PREFIX}_{name.upper()}") for name in names}
+        found = {name: spark.conf.get(f"{SETTINGS_PREFIX}.{name}", from_environment[name]) for name in names}
+        given = {name: value for name, value in found.items() if value}
         if "url" not in given:
             return None
         url, connections = given.pop("url"), int(given.pop("connections", cls.connections))
@@ -179,7 +188,8 @@ class DatabaseRevenueTable:
 class DatabaseRideTable:
     """The ride table. A second table lists the loads, so that a replayed batch is not inserted again.
 
-    Many databases cannot hold NaN or infinity, so such a fare is kept as text in ``odd_fare`` instead.
+    Many databases cannot hold NaN or infinity, so such a fare is kept as text in ``odd_fare`` instead. The table is
+    indexed by ``event_day`` and ``event_hour``, so a day is read in 24 slices that touch no other day.
     """
 
     def __init__(self, database: Database, table: str = "rides"):
@@ -188,12 +198,13 @@ class DatabaseRideTable:
         text = "VARCHAR(32672)" if database.url.startswith("jdbc:derby:") else "TEXT"
         self._columns = (
             f"ride_id {text} NOT NULL, driver_id BIGINT NOT NULL, client_id BIGINT NOT NULL, status {text} NOT NULL, "
-            f"fare_amount REAL, event_timestamp {text} NOT NULL, odd_fare VARCHAR(9) NOT NULL"
+            f"fare_amount REAL, event_timestamp {text} NOT NULL, odd_fare VARCHAR(9) NOT NULL, "
+            "event_day VARCHAR(10) NOT NULL, event_hour INTEGER NOT NULL"
         )
 
     def create(self) -> Self:
         with self.database.transaction() as transaction:
-            transaction.create_if_missing(self.table, self._columns)
+            transaction.create_if_missing(self.table, self._columns, indexed="event_day, event_hour")
             transaction.create_if_missing(f"{self.table}_loads", "name VARCHAR(200) NOT NULL PRIMARY KEY")
         return self
 
@@ -203,14 +214,16 @@ class DatabaseRideTable:
         with self.database.transaction() as transaction:
             if transaction.fetch(f"SELECT name FROM {self.table}_loads WHERE name = '{name}'"):
                 return
-        fare = F.col("fare_amount")
+        fare, written_hour = F.col("fare_amount"), F.substring("event_timestamp", 12, 2).try_cast("int")
         numbered = rows.select(*RIDE_FIELDS).withColumns({
             "fare_amount": F.when(is_finite(), fare),
             "odd_fare": F.when(is_finite(), "").otherwise(fare.cast("string")),
+            "event_day": F.coalesce(event_day().cast("string"), F.lit(_UNDATED)),
+            "event_hour": F.pmod(F.coalesce(written_hour, F.hash("ride_id")), F.lit(24)),
             "row_no": F.monotonically_increasing_id(),
         })
         # Row numbers tell repeated events, which stay, from rows that a task staged twice.
-        fields = ", ".join((*RIDE_FIELDS, "odd_fare"))
+        fields = ", ".join((*RIDE_FIELDS, "odd_fare", "event_day", "event_hour"))
         with materialized(numbered) as fixed, self.database.scratch_table(f"{self._columns}, row_no BIGINT") as staged:
             self.database.insert(fixed, staged)
             with self.database.transaction() as transaction:
@@ -218,15 +231,29 @@ class DatabaseRideTable:
                 once = f"SELECT {fields} FROM {staged} GROUP BY row_no, {fields}"
                 transaction.execute(f"INSERT INTO {self.table} ({fields}) {once}")
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """All rides, or those of some days; ``None`` among the days stands for rides without one."""
         fare = F.coalesce(F.col("fare_amount"), F.col("odd_fare").try_cast("float"))
-        return _rides_of(self.database.read(self.table, _hours_of(days)).withColumn("fare_amount", fare), days)
+        slices = self.slices(self.rides_per_day() if days is None else days)
+        return _rides_of(self.database.read(self.table, slices or ["1 = 0"]).withColumn("fare_amount", fare), None)
+
+    def rides_per_day(self) -> dict[date | None, int]:
+        """The database's own count of each day's rides."""
+        with self.database.transaction() as transaction:
+            counts = transaction.fetch(f"SELECT event_day, COUNT(*) FROM {self.table} GROUP BY event_day")
+        return {None if day == _UNDATED else date.fromisoformat(day): int(count) for day, count in counts}
+
+    @staticmethod
+    def slices(days: Collection[date | None]) -> list[str]:
+        """One condition on the index for each hour of ``days``."""
+        return [f"event_day = '{day or _UNDATED}' AND event_hour = {hour}" for day in set(days) for hour in range(24)]
 
 
 class ExistingRideTable:
     """A table of the six ride fields that its owner has created, in a store without transactions.
 
-    Rides are inserted directly, so a batch or task that runs again inserts its rides again.
+    Rides are inserted directly, so a batch or task that runs again inserts its rides again. A day is read as ranges
+    of ``event_timestamp``, so the table should be sorted or indexed by that column.
     """
 
     def __init__(self, database: Database, table: str):

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from cabledger import schemas
+from cabledger.plans.export import export_days
 from cabledger.plans.revenue import book_days
 from cabledger.sources.database import (
     SETTINGS_PREFIX,
@@ -47,6 +48,13 @@ def test_the_connection_comes_from_the_settings(spark):
     assert "not-a-secret" not in repr(found)
 
 
+def test_credentials_may_come_from_the_environment(spark, monkeypatch):
+    # The address and the password are made up for the test.
+    monkeypatch.setenv("CABLEDGER_DATABASE_PASSWORD", "not-a-secret")
+    with settings(spark, {f"{SETTINGS_PREFIX}.url": "jdbc:postgresql://db.example/fleet"}):
+        assert Database.from_settings(spark).properties == {"password": "not-a-secret"}
+
+
 def test_upsert_replaces_and_inserts_and_survives_setup_and_retries(spark, database, tasks_run_twice):
     table = DatabaseRevenueTable(database, "upserted").create()
     table.upsert(frame(spark, totals((1, 1), (2, 1)), schemas.REVENUE))
@@ -77,6 +85,29 @@ def test_a_replayed_batch_adds_no_rides_but_repeated_events_stay(spark, database
     assert_same_rows(table.read().drop("event_date"), events)
 
 
+def test_a_day_is_read_through_the_index(spark, database):
+    table = DatabaseRideTable(database, "indexed").create()
+    times = [f"2024-02-{day:02d}{clock}" for day in range(1, 29) for clock in ("", " 23:00:00", "T05:00:00", "T99")]
+    table.append(rides_frame(spark, [ride(time=time) for time in [*times, "soon"]]), "all")
+    assert [table.read(days).count() for days in ([DAY], [None], [])] == [4, 1, 0]
+    with database.transaction() as transaction:
+        transaction.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        assert len(transaction.fetch(f"SELECT ride_id FROM indexed WHERE {table.slices([DAY])[5]}")) >= 1
+        [(plan,)] = transaction.fetch("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+    assert "using index INDEXED_INDEX" in plan
+
+
+def test_an_export_that_loses_a_ride_is_refused_and_can_be_run_again(spark, database, stores, monkeypatch):
+    table = DatabaseRideTable(database, "exported").create()
+    table.append(rides_frame(spark, [ride(), ride("lost"), ride(time="soon")]), "all")
+    read = table.read
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="2024-02-01"):
+        patch.setattr(table, "read", lambda days: read(days).where("ride_id != 'lost'"))
+        export_days(table, stores.rides)
+    assert stores.rides.days() == []
+    assert [export_days(table, stores.rides).upserted for _ in range(2)] == [3, 0]
+
+
 def test_a_day_is_booked_from_an_existing_table(spark, database, stores):
     with database.transaction() as transaction:
         transaction.execute(
