@@ -18,7 +18,7 @@ from cabledger import schemas
 from cabledger.catalog import QUERIES
 from cabledger.functions.clock import days_between
 from cabledger.operators.lines import object_lines
-from cabledger.plans import chain, ingest, maintenance, revenue, setup
+from cabledger.plans import chain, export, ingest, maintenance, revenue, setup
 from cabledger.session import build_session
 from cabledger.sources.archive import SMALL_FILE_LINES, Archive, read_objects
 from cabledger.sources.database import (
@@ -29,7 +29,15 @@ from cabledger.sources.database import (
     ExistingRideTable,
 )
 from cabledger.sources.stores import Stores, ride_table
-from cabledger.sources.topics import CapturedTopic, KafkaTopic, LinesTopic, Topic, open_topic
+from cabledger.sources.topics import (
+    BATCH_BYTES_SETTING,
+    BATCH_MESSAGES_SETTING,
+    CapturedTopic,
+    KafkaTopic,
+    LinesTopic,
+    Topic,
+    open_topic,
+)
 from cabledger.streaming import alerts, dedupe, outcomes, readers, sessions, totals, windows
 from cabledger.streaming.runner import wait
 
@@ -136,6 +144,8 @@ def _republish(stores: Stores, args: Namespace) -> None:
     _KAFKA,
     option("--every", "keep running, with a batch this often, such as '1 minute'"),
     option("--from-latest", "at the first start, skip what the topic already holds", action="store_true"),
+    option("--batch-bytes", "about how much of a folder topic one batch reads", type=int),
+    option("--batch-messages", "the most Kafka messages that one batch reads", type=int),
     option("--lines-per-file", "the most lines in an archive file", type=int, default=SMALL_FILE_LINES),
     option("--carry-on", "keep lines whose upload fails for 'deliver', instead of stopping", action="store_true"),
     *_DATABASE,
@@ -143,6 +153,9 @@ def _republish(stores: Stores, args: Namespace) -> None:
 def _stream(stores: Stores, args: Namespace) -> None:
     """Read a topic into the stores. An interrupt stops the readers cleanly; a restart resumes."""
     stores.lines_per_file = args.lines_per_file
+    for setting, limit in (BATCH_BYTES_SETTING, args.batch_bytes), (BATCH_MESSAGES_SETTING, args.batch_messages):
+        if limit is not None:
+            stores.spark.conf.set(setting, limit)
     queries = []
     with _stop_on_signal() as stop:
         try:
@@ -230,6 +243,13 @@ def _repair(stores: Stores, args: Namespace) -> None:
         print(day)
 
 
+@command("export", option("--table", "the ride table in the configured database", default="rides"), *_RANGE)
+def _export(stores: Stores, args: Namespace) -> None:
+    """Copy finished days from the database into the ride table, except those that it already has."""
+    source = DatabaseRideTable(_database(stores.spark), args.table)
+    export.export_days(source, stores.rides, days_between(args.first, args.last))
+
+
 @command("sort-rides", _INTO)
 def _sort_rides(stores: Stores, args: Namespace) -> None:
     """Copy the ride table into large files in time order."""
@@ -317,9 +337,7 @@ def _parser() -> ArgumentParser:
 def _open_stores(spark: SparkSession, args: Namespace) -> Stores:
     stores = Stores(spark, args.root, dict(args.path))
     if "rides_in_database" in args and (args.rides_in_database or args.revenue_in_database or args.existing_ride_table):
-        database = Database.from_settings(spark)
-        if not database:
-            raise ValueError(f"set {SETTINGS_PREFIX}.url to keep a table in a database")
+        database = _database(spark)
         if args.existing_ride_table:
             stores.rides = ExistingRideTable(database, args.existing_ride_table)
         elif args.rides_in_database:
@@ -329,14 +347,16 @@ def _open_stores(spark: SparkSession, args: Namespace) -> Stores:
     return stores
 
 
+def _database(spark: SparkSession) -> Database:
+    if database := Database.from_settings(spark):
+        return database
+    raise ValueError(f"set {SETTINGS_PREFIX}.url to use a table in a database")
+
+
 def _starting_point(topic: Topic, from_latest: bool, stores: Stores, reader: str) -> Topic:
-    if isinstance(topic, KafkaTopic):
-        return replace(topic, starting_offsets="latest" if from_latest else "earliest")
-    if not from_latest:
-        return topic
-    if isinstance(topic, LinesTopic):
-        raise ValueError("a jsonl: topic has no offsets to start from")
-    return topic.from_latest(stores.spark, stores.progress(f"positions-{reader}"))
+    if from_latest:
+        return topic.from_latest(stores.spark, stores.progress(f"positions-{reader}"))
+    return replace(topic, starting_offsets="earliest") if isinstance(topic, KafkaTopic) else topic
 
 
 def _objects(spark: SparkSession, address: str) -> DataFrame:

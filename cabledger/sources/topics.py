@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cabledger import schemas
 from cabledger.functions.clock import time_literal
@@ -19,6 +20,12 @@ MAX_BROADCAST_POSITIONS = 1_000_000
 
 _SALTS = 256
 
+# A backlog is read in batches of about this size, so that progress is saved as it goes. A file is never split.
+BATCH_BYTES_SETTING = "spark.cabledger.batchBytes"
+BATCH_MESSAGES_SETTING = "spark.cabledger.batchMessages"
+DEFAULT_BATCH_BYTES = 16 << 30
+DEFAULT_BATCH_MESSAGES = 100_000_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -38,7 +45,13 @@ class KafkaTopic:
         return {"subscribe": self.name, "startingOffsets": self.starting_offsets, **limit, **self._connection()}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        limit = spark.conf.get(BATCH_MESSAGES_SETTING, str(DEFAULT_BATCH_MESSAGES))
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", limit)
+        return from_kafka_records(reader.options(**self.stream_options()).load())
+
+    def from_latest(self, spark: SparkSession, positions: str, joined_at: datetime | None = None) -> KafkaTopic:
+        """The topic for a reader who wants only what comes after its first start. A broker is always joined now."""
+        return replace(self, starting_offsets="latest")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(subscribe=self.name, **self._connection()).load())
@@ -68,7 +81,10 @@ class LinesTopic:
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._messages(spark.readStream.text(self.path, lineSep="\n", recursiveFileLookup=True))
+        return self._messages(_file_stream(spark).text(self.path, lineSep="\n"))
+
+    def from_latest(self, spark: SparkSession, positions: str, joined_at: datetime | None = None) -> LinesTopic:
+        raise ValueError("a jsonl: topic has no offsets to start from")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._messages(spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True))
@@ -96,11 +112,7 @@ class CapturedTopic:
     positions: str | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true")
-        # By default Spark passes over files that are a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = _file_stream(spark, self.files_per_batch).schema(schemas.MESSAGE)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern that matches only it.
         path = f"{self.path[:-1]}[{self.path[-1]}]" if Folder(spark, self.path).is_file() else self.path
         return self._after_positions(reader.parquet(path))
@@ -156,6 +168,14 @@ def open_topic(address: str) -> Topic:
     raise ValueError(f"{address!r} is not kafka:<brokers>/<name>, jsonl:<folder> or parquet:<file or folder>")
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650000d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
+
+
 def _write_once(parent: Folder, name: str, writer: DataFrameWriter) -> None:
     """Write the folder ``name`` unless it exists. It is written under a hidden name, so it appears complete."""
     if not (parent / name).exists():

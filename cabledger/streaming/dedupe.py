@@ -21,8 +21,8 @@ def store_new_rides(
 ) -> StreamingQuery:
     """Append the clean rides that are neither in the ride table nor in ``history``.
 
-    The table itself is the memory, so no state grows with the stream. Equal rides share their day, which
-    confines each batch's lookup to the days that it touches. Those days are scanned, so prefer large batches.
+    The table itself is the memory, so no state grows with the stream. Equal rides share their timestamp, which
+    confines each batch's lookup to the hours that it touches.
     """
     rides = stores.rides
 

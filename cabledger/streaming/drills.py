@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from datetime import datetime
 
@@ -18,7 +19,7 @@ from cabledger.sources.database import Database, DatabaseRideTable
 from cabledger.sources.folders import Folder
 from cabledger.sources.stores import Stores
 from cabledger.sources.tables import LOAD, AppendTable, Load
-from cabledger.sources.topics import CapturedTopic
+from cabledger.sources.topics import CapturedTopic, Topic, open_topic
 from cabledger.streaming.readers import archive_messages, compare_stores, deliver_kept_lines, fan_out, store_rides
 from cabledger.streaming.runner import wait
 
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 
 PLANNED_FAILURE = "planned write failure"
 
+TOPIC_SETTING = "spark.cabledger.live.topic"
+ARCHIVE_SETTING = "spark.cabledger.live.archive"
+
 
 class FailsOnce:
     """A table whose append number ``on_append`` raises, either before or after the rows are written."""
@@ -115,16 +119,42 @@ def archive_failure_recovery(spark: SparkSession, data_dir: str, batches: int =
     return stores.archive.read().groupBy("line").agg(F.count("*").alias("copies"))
 
 
-def live_broker_to_stores(spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2024, 1, 30)) -> DataFrame:
-    """Rehearse going live: both readers join at the latest offset and keep running while traffic arrives.
+def live_broker_to_stores(
+    spark: SparkSession, data_dir: str, joined_at: datetime = datetime(2024, 1, 30), seconds: float = 60.0
+) -> DataFrame:
+    """Join a topic at its latest offset and keep both readers running; return what each kept, by status.
 
-    A growing folder stands in for the broker. Rides go to a new table of the database in the session's
-    settings, if there is one. Returns what each reader kept, by status.
+    The settings name the topic (`TOPIC_SETTING`), the archive's folder (`ARCHIVE_SETTING`) and the database that
+    gets a new ride table. A given topic is followed for ``seconds``; captured records are joined at ``joined_at``.
+    Without settings, the dataset's messages are fed to a growing folder and the stores are fresh folders.
     """
     stores = Stores.fresh(spark, "live")
+    if archive := spark.conf.get(ARCHIVE_SETTING, None):
+        stores.paths["archive"] = archive
     if database := Database.from_settings(spark):
         stores.rides = DatabaseRideTable(database, f"rehearsal_{uuid.uuid4().hex[:12]}").create()
-    backlog, traffic = split_by_arrival(dataset.messages(spark, data_dir), joined_at)
+    if address := spark.conf.get(TOPIC_SETTING, None):
+        _follow(open_topic(address).from_latest(spark, stores.progress("positions"), joined_at), stores, seconds)
+    else:
+        _follow_fed_folder(*split_by_arrival(dataset.messages(spark, data_dir), joined_at), stores)
+    return compare_stores(stores)
+
+
+def _follow(topic: Topic, stores: Stores, seconds: float) -> None:
+    """Run both readers for a while, and then let them finish what had arrived by then."""
+    readers = fan_out(topic.stream(stores.spark), stores, every="0 seconds")
+    time_is_up = threading.Event()
+    timer = threading.Timer(seconds, time_is_up.set)
+    timer.start()
+    try:
+        wait(*readers, stop=time_is_up)
+    finally:
+        timer.cancel()
+    wait(*fan_out(topic.stream(stores.spark), stores))
+
+
+def _follow_fed_folder(backlog: DataFrame, traffic: DataFrame, stores: Stores) -> None:
+    spark = stores.spark
     topic = CapturedTopic(stores.path("topic"))
     topic.extend(backlog)
     readers = fan_out(topic.from_latest(spark, stores.progress("positions")).stream(spark), stores, every="0 seconds")
@@ -135,4 +165,3 @@ def live_broker_to_stores(spark: SparkSession, data_dir: str, joined_at: datetim
     finally:
         for reader in readers:
             reader.stop()
-    return compare_stores(stores)

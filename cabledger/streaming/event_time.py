@@ -1,7 +1,7 @@
-"""Which streamed rides have a time that can be trusted, and how long state must wait for them.
+"""Which streamed rides have a time that can be trusted.
 
-Senders' clocks can be years off, and one ride dated in the future would push a watermark past all real ones.
-So event time is used only where it lies close to the broker's time.
+Senders' clocks can be years off, so event time is used only where it lies close to the broker's time. How late a
+message is read plays no part: no reader has a watermark.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from cabledger.operators.rides import timed
 
 CLOCK_TOLERANCE = 2 * HOUR
 
-# How many seconds of broker time one partition may be read behind another. Rows that are later still are left
-# out of their windows and reported. A lag of None takes rows in any order, at the price of keeping all state.
-ALLOWED_LAG = 6 * HOUR
-
 
 def timely_rides(messages: DataFrame) -> DataFrame:
     """The clean rides whose time, added as ``second``, is within the tolerance of their ``broker_time``."""
@@ -30,16 +26,5 @@ def mistimed_rides(messages: DataFrame) -> DataFrame:
     return clean_rides(messages).where(~F.coalesce(_near_broker_time(event_second()), F.lit(False)))
 
 
-def with_watermark(rows: DataFrame, second: Column, allowed_lag: int | None, disorder: int = 0) -> DataFrame:
-    """Add ``second`` as the timestamp ``instant``; state is kept for the lag plus the time's own ``disorder``."""
-    rows = rows.withColumn("instant", F.timestamp_seconds(second))
-    return rows if allowed_lag is None else rows.withWatermark("instant", f"{allowed_lag + disorder + 1} seconds")
-
-
-def with_event_watermark(timely: DataFrame, allowed_lag: int | None) -> DataFrame:
-    """A watermark on the time of `timely_rides`; of two rides that arrive together, either may be off."""
-    return with_watermark(timely, F.col("second"), allowed_lag, disorder=2 * CLOCK_TOLERANCE)
-
-
 def _near_broker_time(second: Column) -> Column:
     return F.abs(to_time(second) - F.col("broker_time")) <= F.expr(f"INTERVAL {CLOCK_TOLERANCE} SECONDS")

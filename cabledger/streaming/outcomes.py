@@ -7,13 +7,13 @@ needs no watermark, so the result does not depend on the order of arrival.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.functions.clock import HOUR, time_literal, to_second, to_time
+from cabledger.functions.clock import HOUR, time_literal, to_day, to_second, to_time
 from cabledger.functions.fares import has_status
 from cabledger.operators.rides import identified
 from cabledger.operators.skew import HotKeys
@@ -23,7 +23,7 @@ from cabledger.sources import dataset
 from cabledger.sources.stores import Stores
 from cabledger.sources.tables import AppendTable, KeyedTable, Load
 from cabledger.streaming.event_time import CLOCK_TOLERANCE, timely_rides
-from cabledger.streaming.runner import start, wait
+from cabledger.streaming.runner import append_and_compact, start, wait
 
 TIMEOUT = 2 * HOUR
 
@@ -69,14 +69,14 @@ def match_requests(events: DataFrame) -> DataFrame:
 
 def track_outcomes(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
     """Keep the outcome of every request up to date. The topic's messages must have offsets."""
-    schema = f"{POSITION}, ride_id string, status string, second bigint, event_date date"
+    schema = f"{POSITION}, ride_id string, status string, second bigint, slot bigint, event_date date"
     events = AppendTable(stores.spark, stores.path("outcome_events"), schema, "event_date", ["second"]).create()
     outcomes = outcomes_table(stores)
 
     def write(batch: DataFrame, name: str) -> None:
-        events.append(batch, name)
+        append_and_compact(events, batch.withColumn("slot", F.floor(F.col("second") / TIMEOUT)), name)
         load = events.find_load(name)
-        if load.id and name not in outcomes.loads():
+        if load.id and not outcomes.holds(name):
             _settle(events, load, outcomes, name)
 
     relevant = identified(timely_rides(messages)).where(F.col("status").isin(REQUESTED, COMPLETED, CANCELLED))
@@ -100,14 +100,19 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _settle(events: AppendTable, load: Load, outcomes: KeyedTable, name: str) -> None:
-    """Match the requests that ``load`` added, and the earlier ones that it may have closed."""
+    """Match the requests that ``load`` added, and the earlier ones that it may have closed.
+
+    Time is cut into slots of one timeout. An event can change its ride's requests in its own slot and the one
+    before. The slot after is read as well, so that each of those requests is matched against all its closings.
+    """
     added = events.read_load(load)
     if load.number == 1:
-        outcomes.append(match_requests(added), name)
+        append_and_compact(outcomes, match_requests(added), name)
         return
-    first, last = added.agg(F.min("second"), F.max("second")).first()
-    days = {day + timedelta(days=step) for day in load.days for step in (-1, 0, 1)}
-    nearby = events.read(days).where(F.col("second").between(first - TIMEOUT, last + TIMEOUT))
-    touched = added.groupBy("ride_id").count()
-    with cached(HotKeys(touched, ["ride_id"], "count").join(nearby, touched.select("ride_id"))) as related:
-        outcomes.append(match_requests(related).where(F.col("second") <= last), name)
+    around = added.select("ride_id", "slot", F.explode(F.lit([-1, 0, 1])).alias("step"))
+    by_slot = around.groupBy("ride_id", (F.col("slot") + F.col("step")).alias("slot"))
+    with cached(by_slot.agg((F.min("step") <= 0).alias("is_affected"))) as touched:
+        day_of_slot = dict(touched.select("slot", to_day(F.col("slot") * TIMEOUT)).distinct().collect())
+        nearby = events.read(set(day_of_slot.values())).where(f"slot IN ({', '.join(map(str, day_of_slot))})")
+        with cached(HotKeys.count(nearby, ["ride_id", "slot"]).join(nearby, touched)) as related:
+            append_and_compact(outcomes, match_requests(related).where("is_affected"), name)

@@ -20,13 +20,12 @@ LOADS_BETWEEN_COMPACTIONS = 100
 
 _POLL_SECONDS = 1.0
 
-# State is kept off the heap and saved as changes, and a busy key's events are merged before they are shuffled.
+# State is kept off the heap and saved as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -51,8 +50,7 @@ def start(
         write(batch, f"{reader_id}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # In update mode, a batch without data would only drop old state, which the next real batch does anyway.
-    defaults = _STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
+    defaults = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Each partition opens a state store, and one machine gains nothing from Spark's default of 200.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -61,20 +59,25 @@ def start(
         return writer.foreachBatch(write_named).trigger(**trigger).start()
 
 
-def start_aggregate(aggregate: DataFrame, table: AppendTable, progress: str, every: str | None) -> StreamingQuery:
-    """Write a streaming aggregate: changed rows to a `KeyedTable`, or finished rows to an `AppendTable`."""
-    is_keyed = isinstance(table, KeyedTable)
+def append_and_compact(table: AppendTable, rows: DataFrame, name: str) -> None:
+    """Append a batch to a table that only this reader writes, and merge the table's loads now and then."""
+    table.append(rows, name)
+    batch_id = int(name.rpartition("-")[2])
+    if (batch_id + 1) % LOADS_BETWEEN_COMPACTIONS == 0:
+        table.compact()
+
+
+def start_aggregate(aggregate: DataFrame, table: KeyedTable, progress: str, every: str | None) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregate that each batch changes."""
 
     def write(batch: DataFrame, name: str) -> None:
-        if name in table.loads():
+        if table.holds(name):
             # Spark saves the state of a batch while computing it, so even a stored batch must be computed.
             batch.write.format("noop").mode("append").save()
-            return
-        load = table.append(batch, name)
-        if is_keyed and load.id and load.number % LOADS_BETWEEN_COMPACTIONS == 0:
-            table.compact()
+        else:
+            append_and_compact(table, batch, name)
 
-    return start(aggregate, progress, write, every, "update" if is_keyed else "append")
+    return start(aggregate, progress, write, every, "update")
 
 
 def wait(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
@@ -82,7 +85,6 @@ def wait(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
 
     A reader that fails does not stop the others; its error is raised once they have ended too.
     """
-    reported: dict[str, int] = {}
     try:
         while (active := [query for query in queries if query.isActive]) and not (stop and stop.is_set()):
             with suppress(StreamingQueryException):
@@ -90,24 +92,9 @@ def wait(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
             for query in active:
                 if query.exception():
                     log.error("reader %s failed; its last batch does not count as done", query.id)
-            _report_late_rows(queries, reported)
     finally:
         for query in queries:
             query.stop()
-    _report_late_rows(queries, reported)
     for query in queries:
         if error := query.exception():
             raise error
-
-
-def _report_late_rows(queries: tuple[StreamingQuery, ...], reported: dict[str, int]) -> None:
-    """Log an error for each new batch in which a watermark turned rows away."""
-    for query in queries:
-        last = query.lastProgress
-        if not last or not last.stateOperators or last.batchId == reported.get(query.id):
-            continue
-        for progress in query.recentProgress:
-            late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if late and progress.batchId > reported.get(query.id, -1):
-                log.error("batch %d left out %d late groups of events; raise allowed_lag", progress.batchId, late)
-        reported[query.id] = last.batchId

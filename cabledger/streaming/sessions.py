@@ -1,76 +1,89 @@
-"""Group each client's streamed events into booking sessions."""
+"""Group each client's streamed events into booking sessions.
+
+Each batch writes the sessions that it sees, cut at midnight. Pieces of one session are joined on reading and at
+compaction, so an event that is read late still extends its session, or bridges two.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.functions.clock import to_day, to_time
+from cabledger.functions.clock import MINUTE, period_start, time_literal, to_day, to_second, to_time
 from cabledger.functions.fares import has_status
 from cabledger.schemas import CANCELLED, COMPLETED, REQUESTED
 from cabledger.sources import dataset
-from cabledger.sources.folders import Folder
 from cabledger.sources.stores import Stores
-from cabledger.sources.tables import AppendTable
-from cabledger.streaming.event_time import ALLOWED_LAG, timely_rides, with_event_watermark
-from cabledger.streaming.runner import start_aggregate, wait
+from cabledger.sources.tables import MergedTable
+from cabledger.streaming.event_time import CLOCK_TOLERANCE, timely_rides
+from cabledger.streaming.runner import append_and_compact, start, wait
 
-SESSION_GAP = "30 minutes"
+# Only a longer pause than this ends a session.
+SESSION_GAP = 30 * MINUTE
 
 _COUNTED_STATUSES = (REQUESTED, COMPLETED, CANCELLED)
-_COUNTS = ", ".join(f"{name} bigint" for name in ("events", *_COUNTED_STATUSES))
-
-
-def sessions_table(stores: Stores) -> AppendTable:
-    schema = f"client_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, {_COUNTS}, session_date date"
-    return AppendTable(stores.spark, stores.path("sessions"), schema, day="session_date").create()
-
-
-def track_sessions(
-    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int = ALLOWED_LAG
-) -> StreamingQuery:
-    """Append each session once no event can extend it. Only a gap longer than `SESSION_GAP` ends a session."""
-    sessions = (
-        with_event_watermark(timely_rides(messages), allowed_lag)
-        .groupBy("client_id", F.session_window("instant", SESSION_GAP))
-        .agg(
-            F.min("second").alias("first_second"),
-            F.max("second").alias("last_second"),
-            F.count("*").alias("events"),
-            *(F.count_if(has_status(status)).alias(status) for status in _COUNTED_STATUSES),
-        )
+_COUNTS = ("events", *_COUNTED_STATUSES)
+
+
+def sessions_table(stores: Stores) -> MergedTable:
+    """Each day's part of every session."""
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    schema = f"client_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, {counts}, session_date date"
+    within_days = partial(_join_pieces, keys=["client_id", "session_date"])
+    return MergedTable(stores.spark, stores.path("sessions"), schema, within_days, day="session_date").create()
+
+
+def track_sessions(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
+    """Write each batch's sessions. Events are first totalled in slots of one gap, of which a client has 48 a day."""
+    table, second = sessions_table(stores), F.col("second")
+    events = timely_rides(messages).select(
+        "client_id",
+        to_day(second).alias("session_date"),
+        period_start(second, SESSION_GAP).alias("slot"),
+        to_time(second).alias("session_start"),
+        to_time(second).alias("session_end"),
+        F.lit(1).alias("events"),
+        *(has_status(status).cast("int").alias(status) for status in _COUNTED_STATUSES),
     )
-    return start_aggregate(_with_times(sessions), sessions_table(stores), stores.progress("sessions"), every)
+
+    def write(batch: DataFrame, name: str) -> None:
+        append_and_compact(table, table.merge(_totals(batch.groupBy("client_id", "session_date", "slot"))), name)
+
+    return start(events, stores.progress("sessions"), write, every)
 
 
 def all_sessions(stores: Stores) -> DataFrame:
-    """The closed sessions, and the open ones as a stopped reader has saved them.
-
-    Open sessions are read from the reader's state without changing it, so the reader can still be resumed.
-    """
-    closed = sessions_table(stores).read()
-    progress = Folder(stores.spark, stores.progress("sessions"))
-    if not progress.find("commits/[0-9]*"):
-        return closed
-    # The state lists the grouping columns and then the aggregates of `track_sessions`, without their names.
-    layout = (
-        "struct<client_id bigint, window struct<start timestamp, end timestamp>, "
-        f"first_second bigint, last_second bigint, {_COUNTS}>"
-    )
-    state = stores.spark.read.format("statestore").load(progress.path)
-    still_open = _with_times(state.select(F.col("value").cast(layout).alias("session")).select("session.*"))
-    return closed.unionByName(still_open.select(*closed.columns))
+    """Every session so far, open or closed."""
+    return _join_pieces(sessions_table(stores).read(), ["client_id"])
+
+
+def closed_sessions(stores: Stores, now: datetime) -> DataFrame:
+    """The sessions that no event which reaches the broker after ``now`` can extend."""
+    open_until = to_second(F.col("session_end")) + SESSION_GAP + CLOCK_TOLERANCE
+    return all_sessions(stores).where(open_until < to_second(time_literal(now)))
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's sessions after streaming the topic, with their requests, completions and cancellations."""
     stores = Stores.fresh(spark, "sessions")
     wait(track_sessions(dataset.topic(data_dir).stream(spark), stores))
-    return all_sessions(stores).drop("session_date")
+    return all_sessions(stores)
+
+
+def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the pieces of each key that overlap or lie at most one gap apart."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_pause", to_second(F.col("session_start")) - to_second(reached) > SESSION_GAP)
+    numbered = marked.withColumn("session", F.count_if("after_pause").over(in_order))
+    return _totals(numbered.groupBy(*keys, "session")).drop("session")
 
 
-def _with_times(sessions: DataFrame) -> DataFrame:
-    first, last = F.col("first_second"), F.col("last_second")
-    times = {"session_start": to_time(first), "session_end": to_time(last), "session_date": to_day(first)}
-    return sessions.withColumns(times)
+def _totals(pieces: GroupedData) -> DataFrame:
+    ends = F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")
+    return pieces.agg(*ends, *(F.sum(name).alias(name) for name in _COUNTS))

@@ -1,51 +1,47 @@
-"""Live views over time windows. Each batch upserts the windows it changed, so open windows are visible too."""
+"""Live views over time windows.
+
+Counts and sums add up, so each batch appends its own share of every window that it touches, and the shares are added
+on reading and at compaction. That needs neither a watermark nor state, and an event counts however late it is read.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabledger.functions.clock import to_day, to_second, to_time
-from cabledger.functions.fares import finite_fare_sum, is_paid
+from cabledger.functions.clock import HOUR, MINUTE, period_start, to_day, to_second, to_time
+from cabledger.functions.fares import is_finite, is_paid
 from cabledger.operators.parsing import is_clean, parse_messages
 from cabledger.sources import dataset
 from cabledger.sources.stores import Stores
-from cabledger.sources.tables import KeyedTable
-from cabledger.streaming.event_time import (
-    ALLOWED_LAG,
-    mistimed_rides,
-    timely_rides,
-    with_event_watermark,
-    with_watermark,
-)
-from cabledger.streaming.runner import start, start_aggregate, wait
+from cabledger.sources.tables import MergedTable
+from cabledger.streaming.event_time import mistimed_rides, timely_rides
+from cabledger.streaming.runner import append_and_compact, start, wait
+
+QUARTER_HOUR = 15 * MINUTE
 
 
-def status_windows_table(stores: Stores) -> KeyedTable:
-    return _window_table(stores, "status_windows", "status string, events bigint, fare_sum double", ["status"])
+def status_windows_table(stores: Stores) -> MergedTable:
+    return _window_table(stores, "status_windows", ["status string"], ["events bigint", "fare_sum double"])
 
 
-def sliding_revenue_table(stores: Stores) -> KeyedTable:
-    return _window_table(stores, "sliding_revenue", "driver_id bigint, rides bigint, revenue double", ["driver_id"])
+def sliding_revenue_table(stores: Stores) -> MergedTable:
+    return _window_table(stores, "sliding_revenue", ["driver_id bigint"], ["rides bigint", "revenue double"])
 
 
-def drop_rates_table(stores: Stores) -> KeyedTable:
-    return _window_table(stores, "drop_rates", "messages bigint, dropped bigint, drop_rate double, alert boolean", [])
+def drop_counts_table(stores: Stores) -> MergedTable:
+    return _window_table(stores, "drop_rates", [], ["messages bigint", "dropped bigint"])
 
 
-def track_statuses(
-    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int | None = ALLOWED_LAG
-) -> StreamingQuery:
+def track_statuses(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
     """Count events and add their fares, by status, in five-minute windows."""
-    counts = (
-        with_event_watermark(timely_rides(messages), allowed_lag)
-        .groupBy(F.window("instant", "5 minutes"), "status")
-        .agg(F.count("*").alias("events"), finite_fare_sum().alias("fare_sum"))
-    )
-    return start_aggregate(_dated(counts), status_windows_table(stores), stores.progress("status_windows"), every)
+    events = _in_window(timely_rides(messages), period_start(F.col("second"), 5 * MINUTE))
+    fare = F.when(is_finite(), F.col("fare_amount").cast("double")).otherwise(0.0)
+    shares = events.withColumns({"events": F.lit(1), "fare_sum": fare})
+    return _add_up(shares, status_windows_table(stores), stores.progress("status_windows"), every)
 
 
 def set_aside_mistimed(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
@@ -53,34 +49,26 @@ def set_aside_mistimed(messages: DataFrame, stores: Stores, every: str | None =
     return start(mistimed_rides(messages), stores.progress("mistimed"), stores.mistimed.append, every)
 
 
-def track_sliding_revenue(
-    messages: DataFrame, stores: Stores, every: str | None = None, allowed_lag: int | None = ALLOWED_LAG
-) -> StreamingQuery:
+def track_sliding_revenue(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
     """Total each driver's paid rides over one-hour windows that start every quarter hour."""
-    totals = (
-        with_event_watermark(timely_rides(messages).where(is_paid()), allowed_lag)
-        .groupBy(F.window("instant", "1 hour", "15 minutes"), "driver_id")
-        .agg(F.count("*").alias("rides"), F.sum("fare_amount").alias("revenue"))
-    )
-    return start_aggregate(_dated(totals), sliding_revenue_table(stores), stores.progress("sliding_revenue"), every)
-
-
-def watch_drop_rate(
-    messages: DataFrame,
-    stores: Stores,
-    every: str | None = None,
-    limit: float = 0.1,
-    allowed_lag: int | None = ALLOWED_LAG,
-) -> StreamingQuery:
-    """Measure the share of dropped messages per quarter hour of arrival; above ``limit`` it is an ``alert``."""
-    rates = (
-        with_watermark(parse_messages(messages), to_second(F.col("broker_time")), allowed_lag)
-        .groupBy(F.window("instant", "15 minutes"))
-        .agg(F.count("*").alias("messages"), F.count_if(~is_clean()).alias("dropped"))
-        .withColumn("drop_rate", F.col("dropped") / F.col("messages"))
-        .withColumn("alert", F.col("drop_rate") > limit)
-    )
-    return start_aggregate(_dated(rates), drop_rates_table(stores), stores.progress("drop_rates"), every)
+    latest = period_start(F.col("second"), QUARTER_HOUR)
+    starts = F.explode(F.sequence(latest - HOUR + QUARTER_HOUR, latest, F.lit(QUARTER_HOUR)))
+    rides = _in_window(timely_rides(messages).where(is_paid()).withColumn("start", starts), F.col("start"))
+    shares = rides.withColumns({"rides": F.lit(1), "revenue": F.col("fare_amount")})
+    return _add_up(shares, sliding_revenue_table(stores), stores.progress("sliding_revenue"), every)
+
+
+def watch_drop_rate(messages: DataFrame, stores: Stores, every: str | None = None) -> StreamingQuery:
+    """Count all messages and the dropped ones per quarter hour of arrival, for `read_drop_rates`."""
+    arrivals = _in_window(parse_messages(messages), period_start(to_second(F.col("broker_time")), QUARTER_HOUR))
+    shares = arrivals.withColumns({"messages": F.lit(1), "dropped": (~is_clean()).cast("int")})
+    return _add_up(shares, drop_counts_table(stores), stores.progress("drop_rates"), every)
+
+
+def read_drop_rates(stores: Stores, limit: float = 0.1) -> DataFrame:
+    """Each quarter hour's share of dropped messages; above ``limit`` it is an ``alert``."""
+    rates = drop_counts_table(stores).read().withColumn("drop_rate", F.col("dropped") / F.col("messages"))
+    return rates.withColumn("alert", F.col("drop_rate") > limit).drop("window_date")
 
 
 def stream_status_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +89,26 @@ def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_rate_alerts(spark: SparkSession, data_dir: str, limit: float = 0.1) -> DataFrame:
     """The share of messages that never reach the ride table, for every quarter hour."""
     stores = Stores.fresh(spark, "drop-rates")
-    wait(watch_drop_rate(dataset.topic(data_dir).stream(spark), stores, limit=limit))
-    return drop_rates_table(stores).read().drop("window_date")
+    wait(watch_drop_rate(dataset.topic(data_dir).stream(spark), stores))
+    return read_drop_rates(stores, limit)
+
+
+def _window_table(stores: Stores, name: str, keys: Sequence[str], measures: Sequence[str]) -> MergedTable:
+    """A table of windows; ``keys`` and ``measures`` are names with their types."""
+    schema = ", ".join(["window_start timestamp_ntz", *keys, *measures, "window_date date"])
+    key_names, measure_names = ([column.split()[0] for column in columns] for columns in (keys, measures))
+
+    def add(shares: DataFrame) -> DataFrame:
+        windows = shares.groupBy("window_date", "window_start", *key_names)
+        return windows.agg(*(F.sum(measure).alias(measure) for measure in measure_names))
+
+    table = MergedTable(stores.spark, stores.path(name), schema, add, day="window_date", sort_by=["window_start"])
+    return table.create()
 
 
-def _window_table(stores: Stores, name: str, columns: str, key: Sequence[str]) -> KeyedTable:
-    schema = f"window_start timestamp_ntz, {columns}, window_date date"
-    full_key = ["window_date", "window_start", *key]
-    return KeyedTable(stores.spark, stores.path(name), schema, full_key, day="window_date").create()
+def _in_window(rows: DataFrame, first_second: Column) -> DataFrame:
+    return rows.withColumns({"window_start": to_time(first_second), "window_date": to_day(first_second)})
 
 
-def _dated(windows: DataFrame) -> DataFrame:
-    second = F.unix_seconds("window.start")
-    return windows.withColumns({"window_start": to_time(second), "window_date": to_day(second)}).drop("window")
+def _add_up(shares: DataFrame, table: MergedTable, progress: str, every: str | None) -> StreamingQuery:
+    return start(shares, progress, lambda batch, name: append_and_compact(table, table.merge(batch), name), every)
