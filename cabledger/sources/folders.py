@@ -52,14 +52,13 @@ class Folder:
         if not self.file_system.rename(self.hadoop_path, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def take_number(self) -> int:
-        """Draw the next number from 1. Each is kept as an empty file, so a binary search finds the last one."""
+    def next_number(self) -> int:
+        """In a folder of files named 1, 2 and so on, the first free number; a binary search needs no listing."""
         taken, step = 0, 1
         while (self / str(taken + step)).exists():
             taken, step = taken + step, 2 * step
         while step := step // 2:
             taken += step * (self / str(taken + step)).exists()
-        (self / str(taken + 1)).write_text("")
         return taken + 1
 
     def find(self, pattern: str) -> list[str]:

@@ -17,7 +17,7 @@ import logging
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -56,7 +56,7 @@ class Load:
 
     @property
     def number(self) -> int:
-        """The load's place among the writes that were begun on its table, from 1."""
+        """The load's place among the loads of its table, from 1."""
         return int(self.id.partition("_")[0])
 
 
@@ -114,16 +114,18 @@ class AppendTable:
             log.warning("%s already holds the load %s, so nothing is written", self.folder.path, name)
             return Load()
         self._require_table()
-        attempt = uuid.uuid4().hex[:12]
-        load_id = f"{(self.folder / '_numbers').take_number():010d}_{name or attempt}_{attempt}"
+        attempt, numbers = uuid.uuid4().hex[:12], self.folder / "_numbers"
+        name = name or attempt
+        load_id = f"{numbers.next_number():010d}_{name}_{attempt}"
         load = self._write(rows, load_id, rebalance, check)
         if not load.days:
             return Load()
+        (numbers / str(load.number)).write_text("")
         # The name is noted first and counts from the marker on. Its final record outlives the load's folder.
-        claim = self._names / (name or attempt)
+        claim = self._names / name
         claim.write_text(load_id)
         (self._place_of(load_id) / _DONE).write_text("")
-        claim.move_to(self._names / f"{name or attempt}.done")
+        claim.move_to(self._names / f"{name}.done")
         return load
 
     def read(self, days: Days = None, *, with_load: bool = False) -> DataFrame:
@@ -221,7 +223,7 @@ class AppendTable:
     def _days_of(self, load_id: str) -> tuple[date | None, ...]:
         return tuple(self._by_day(self._place_of(load_id).find("*=*"), None))
 
-    def _combine(self, by_day: Iterable[list[str]], listing: Mapping[str, list[str]]) -> DataFrame:
+    def _combine(self, by_day: Collection[list[str]], listing: Mapping[str, list[str]]) -> DataFrame:
         return self._scan(_whole_loads(by_day, listing))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -277,7 +279,7 @@ class MergedTable(AppendTable):
         super().__init__(spark, path, schema, **layout)
         self.merge = merge
 
-    def _combine(self, by_day: Iterable[list[str]], listing: Mapping[str, list[str]]) -> DataFrame:
+    def _combine(self, by_day: Collection[list[str]], listing: Mapping[str, list[str]]) -> DataFrame:
         settled = super()._combine([folders for folders in by_day if len(folders) == 1], listing)
         layered = [folders for folders in by_day if len(folders) > 1]
         if not layered:

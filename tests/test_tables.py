@@ -67,7 +67,7 @@ def test_a_named_load_is_added_once_and_repeated_rows_stay(spark, stores):
 
 def test_an_empty_write_leaves_nothing_behind(spark, stores):
     stores.rides.append(rides_frame(spark, []), "empty")
-    assert {path.name for path in Path(stores.path("rides")).glob("[!.]*")} == {"_names", "_numbers", "_schema"}
+    assert {path.name for path in Path(stores.path("rides")).rglob("[!.]*")} == {"_names", "_schema"}
     assert not stores.rides.holds("empty")
 
 
