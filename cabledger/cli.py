@@ -18,7 +18,7 @@ from cabledger import schemas
 from cabledger.catalog import QUERIES
 from cabledger.functions.clock import days_between
 from cabledger.operators.lines import object_lines
-from cabledger.plans import chain, export, ingest, maintenance, revenue, setup
+from cabledger.plans import chain, erasure, export, ingest, maintenance, revenue, setup
 from cabledger.session import build_session
 from cabledger.sources.archive import SMALL_FILE_LINES, Archive, read_objects
 from cabledger.sources.database import (
@@ -271,6 +271,15 @@ def _compact(stores: Stores, args: Namespace) -> None:
         print(folder)
 
 
+@command("erase", option("clients", "the ids of the clients", nargs="+", type=int))
+def _erase(stores: Stores, args: Namespace) -> None:
+    """Rewrite the ride table and the archive without some clients, and print the folders that must then be removed."""
+    erasure.erase_rides(stores.rides, args.clients)
+    erasure.erase_lines(stores.archive, args.clients)
+    for folder in *stores.rides.superseded(), *stores.archive.superseded():
+        print(folder)
+
+
 @command(
     "merge-archive", option("--objects", "jsonl:<folder> or parquet:<path>", required=True), _INTO, uses_stores=False
 )
@@ -295,8 +304,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     for name, text in args.set:
         if name not in defaults:
             raise ValueError(f"{args.name} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
-        kind = type(defaults[name])
-        values[name] = kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+        values[name] = _parse_as(type(defaults[name]), text)
     result = query(spark, args.data, **values)
     if args.out:
         result.write.parquet(args.out)
@@ -316,6 +324,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _parse_as(kind: type, text: str) -> object:
+    if kind is tuple:
+        return tuple(map(int, text.split(",")))
+    return kind.fromisoformat(text) if issubclass(kind, date) else kind(text)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cabledger", description="Process ride events with Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -15,9 +15,9 @@ import pytest
 
 from cabledger import schemas
 from cabledger.operators.lines import object_lines
-from cabledger.plans import ingest, maintenance, revenue
+from cabledger.plans import erasure, ingest, maintenance, revenue
 from cabledger.sources import dataset
-from cabledger.sources.tables import KeyedTable
+from cabledger.sources.tables import AppendTable, KeyedTable
 from cabledger.sources.topics import LinesTopic
 from tests.support import as_json, assert_same_rows, frame, messages_frame, ride, rides_frame, rows_of, run_sql
 
@@ -101,6 +101,16 @@ def test_faulty_batches_are_reported_and_later_ones_still_apply(spark, stores):
     assert rows_of(stores.refused_batches.read().select("batch_id", "reason")) == [(2, "null_key"), (3, "repeated_key")]
     revenue.apply_batches(updates, stores)
     assert rows_of(stores.revenue.read()) == [(1, 1, None, DAY, 1), (2, None, None, DAY, 4)]
+    assert stores.refused_batches.read().count() == 2
+
+
+def test_erasure_keeps_the_other_lines_of_an_object_in_order(spark, stores):
+    objects = AppendTable(spark, stores.path("objects"), "object_name string, body string, day date", "day").create()
+    lines = ["z", as_json(ride(client=3)).replace("client_id", "client\\u005fid"), "", '"client_id":3', '"client_id":31']
+    objects.append(frame(spark, [("a", "\n".join(lines), DAY), ("b", "", DAY)], objects.schema.toDDL()))
+    erasure.erase_from_objects(objects, [3])
+    assert rows_of(objects.read()) == [("a", 'z\n\n"client_id":31', DAY), ("b", "", DAY)]
+    assert erasure.erase_from_objects(objects, [3]).id is None
 
 
 def test_each_rewritten_file_holds_one_day_in_byte_order(spark, stores, awkward_dir):

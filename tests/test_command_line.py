@@ -14,6 +14,7 @@ from cabledger.cli import main
 from cabledger.sources.archive import Archive
 from cabledger.sources.database import SETTINGS_PREFIX, Database, DatabaseRevenueTable
 from cabledger.sources.stores import ride_table
+from cabledger.sources.topics import BATCH_BYTES_SETTING
 from tests.support import NOON, as_json, assert_same_rows, frame, messages_frame, ride, rows_of, run_sql, settings
 
 DAY = date(2024, 2, 1)
@@ -85,13 +86,29 @@ def test_copies_of_the_stores_that_the_chain_filled(spark, run, stores, requests
     assert Archive(spark, str(tmp_path / "merged")).read().count() == 3
 
 
-def test_both_tables_in_a_database(spark, run, captured):
+def test_an_erased_client_does_not_come_back_with_a_replay(spark, run, stores, tmp_path, capsys):
+    sent = [ride(client=7), ride(client=70), ride(client=7, time="2024-02-02"), '{"client_id": "7", "cut off']
+    messages_frame(spark, sent).write.parquet(str(tmp_path / "topic"))
+    with settings(spark, {BATCH_BYTES_SETTING: "0"}):
+        run("stream", "rides", "archive", "--topic", f"parquet:{tmp_path}/topic", "--batch-bytes", 1)
+    assert len(stores.rides.loads()) > 1
+    for _ in range(2):
+        run("erase", 7)
+        assert capsys.readouterr().out.split() == [*stores.rides.superseded(), *stores.archive.superseded()] != []
+        assert rows_of(stores.archive.read().select("line")) == [(as_json(ride(client=70)),)]
+    run("repair")
+    assert (rows_of(stores.rides.read().select("client_id")), stores.rides.days()) == ([(70,)], [DAY])
+
+
+def test_both_tables_in_a_database(spark, run, stores, captured):
     with pytest.raises(ValueError, match="database.url"):
         run("init", "--revenue-in-database")
     database = Database.embedded(spark)
     with settings(spark, {f"{SETTINGS_PREFIX}.url": database.url}):
         run("stream", "rides", "--topic", captured, "--rides-in-database")
         run("book", "--day", DAY, "--rides-in-database", "--revenue-in-database", "payouts")
+        run("export", "--first", DAY, "--last", DAY)
+    assert stores.rides.read().count() == 1
     assert rows_of(DatabaseRevenueTable(database, "payouts").read()) == [(1, 1, Decimal(1), DAY)]
 
 
