@@ -51,11 +51,11 @@ def cancellation_model(spark: SparkSession, data_dir: str, cutoff: date = date(2
 
 
 def _closed_rides(rides: DataFrame, cutoff: date) -> DataFrame:
-    """All later closed rides, and the past ones in folds. Past copies count once, as they are no new evidence."""
+    """All later closed rides, and the past ones in folds. Exact copies of a past event share a weight of one."""
     second = F.col("second")
     is_past = second < first_second(cutoff)
     closed = timed(rides.where(F.col("status").isin(COMPLETED, CANCELLED)))
-    past = closed.where(is_past).select("driver_id", "client_id", "second", "status", "fare_amount").distinct()
+    past = closed.where(is_past).select(*_RIDE, "second", "status", "fare_amount").distinct()
     fold = F.when(is_past, F.pmod(F.hash("driver_id", "client_id", second), F.lit(_FOLDS))).otherwise(_LATER)
     fare = F.least(F.greatest("fare_amount", F.lit(TELLING_FARES[0])), F.lit(TELLING_FARES[1]))
     return past.unionByName(closed.where(~is_past), allowMissingColumns=True).select(

@@ -18,6 +18,9 @@ from cabledger.sources import dataset
 # A driver is current if active within this many days, and has churned after this many without activity.
 CHURN_DAYS = 14
 
+# Churn is learnt from this many weekly snapshots by default, so from the last 119 days.
+WEEKS_OF_EXAMPLES = 10
+
 _HABIT_DAYS = 42
 _SMALLEST_DEVIATION = 1e-12
 
@@ -49,10 +52,11 @@ def segment(revenue: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame
     return best.transform(points).drop("features")
 
 
-def predict_churn(revenue: DataFrame, scoring_day: date, weeks_of_examples: int = 10) -> DataFrame:
+def predict_churn(revenue: DataFrame, scoring_day: date, weeks_of_examples: int = WEEKS_OF_EXAMPLES) -> DataFrame:
     """For each current driver, the ``probability`` of no activity in the two weeks after ``scoring_day``.
 
-    The same question is asked for earlier weeks whose answers were known on that day, and learnt from those.
+    The same question is asked of every driver for the last ``weeks_of_examples`` weeks whose answers were known on
+    that day, and learnt from those. Each example looks six weeks back; older history is not used.
     """
     days_back = [0, *(CHURN_DAYS + 7 * week for week in range(weeks_of_examples))]
     ages = revenue.select("driver_id", F.datediff(F.lit(scoring_day), "calc_date").alias("age"))
@@ -91,6 +95,11 @@ def driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment(dataset.revenue(spark, data_dir))
 
 
-def driver_churn_model(spark: SparkSession, data_dir: str, scoring_day: date = date(2024, 1, 10)) -> DataFrame:
+def driver_churn_model(
+    spark: SparkSession,
+    data_dir: str,
+    scoring_day: date = date(2024, 1, 10),
+    weeks_of_examples: int = WEEKS_OF_EXAMPLES,
+) -> DataFrame:
     """Current drivers with whether they stopped in the next two weeks, and the predicted chance of it."""
-    return predict_churn(dataset.revenue(spark, data_dir), scoring_day)
+    return predict_churn(dataset.revenue(spark, data_dir), scoring_day, weeks_of_examples)

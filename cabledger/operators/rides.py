@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabledger.functions.clock import DAY, HOUR, day_literal, event_second, first_second, to_second
+from cabledger.functions.clock import DAY, HOUR, event_second, first_second, to_second
 from cabledger.functions.fares import has_status, to_cents
 from cabledger.schemas import COMPLETED, REVENUE_FIELDS, RIDE_FIELDS
 
@@ -18,6 +20,9 @@ NIGHTLY_RUN_DELAY = 2 * HOUR
 # The most 8-byte fingerprints that are sent to every executor.
 MAX_BROADCAST_FINGERPRINTS = 1_000_000
 
+# Candidates' hours are widened into at most this many ranges of timestamps, which are pushed down to the files.
+MAX_TIME_RANGES = 64
+
 
 def completed(rides: DataFrame) -> DataFrame:
     """The events whose status is exactly ``completed``."""
@@ -47,7 +52,8 @@ def on_days(rides: DataFrame, days: Collection[date | None]) -> DataFrame:
     in a form that Parquet can check against its statistics where ``event_date`` is only derived.
     """
     real_days = sorted(day for day in days if day)
-    wanted = F.col("event_date").isin([day_literal(day) for day in real_days])
+    listed = ", ".join(f"DATE '{day}'" for day in real_days)
+    wanted = F.expr(f"event_date IN ({listed})" if listed else "false")
     if None in days:
         return rides.where(wanted | F.isnull("event_date"))
     if real_days and real_days[-1] < date.max:
@@ -91,13 +97,30 @@ def absent_rides(
 ) -> DataFrame:
     """Those of the distinct ``candidates`` that equal no stored ride in all six fields.
 
-    ``read_stored`` is asked for the candidates' days only. If the candidates are few, their fingerprints thin
-    those days before the shuffle. ``candidates`` is read several times, so it should be cached or materialized.
+    ``read_stored`` is asked for the candidates' days only, and within them, files in time order are read only around
+    the candidates' hours. If the candidates are few, their fingerprints thin those rows before the shuffle.
+    ``candidates`` is read several times, so it should be cached or materialized.
     """
-    per_day = dict(candidates.groupBy("event_date").count().collect())
-    stored = read_stored(list(per_day)).select(*RIDE_FIELDS)
-    if sum(per_day.values()) <= max_fingerprints:
+    hour = F.regexp_extract("event_timestamp", r"\A.{10}[T ][0-2]\d", 0)
+    per_hour = candidates.groupBy("event_date", F.when(F.isnotnull("event_date"), hour)).count().collect()
+    days = {day for day, _, _ in per_hour}
+    prefixes = sorted({prefix or str(day) for day, prefix, _ in per_hour if day})
+    stored = read_stored(list(days - {None})).select(*RIDE_FIELDS).where(_near_prefixes(prefixes))
+    if None in days:
+        stored = stored.unionByName(read_stored([None]).select(*RIDE_FIELDS))
+    if sum(count for _, _, count in per_hour) <= max_fingerprints:
         fingerprint = F.xxhash64("ride_id", "event_timestamp")
         wanted = F.broadcast(candidates.select(fingerprint.alias("fingerprint")))
         stored = stored.join(wanted, fingerprint == F.col("fingerprint"), "left_semi")
     return candidates.join(stored.distinct(), list(RIDE_FIELDS), "left_anti")
+
+
+def _near_prefixes(prefixes: list[str]) -> Column:
+    """Ranges of ``event_timestamp`` that cover every text with one of the sorted prefixes, which end in a digit."""
+    size = len(prefixes) // MAX_TIME_RANGES + 1
+    text = F.col("event_timestamp")
+    ranges = [
+        (text >= some[0]) & (text < max(prefix[:-1] + chr(ord(prefix[-1]) + 1) for prefix in some))
+        for some in (prefixes[start : start + size] for start in range(0, len(prefixes), size))
+    ]
+    return reduce(or_, ranges, F.lit(False))

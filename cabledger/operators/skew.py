@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class HotKeys:
         hot = largest.select(*keys, slices).toArrow()
         self.keys = list(keys)
         self._hot = F.broadcast(sizes.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+        self._join_keys = [*keys, "_slice"] if hot.num_rows else self.keys
 
     @classmethod
     def count(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -40,14 +42,33 @@ class HotKeys:
 
         A hot key's rows are scattered over its slices, and its lookup row is copied to each of them.
         """
+        return self.join_scattered(self._scattered(rows), lookup, how)
+
+    @contextmanager
+    def laid_out(self, rows: DataFrame, partitions: int) -> Iterator[DataFrame]:
+        """Cache ``rows`` as the join needs them, so that each `join_scattered` of a block shuffles only its lookup."""
+        keys = self._join_keys
+        layout = self._scattered(rows).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            # Spark knows how a cache is partitioned only once it is filled.
+            layout.count()
+            yield layout
+        finally:
+            layout.unpersist()
+
+    def join_scattered(self, scattered: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """`join` for rows that are `laid_out`."""
+        if self._hot is not None:
+            copies = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+            lookup = lookup.join(self._hot, self.keys, "left").withColumn("_slice", copies).drop("_slices")
+        return scattered.join(lookup, self._join_keys, how).drop("_slice")
+
+    def _scattered(self, rows: DataFrame) -> DataFrame:
         if self._hot is None:
-            return rows.join(lookup, self.keys, how)
+            return rows
         slices = F.coalesce("_slices", F.lit(1))
         # A lost task must pick the same slices when it runs again. The partition number, which spreads identical
         # rows, stays the same; the last digits of a 64-bit sum may not, so such columns are left out.
         stable = [name for name, kind in rows.dtypes if kind != "double"]
         scatter = F.when(slices > 1, F.pmod(F.hash(F.spark_partition_id(), *stable), slices)).otherwise(0)
-        copies = F.explode(F.sequence(F.lit(0), slices - 1))
-        scattered = rows.join(self._hot, self.keys, "left").withColumn("_slice", scatter).drop("_slices")
-        copied = lookup.join(self._hot, self.keys, "left").withColumn("_slice", copies).drop("_slices")
-        return scattered.join(copied, [*self.keys, "_slice"], how).drop("_slice")
+        return rows.join(self._hot, self.keys, "left").withColumn("_slice", scatter).drop("_slices")

@@ -112,6 +112,11 @@ def test_a_larger_flood_of_one_past_event_changes_no_prediction(spark, awkward_d
     assert_same_values(predict(smaller, CUTOFF), predict(larger, CUTOFF), column)
 
 
+def test_rides_that_differ_only_in_their_id_are_all_learnt_from(spark):
+    paid = fares.paid_with_time(rides_frame(spark, [ride("a"), ride("b"), ride("c"), ride("c")]))
+    assert fares.FareModel.fit(paid).effects.drivers.first().rides == 3
+
+
 def test_demand_forecast_without_rides_is_zero(spark, empty_dir):
     assert [row[1:] for row in rows_of(demand.hourly_demand_forecast(spark, empty_dir))] == [(0, 0.0)] * 168
 

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from cabledger.catalog import QUERIES
-from cabledger.operators.rides import booked_totals, on_days
+from cabledger.operators.ordered import rank_all
+from cabledger.operators.rides import absent_rides, booked_totals, on_days
+from cabledger.operators.skew import HotKeys
 from tests.support import AT_SCALE, plan_of, ride, rides_frame, settings
 
 
@@ -38,7 +40,7 @@ def test_a_day_that_was_booked_once_is_read_without_a_shuffle(spark, stores):
 def test_filters_do_not_multiply_the_parsing(spark, sample_dir):
     unfiltered = plan_of(QUERIES["parse_ride_messages"](spark, sample_dir))
     filtered = plan_of(QUERIES["late_arrival_report"](spark, sample_dir))
-    assert filtered.count("from_json(") == unfiltered.count("from_json(") == 2
+    assert filtered.count("from_json(") == unfiltered.count("from_json(") == 1
     assert "Python" not in filtered
 
 
@@ -51,3 +53,27 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, sample_dir, name):
 def test_reports_with_two_branches_scan_the_rides_once(spark, sample_dir, name):
     with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false"}):
         assert len(re.findall(r"\) Scan parquet", plan_of(QUERIES[name](spark, sample_dir)))) == 1
+
+
+def test_ranked_rows_are_not_shuffled_again_after_their_ranges_are_written(spark):
+    with settings(spark, AT_SCALE):
+        plan = plan_of(rank_all(rides_frame(spark, [ride("a"), ride("b")]), ["ride_id"]))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("ride_id" in columns for columns in shuffled)
+
+
+def test_rows_that_are_laid_out_are_joined_without_a_shuffle_of_their_own(spark):
+    rides = rides_frame(spark, [ride(f"r{n}", driver=n % 2) for n in range(20)])
+    with settings(spark, AT_SCALE):
+        hot = HotKeys.count(rides, ["driver_id"])
+        with hot.laid_out(rides, 2) as layout:
+            joined = hot.join_scattered(layout, spark.range(2).toDF("driver_id"))
+            added = re.findall(r"\) Exchange\nInput(.*)\nArguments.*ENSURE_REQUIREMENTS", plan_of(joined))
+            assert joined.count() == 20
+    assert len(added) == 1 and "ride_id" not in added[0]
+
+
+def test_the_hours_of_new_rides_reach_the_files_of_the_stored_ones(spark, stores):
+    stores.rides.append(rides_frame(spark, [ride(), ride(time="2024-02-01T19:00:00")]))
+    plan = plan_of(absent_rides(rides_frame(spark, [ride("new")]), stores.rides.read))
+    assert re.search(r"PushedFilters.*\(event_timestamp,2024-02-01T12\).*\(event_timestamp,2024-02-01T13\)", plan)
