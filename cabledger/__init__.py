@@ -1,3 +1,3 @@
 """Ride-event processing on Spark: validate, stream, archive and book drivers' daily revenue."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
