@@ -31,6 +31,11 @@ UNDETERMINED = "und"
 # The prototypes are collected and sent to every task, so more labels than this are refused.
 MAX_LANGUAGES = 4096
 
+# A long text is read in steps, so that the working arrays do not grow with it.
+CHARACTERS_PER_STEP = 1 << 20
+
+Tally = tuple[np.ndarray, np.ndarray]
+
 _GUESS = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("margin", pa.float64())])
 _LETTER_BITS = 21
 _SPACE = ord(" ")
@@ -124,17 +129,33 @@ class _Alphabet:
     def __init__(self) -> None:
         self._letter_of = np.zeros(sys.maxunicode + 1, np.int64)
 
-    def trigrams(self, text: str) -> np.ndarray:
-        """Every trigram, as three code points packed in one number."""
-        points = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    def trigrams(self, text: str) -> Tally:
+        """The distinct trigrams, each as three code points in one number, and their counts."""
+        padded, letters, tallies = f" {text} ", np.empty(0, np.int64), []
+        for start in range(0, len(padded), CHARACTERS_PER_STEP):
+            letters = np.concatenate([letters[-2:], self._letters(padded[start : start + CHARACTERS_PER_STEP])])
+            is_letter = letters != _SPACE
+            letters = letters[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
+            packed = letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
+            tallies.append(np.unique(packed, return_counts=True))
+        return _added(tallies)
+
+    def _letters(self, text: str) -> np.ndarray:
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         letters = self._letter_of.take(points)
-        if not letters.all():
-            for point in np.unique(points[letters == 0]).tolist():
-                self._letter_of[point] = ord(chr(point).lower()[0]) if chr(point).isalpha() else _SPACE
-            letters = self._letter_of.take(points)
-        is_letter = letters != _SPACE
-        letters = letters[np.concatenate([[True], is_letter[1:] | is_letter[:-1]])]
-        return letters[:-2] << 2 * _LETTER_BITS | letters[1:-1] << _LETTER_BITS | letters[2:]
+        if letters.all():
+            return letters
+        for point in np.unique(points[letters == 0]).tolist():
+            self._letter_of[point] = ord(chr(point).lower()[0]) if chr(point).isalpha() else _SPACE
+        return self._letter_of.take(points)
+
+
+def _added(tallies: list[Tally]) -> Tally:
+    if len(tallies) == 1:
+        return tallies[0]
+    trigrams, counts = map(np.concatenate, zip(*tallies))
+    distinct, places = np.unique(trigrams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +164,8 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found = defaultdict(list)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             found[lang].append(alphabet.trigrams(text))
-        for lang, parts in found.items():
-            trigrams, counts = np.unique(np.concatenate(parts), return_counts=True)
+        for lang, tallies in found.items():
+            trigrams, counts = _added(tallies)
             yield pa.record_batch({"lang": pa.repeat(lang, len(trigrams)), "trigram": trigrams, "count": counts})
 
 
@@ -164,11 +185,11 @@ def _bundle(trigrams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.nd
     return weights.sum() - 2 * negative
 
 
-def _nearest(trigrams: np.ndarray, profiles: LanguageProfiles) -> tuple[str, float, float]:
+def _nearest(tally: Tally, profiles: LanguageProfiles) -> tuple[str, float, float]:
+    trigrams, counts = tally
     if not len(trigrams) or not profiles.languages:
         return UNDETERMINED, 0.0, 0.0
-    distinct, counts = np.unique(trigrams, return_counts=True)
-    vector = _bundle(distinct, np.sqrt(counts, dtype=np.float32), profiles.prototypes.shape[1])
+    vector = _bundle(trigrams, np.sqrt(counts, dtype=np.float32), profiles.prototypes.shape[1])
     cosines = profiles.prototypes @ vector / np.linalg.norm(vector)
     *_, second, best = 0.0, *np.sort(cosines.clip(0, 1)).tolist()
     return profiles.languages[cosines.argmax()], best, best - second

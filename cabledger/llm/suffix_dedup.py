@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -35,6 +36,9 @@ from cabledger.llm.suffix_sort import common_prefixes, suffix_array
 # The windows of one anchor may add up to this many bytes, and those of a block to twice as many.
 BLOCK_BYTES = 32 << 20
 
+# A long text is hashed in steps, so that the working arrays do not grow with it.
+WINDOWS_PER_STEP = 1 << 17
+
 _SEGMENT = "first bigint, windows bigint, anchor bigint, sightings bigint, digest binary"
 
 
@@ -50,7 +54,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, block_bytes: int
     texts = docs.select(document_key().alias("owner"), whole_text().cast("binary").alias("bytes"))
     pieces = texts.where(F.length("bytes") >= length).withColumn("copies", F.lit(1).cast("long"))
     starts = _repeated_windows(pieces, length, max(length // 4, 1), max(block_bytes // length, 1))
-    covered = starts.withColumn("stop", F.col("stop") + length - 1)
+    covered = starts.distinct().withColumn("stop", F.col("stop") + length - 1)
     marked = texts.join(_merged_spans(covered).hint("shuffle_hash"), "owner", "left")
     spans = F.coalesce("spans", F.array())
     return marked.select(
@@ -85,11 +89,13 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_bytes: int, block_w
 def _cut(pieces: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     def cut_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         byte_hashes = scramble(np.arange(256, dtype=np.uint64))
+        segments_of = partial(_segments, length=length, anchor_bytes=anchor_bytes, byte_hashes=byte_hashes)
         for batch in bounded(batches, "bytes"):
             rows = [
-                (number, *segment)
+                (number, start + first, *details)
                 for number, piece in enumerate(batch["bytes"].to_pylist())
-                for segment in _segments(piece, length, anchor_bytes, byte_hashes)
+                for start in range(0, len(piece) - length + 1, WINDOWS_PER_STEP)
+                for first, *details in segments_of(piece[start : start + WINDOWS_PER_STEP + length - 1])
             ]
             numbers, *columns = (pa.array(column) for column in zip(*rows))
             names = ["owner", "copies", *(field.split()[0] for field in _SEGMENT.split(","))]

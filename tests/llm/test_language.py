@@ -52,8 +52,16 @@ def test_profiles_do_not_depend_on_the_partitioning(lessons):
     assert np.array_equal(learn_profiles(lessons.coalesce(1)).prototypes, learn_profiles(lessons).prototypes)
 
 
+def test_a_text_may_be_read_in_steps_of_any_size(lessons, monkeypatch):
+    whole = learn_profiles(lessons).prototypes
+    monkeypatch.setattr("cabledger.llm.language.CHARACTERS_PER_STEP", 2)
+    spaced = lessons.selectExpr("lang", "replace(text, ' ', ' - ') AS text")
+    assert np.array_equal(learn_profiles(spaced).prototypes, whole)
+
+
 def test_unknown_unwanted_and_tied_languages_are_rejected(spark, lessons):
-    docs = with_clashing_columns(docs_frame(spark, [speech("forth", 99), speech("east", 99), "жук ёж щука", "42", None]))
+    texts = [speech("forth", 99), speech("east", 99), "жук ёж щука", "42", None]
+    docs = with_clashing_columns(docs_frame(spark, texts))
     profiles = learn_profiles(lessons)
     assert keep_known_languages(docs, profiles).dtypes == docs.dtypes
     assert_same_rows(keep_known_languages(docs, profiles).select("doc_id"), [(0,), (1,)])

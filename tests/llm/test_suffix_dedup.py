@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cabledger.llm.suffix_dedup import remove_repeated_strings, repeated_string_removal
+from cabledger.llm.suffix_dedup import WINDOWS_PER_STEP, remove_repeated_strings, repeated_string_removal
 from cabledger.llm.suffix_sort import common_prefixes, suffix_array
 from tests.llm.support import docs_frame, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -83,5 +83,7 @@ def test_spans_are_byte_ranges(spark):
 
 
 def test_odd_rows_and_an_empty_table(spark):
-    check(with_clashing_columns(docs_frame(spark, odd_rows())), odd_rows(), 400)
+    across_two_steps = prose(4, 40_000)[WINDOWS_PER_STEP - 300 : WINDOWS_PER_STEP + 700]
+    rows = [*odd_rows(), (7, across_two_steps)]
+    check(with_clashing_columns(docs_frame(spark, rows)), rows, 400)
     check(docs_frame(spark, []), [], 400)
