@@ -6,6 +6,8 @@ languages and sources, repeated rows, further columns and empty tables are handl
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabledger.llm import bpe, corpus
@@ -14,6 +16,7 @@ from cabledger.llm.groups import checkpointed
 from cabledger.llm.language import keep_known_languages, learn_profiles
 from cabledger.llm.mixing import mixed_rows
 from cabledger.llm.near_dedup import drop_near_duplicates
+from cabledger.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpointed(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a corpus into shuffled token ids.")
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
