@@ -182,6 +182,13 @@ def test_planted_anomalies_stand_out_for_the_right_reason(spark, sample_dir):
     assert (found["score"][:3] > 2).all() and found["score"]["usual0"] < 1
 
 
+def test_rides_with_an_upheld_dispute_rank_high(spark, large_dir):
+    disputes = table(spark.read.parquet(f"{large_dir}/ride_disputes.parquet").where("outcome = 'upheld'"))
+    result = table(anomalies.ride_anomaly_scores(spark, large_dir).where("ride_id != ''"))
+    judged = result.assign(probability=result["score"], upheld=result["ride_id"].isin(disputes["ride_id"]))
+    assert area_under_roc(judged, "upheld") >= 0.75
+
+
 def test_every_completed_ride_is_scored_and_impossible_fares_come_first(spark, awkward_dir):
     with settings(spark, AT_SCALE):
         result = table(anomalies.ride_anomaly_scores(spark, awkward_dir))
