@@ -32,11 +32,6 @@ def event_second(text: Column | str = "event_timestamp") -> Column:
     return F.when(head.rlike(_TIME_SHAPE), head.try_cast("timestamp_ntz") - time_literal(_EPOCH)).cast("bigint")
 
 
-def day_literal(day: date) -> Column:
-    """``day`` as a constant; unlike ``lit``, this is right for every year."""
-    return F.lit(day.isoformat()).cast("date")
-
-
 def time_literal(moment: datetime) -> Column:
     """``moment`` as a ``timestamp_ntz`` constant."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

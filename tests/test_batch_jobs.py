@@ -106,7 +106,8 @@ def test_faulty_batches_are_reported_and_later_ones_still_apply(spark, stores):
 
 def test_erasure_keeps_the_other_lines_of_an_object_in_order(spark, stores):
     objects = AppendTable(spark, stores.path("objects"), "object_name string, body string, day date", "day").create()
-    lines = ["z", as_json(ride(client=3)).replace("client_id", "client\\u005fid"), "", '"client_id":3', '"client_id":31']
+    escaped = as_json(ride(client=3)).replace("client_id", "client\\u005fid")
+    lines = ["z", escaped, "", '"client_id":3', '"client_id":31']
     objects.append(frame(spark, [("a", "\n".join(lines), DAY), ("b", "", DAY)], objects.schema.toDDL()))
     erasure.erase_from_objects(objects, [3])
     assert rows_of(objects.read()) == [("a", 'z\n\n"client_id":31', DAY), ("b", "", DAY)]
