@@ -8,18 +8,30 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabledger.sources.folders import Folder
+
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGE = "page_id bigint, url string, html string"
 
+_SMALL_FILE_BYTES = 128 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of a dataset."""
-    return spark.read.schema(DOCUMENT).parquet(f"{data_dir}/documents.parquet")
+    return _read(spark, f"{data_dir}/documents.parquet", DOCUMENT)
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw web pages of a dataset."""
-    return spark.read.schema(PAGE).parquet(f"{data_dir}/pages.parquet")
+    return _read(spark, f"{data_dir}/pages.parquet", PAGE)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a table. One small file is usually one row group and so one task; its rows are dealt to all cores."""
+    rows, place = spark.read.schema(schema).parquet(path), Folder(spark, path)
+    if place.is_file() and place.file_system.getFileStatus(place.hadoop_path).getLen() <= _SMALL_FILE_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def whole_text(column: Column | str = "text") -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from cabledger.llm import corpus
 from cabledger.llm.batches import bounded
-from cabledger.llm.corpus import whole_text
+from cabledger.llm.corpus import carried, restored, whole_text
 from cabledger.llm.hashing import scramble
 
 UNDETERMINED = "und"
@@ -117,10 +117,11 @@ def keep_known_languages(
     if languages is None and not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = sorted(set(profiles.languages if languages is None else languages) - {UNDETERMINED})
-    guess = language_of("text", profiles)
-    is_known = guess["score"] >= (3 * profiles.noise if min_score is None else min_score)
-    is_clear = guess["margin"] >= (profiles.noise if min_margin is None else min_margin)
-    return docs.where(guess["lang_pred"].isin(wanted) & is_known & is_clear)
+    # The generator keeps the filter from moving the costly prediction to before a caller's repartitioning.
+    guessed = docs.select(*carried(docs), F.inline(F.array(language_of("text", profiles))))
+    is_known = F.col("score") >= (3 * profiles.noise if min_score is None else min_score)
+    is_clear = F.col("margin") >= (profiles.noise if min_margin is None else min_margin)
+    return guessed.where(F.col("lang_pred").isin(wanted) & is_known & is_clear).select(*restored(docs))
 
 
 class _Alphabet:
