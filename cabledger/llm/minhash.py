@@ -25,6 +25,12 @@ def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
+def parity_words(hashes: np.ndarray, words: int) -> np.ndarray:
+    """One bit per bin for an odd number of ``hashes``. Two sets differ in at least as many elements as bits."""
+    counts = np.bincount((hashes % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
+    return np.packbits(counts % 2).view(np.int64)
+
+
 class Sketcher:
     """Signatures of ``bands * band_rows`` values, and the bucket that each band falls in."""
 

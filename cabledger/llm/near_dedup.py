@@ -26,12 +26,17 @@ from cabledger.llm import corpus
 from cabledger.llm.batches import bounded
 from cabledger.llm.corpus import document_key, whole_text, without_documents
 from cabledger.llm.groups import checkpointed, first_key, look_up, row_count, with_totals
-from cabledger.llm.minhash import Sketcher, shingle_hashes, shingles, words_of
+from cabledger.llm.minhash import Sketcher, parity_words, shingle_hashes, shingles, words_of
 from cabledger.operators.components import connected_components
 
 # About this many stars start in each unsettled group, and this many times more in each further pass.
 STAR_GROWTH = 32
 
+# A group's centres are copied once for about this many of its members.
+MEMBERS_PER_TILE = 256
+
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -142,15 +147,31 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             all_words = map(words_of, batch["text"].to_pylist())
-            sets = [shingle_hashes(words, similarity.shingle_words).view(np.int64) for words in all_words]
-            yield pa.record_batch({"node": batch["node"], "hashes": sets})
+            sets = [shingle_hashes(words, similarity.shingle_words) for words in all_words]
+            parities = [parity_words(hashes, _PARITY_WORDS) for hashes in sets]
+            signed = [hashes.view(np.int64) for hashes in sets]
+            yield pa.record_batch({"node": batch["node"], "hashes": signed, "parity": parities})
 
-    sets = checkpointed(texts.mapInArrow(shingle_partition, "node bigint, hashes array<bigint>"))
+    sets = checkpointed(texts.mapInArrow(shingle_partition, "node bigint, hashes array<bigint>, parity array<bigint>"))
     rows = sets.select("node", F.size("hashes").cast("long").alias("size"), F.explode("hashes").alias("shingle"))
     shared = with_totals(rows, ["shingle"], "node", holders=row_count()).where(F.col("holders") > 1)
     from_the_end = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle"))
     placed = shared.select("shingle", "node", "size", F.row_number().over(from_the_end).cast("long").alias("left"))
-    return checkpointed(placed.where(similarity.is_met(F.col("left"), F.col("size"))))
+    prefixes = placed.where(similarity.is_met(F.col("left"), F.col("size")))
+    return checkpointed(prefixes.join(sets.select("node", "parity").hint("merge"), "node"))
+
+
+def _could_be_similar(similarity: Similarity) -> Column:
+    """Whether two bounds on the overlap of a member and its ``centre`` leave room for a link.
+
+    At the first shingle that they share, it is at most what is left of either. And each parity bit in which they
+    differ stands for a shingle that only one of them has.
+    """
+    sizes = F.col("size") + F.col("centre.size")
+    own, other = F.col("parity"), F.col("centre.parity")
+    unshared = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(_PARITY_WORDS))
+    overlap = F.least("left", "centre.left")
+    return similarity.is_met(overlap, sizes - overlap) & similarity.is_met(sizes - unshared, sizes + unshared)
 
 
 def _settle(groups: DataFrame, roots: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,18 +184,19 @@ def _settle(groups: DataFrame, roots: DataFrame, texts: DataFrame, similarity: S
         labelled = _with_roots(groups, roots)
         classes = labelled.groupBy("shingle", "root").count()
         mixed = classes.groupBy("shingle").agg(
-            F.max(F.struct("count", "root"))["root"].alias("main"), (F.sum("count") - F.max("count")).alias("strays")
+            F.max(F.struct("count", "root"))["root"].alias("main"),
+            (F.sum("count") - F.max("count")).alias("strays"),
+            F.ceil(F.sum("count") / MEMBERS_PER_TILE).alias("tiles"),
         )
         members = checkpointed(look_up(labelled, mixed.where(F.col("strays") > 0), "shingle", "node"))
         lot = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
         is_centre = (F.col("root") != F.col("main")) & (lot * F.col("strays") <= stars_per_group)
-        centres = members.where(is_centre).select("shingle", F.struct("node", "root", "size", "left").alias("centre"))
-        # At the first shingle that two sets share, their overlap is at most what is left of either.
-        overlap = F.least("left", "centre.left")
-        within_reach = similarity.is_met(overlap, F.col("size") + F.col("centre.size") - overlap)
+        centre = F.struct("node", "root", "size", "left", "parity").alias("centre")
+        centres = members.where(is_centre).select("shingle", centre)
+        tiled = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         once = ~is_centre | (F.col("node") < F.col("centre.node"))
         apart = F.col("root") != F.col("centre.root")
-        met = look_up(members, centres, "shingle", "node").where(apart & once & within_reach)
+        met = look_up(tiled, centres, "shingle", "tile").where(apart & once & _could_be_similar(similarity))
         edges = checkpointed(met.select("node", F.col("centre.node").alias("centre")).distinct())
         if not edges.isEmpty() and not (links := _confirmed(edges, texts, similarity)).isEmpty():
             roots = connected_components(roots.union(links))
