@@ -121,6 +121,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False)
     """Each row's ``doc_id``, ``n_tokens`` and packed ``ids``, and on request the bytes ``decoded`` from them.
 
     There are no special tokens. A null or empty text has no ids, and repeated rows are encoded one by one.
+    Further columns are not read, and an empty table gives no rows.
     """
     merges = vocabulary.merge_table()
 

@@ -37,7 +37,8 @@ def mark_copies(docs: DataFrame, keep_largest: bool = False, fold_case: bool = F
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row, in place of any columns of those names.
 
     Of equal texts the smallest id is kept, or the largest on request. ``fold_case`` ignores the case of A to Z.
-    Null and empty texts form one group. Repeated rows all count in ``group_size`` and are marked alike.
+    Null and empty texts form one group. Repeated rows all count in ``group_size`` and are marked alike. A null id
+    is kept only if its group has no other. An empty table gives no rows.
     """
     copies = find_copies(_contents(docs), keep_largest, fold_case)
     marks = {

@@ -59,7 +59,10 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, kmer_words: int = 3, tuple_size: int = 2, parts: int = 64) -> DataFrame:
-    """Add the `fingerprint` of ``text`` to every row, in place of any column of that name."""
+    """Add the `fingerprint` of ``text`` to every row, in place of any column of that name.
+
+    No other column is read, so null ids and repeated rows pass through, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", kmer_words, tuple_size, parts))
 
 

@@ -88,7 +88,8 @@ def language_of(text: Column | str, profiles: LanguageProfiles) -> Column:
     """A struct of a whole text's ``lang_pred``, its ``score``, and its ``margin`` over the next best language.
 
     The score is the cosine, held between 0 and 1. A text that is null or has no letter is ``und`` with a score of 0,
-    as is every text if nothing was learned. A tie goes to the first language in ascending order.
+    as is every text if nothing was learned. A tie goes to the first language in ascending order. Nothing but the
+    text is read, so repeated rows get equal results.
     """
 
     @F.arrow_udf(from_arrow_type(_GUESS))
@@ -197,7 +198,10 @@ def _nearest(tally: Tally, profiles: LanguageProfiles) -> tuple[str, float, floa
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language and score, as learned from the four fifths that are not ``held_out``."""
+    """Each document's language and score, as learned from the four fifths that are not ``held_out``.
+
+    A row without an id is held out, and an empty table gives no rows.
+    """
     docs = corpus.documents(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
     guess = language_of("text", learn_profiles(docs.where(~held_out)))

@@ -69,7 +69,7 @@ def scan_licenses(
 
     Blocks are twice as long as the longest template and overlap by half, so a notice lies whole in one of them
     however its lines are wrapped. A null or empty text has no words, empty labels and a score of 0. Repeated rows
-    are scanned and returned one by one.
+    are scanned and returned one by one. Further columns are not read, and an empty table gives no rows.
     """
     patterns = [(label, _words(text)) for label, text in templates]
     if not 0 < threshold <= 1 or not patterns or not all(_words(text) for _, text in [*templates, *phrases]):

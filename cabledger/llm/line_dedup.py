@@ -61,6 +61,7 @@ def remove_repeated_chunks(
     Only chunks with at least ``min_lines`` lines that are not blank can go. Each row gets ``doc_id``, the remaining
     ``text``, and ``n_lines``, ``n_chunks``, ``removed_lines`` and ``removed_chunks``. A null or empty text is one
     blank line and comes back empty. Repeated rows are one document, so they do not remove each other's chunks.
+    A null id comes last. Further columns are not read, and an empty table gives no rows.
     """
     chunks = line_chunks(F.col("text"), mean_lines, window_lines)
     texts = docs.select(document_key(), "text")

@@ -38,7 +38,8 @@ def mix_sources(
     the proportions and 0 evens them out. The expected number of rows is ``epochs`` times that of the input.
 
     The result has the input's columns, then ``copy_no`` from 0 and the ``shuffle_key`` by which it is sorted; these
-    two replace columns of the same names. A null source is a source of its own. Repeated rows draw the same count.
+    two replace columns of the same names. A null source is a source of its own. Repeated rows draw the same count,
+    null ids and texts are drawn like any others, and an empty table gives no rows.
     """
     docs = docs.drop("copy_no", "shuffle_key")
     return _mix(docs, weights, exponent, epochs, seed).select(*restored(docs), "copy_no", "shuffle_key")

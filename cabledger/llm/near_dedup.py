@@ -60,7 +60,8 @@ class Similarity:
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, the smallest id of its class as ``component_id``, and ``kept``.
 
-    A text without words, null included, has no shingles and is a class of its own. Repeated rows are marked alike.
+    A text without words, null included, has no shingles and is a class of its own. Repeated rows are marked alike,
+    and a null id never names a class that has another. Further columns are not read, and an empty table gives no rows.
     """
     return _classify(docs, similarity).select(
         F.col("key.id").alias("doc_id"),
@@ -96,7 +97,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     unsettled = spanned.where(F.col("low") != F.col("high")).select("node").distinct()
     groups = _rarest_shingles(candidates.join(unsettled, "node", "left_semi"), similarity)
     roots = _settle(groups, roots, candidates, similarity)
-    return with_totals(_with_roots(members.drop("buckets"), roots), ["root"], "row", first=first_key())
+    rooted = look_up(members.drop("buckets"), roots, "node", "row", "left")
+    return with_totals(rooted.withColumn("root", F.coalesce("root", "node")), ["root"], "row", first=first_key())
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,6 +137,7 @@ def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the class of each row's node, which has one row per band or per shingle at most."""
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

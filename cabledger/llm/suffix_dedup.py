@@ -48,6 +48,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, block_bytes: int
     All occurrences go, overlapping ones and those within one document included; no match crosses documents. Each
     row gets ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as byte ranges ``[start, stop)``, and the ``kept``
     bytes, whose seams may fall inside characters. A null text is empty. Repeated rows are repeats of each other.
+    Further columns are not read, and an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("the length must be positive")

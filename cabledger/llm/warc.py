@@ -61,7 +61,8 @@ def write_archives(
 
     A page becomes a response, with a request and a metadata record that are concurrent to it. Of equal payloads with
     at least ``min_revisit_bytes``, only the largest id is a response, and the others revisit it. Null HTML is empty,
-    a missing URL is ``about:blank``, and repeated rows become records with equal ids.
+    a missing URL is ``about:blank``, and repeated rows become records with equal ids. A null id comes last,
+    further columns are not read, and an empty table gives no file.
 
     The list of files is committed as Parquet in ``manifest`` inside the folder. Read by that list: a task that was
     lost may have left a file that is not on it.
