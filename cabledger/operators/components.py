@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabledger.operators.skew import HotKeys
-from cabledger.session import cached, materialize
+from cabledger.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,12 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     links = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    # In a finished star, a node is either the centre or has the centre as its only neighbour.
+    is_unfinished = F.isnotnull("least") & (F.col("links_down") + F.col("links_up") > 1)
     for step in cycle((_large_star, _small_star)):
-        with cached(_nodes(links)) as nodes:
-            # In a finished star, a node is either the centre or has the centre as its only neighbour.
-            if nodes.where(F.isnotnull("least") & (F.col("links_down") + F.col("links_up") > 1)).isEmpty():
-                return links.toDF("node", "root")
-            links = materialize(step(links, nodes).distinct())
+        nodes = _nodes(links)
+        unfinished, largest = nodes.agg(F.count_if(is_unfinished), F.max(F.greatest("links_down", "links_up"))).first()
+        if not unfinished:
+            return links.toDF("node", "root")
+        links = materialize(step(links, nodes, largest).distinct())
 
 
 def _nodes(links: DataFrame) -> DataFrame:
@@ -39,16 +41,16 @@ def _nodes(links: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame, largest: int) -> DataFrame:
     """Link each node's higher neighbours to its smallest neighbour."""
     lower_ends = nodes.withColumnRenamed("node", "low")
-    joined = HotKeys(lower_ends, ["low"], "links_up").join(links, lower_ends)
+    joined = HotKeys(lower_ends, ["low"], "links_up", largest).join(links, lower_ends)
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame, largest: int) -> DataFrame:
     """Link each node and its lower neighbours to the smallest of them."""
     higher_ends = nodes.withColumnRenamed("node", "high")
-    joined = HotKeys(higher_ends, ["high"], "links_down").join(links, higher_ends)
+    joined = HotKeys(higher_ends, ["high"], "links_down", largest).join(links, higher_ends)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low"))

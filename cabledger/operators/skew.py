@@ -20,17 +20,21 @@ MAX_SLICES = 10_000
 class HotKeys:
     """The keys that have too many rows for one task, and a join that splits them into slices.
 
-    ``sizes`` has one row per key, with the key's number of rows in the column ``size``.
+    ``sizes`` has one row per key, with the key's number of rows in the column ``size``. If the caller knows the
+    ``largest`` of them and that fits one task, ``sizes`` is not read.
     """
 
-    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str):
+    def __init__(self, sizes: DataFrame, keys: Sequence[str], size: str, largest: int | None = None):
+        self.keys = self._join_keys = list(keys)
+        self._hot = None
         slice_rows = int(sizes.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if largest is not None and largest <= slice_rows:
+            return
         slices = F.least(F.ceil(F.col(size) / slice_rows), F.lit(MAX_SLICES)).cast("int").alias("_slices")
-        largest = sizes.where(F.col(size) > slice_rows).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
-        hot = largest.select(*keys, slices).toArrow()
-        self.keys = list(keys)
-        self._hot = F.broadcast(sizes.sparkSession.createDataFrame(hot)) if hot.num_rows else None
-        self._join_keys = [*keys, "_slice"] if hot.num_rows else self.keys
+        too_large = sizes.where(F.col(size) > slice_rows).orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+        if (hot := too_large.select(*keys, slices).toArrow()).num_rows:
+            self._hot = F.broadcast(sizes.sparkSession.createDataFrame(hot))
+            self._join_keys = [*keys, "_slice"]
 
     @classmethod
     def count(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
