@@ -80,14 +80,18 @@ def compact_text(value: Column) -> Column:
 
 def whole_number(token: Column) -> Column:
     """The value of a number token if its digits make a whole number within 64 bits, such as 42.0 or 4.2e1."""
-    sign, whole, fraction, exponent = (
-        F.regexp_extract(token, r"\A(-?)(\d++)\.?+(\d*+)[eE]?+(.*)", group) for group in range(1, 5)
-    )
-    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    zeros = F.length(whole) + power - F.length(digits)
-    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
-    return F.when((whole != "") & (digits == ""), 0).when(zeros.between(0, 18), spelled_out.try_cast("bigint"))
+
+    def from_parts(parts: Column) -> Column:
+        sign, whole, fraction, exponent = (F.get(parts, number) for number in range(4))
+        digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+        zeros = F.length(whole) + power - F.length(digits)
+        spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+        return F.when(digits == "", 0).when(zeros.between(0, 18), spelled_out.try_cast("bigint"))
+
+    parts = F.split(F.regexp_replace(token, r"\A(-?)(\d++)\.?+(\d*+)[eE]?+", "$1,$2,$3,"), ",")
+    # The lambda names the parts, so that the token is taken apart only once.
+    return F.transform(F.array(parts), from_parts)[0]
 
 
 def is_json(text: Column, *, allow_nan: bool) -> Column:
