@@ -78,13 +78,23 @@ def _mix(
     # The generator keeps the filter below from drawing each count a second time.
     counted = rated.withColumn("copies", F.explode(F.array(poisson_quantile(F.col("rate"), uniform))))
 
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.col("copies") - 1
     shares = counted.where(last >= 0).withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))))
     if scale and top_weight * scale > COPIES_PER_TASK:
-        shares = shares.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
+        shares = shares.repartition(partitions, "draw", "first")
     numbers = F.sequence("first", F.least(last, F.col("first") + COPIES_PER_TASK - 1))
     copies = shares.withColumn("copy_no", F.explode(numbers))
-    return copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")).orderBy("shuffle_key", "draw")
+    return _in_key_order(copies.withColumn("shuffle_key", F.xxhash64("draw", "copy_no")), partitions)
+
+
+def _in_key_order(rows: DataFrame, partitions: int) -> DataFrame:
+    """Sort by ``shuffle_key`` across partitions.
+
+    The keys are uniform, so equal ranges hold equal shares. `orderBy` would read every text once more to sample them.
+    """
+    share = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * partitions, 32)
+    return rows.repartitionById(partitions, share.cast("int")).sortWithinPartitions("shuffle_key", "draw")
 
 
 def _source_key() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabledger.llm import mixing
 from cabledger.llm.mixing import mix_sources, mixed_rows, poisson_quantile, training_mix
 from tests.llm.support import assert_runs_without_python, docs_frame, odd_rows, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
 
 SIZES = {"web": 9000, "books": 1000, None: 250}
 
@@ -56,6 +56,14 @@ def test_the_order_is_random_and_the_same_on_any_cluster(spark, docs, monkeypatc
         assert order == mixed_rows(docs.repartition(5)).toArrow()["doc_id"].to_pylist()
 
 
+def test_partitions_get_even_shares_without_sampling(spark, docs):
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        mixed = mix_sources(docs)
+        sizes = [size for _, size in rows_of(mixed.groupBy(F.spark_partition_id()).count())]
+        assert sizes == pytest.approx([sum(SIZES.values()) / 7] * 7, rel=0.1)
+        assert "rangepartitioning" not in plan_of(mixed)
+
+
 def test_the_sample_keeps_its_texts_and_numbers_their_copies(spark, sample_dir, sample_texts):
     mixed = training_mix(spark, sample_dir)
     rows = rows_of(mixed.select("doc_id", "copy_no", "text"))
