@@ -71,7 +71,11 @@ def restored(docs: DataFrame) -> list[Column]:
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is not among ``keys``; of rows equal in id and text, one stays."""
-    keyed = docs.select(document_key(), *carried(docs))
-    others = keyed.join(keys.select("key").hint("merge"), "key", "left_anti")
-    return others.dropDuplicates(["key"]).select(*restored(docs))
+    """The rows of ``docs`` whose ``key`` is not among ``keys``; of rows equal in id and text, one stays.
+
+    Repeated rows collapse before the shuffle, so a row that makes up much of the table does not fill one task. The
+    join is an outer one because Spark would move an anti join to before that step.
+    """
+    distinct = docs.select(document_key(), *carried(docs)).dropDuplicates(["key"])
+    unwanted = keys.select("key").distinct().withColumn("unwanted", F.lit(True))
+    return distinct.join(unwanted.hint("merge"), "key", "left").where(F.isnull("unwanted")).select(*restored(docs))

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from cabledger.llm.corpus import document_key, without_documents
 from cabledger.llm.groups import look_up, row_count, with_totals
-from tests.support import rows_of, settings
+from tests.support import plan_of, rows_of, settings
 
 FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
 
@@ -29,3 +30,12 @@ def test_a_lookup_by_a_hot_key(spark):
         joined = look_up(skewed(spark), lookup, "group", "id", "left")
         assert rows_of(joined.groupBy("name").count()) == [(None, 5999), ("-1", 3000), ("1", 1)]
         assert largest_task(joined) < 700
+
+
+def test_a_row_that_is_a_third_of_the_table_collapses_before_it_is_shuffled(spark):
+    docs = skewed(spark).selectExpr("`group` AS doc_id", "string(`group`) AS text")
+    with settings(spark, {**FIXED_PARTITIONS, "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        kept = without_documents(docs, docs.where("doc_id > 2").select(document_key()))
+        assert rows_of(kept) == [(-1, "-1"), (1, "1"), (2, "2")]
+        join_to_table = plan_of(kept).partition("Join")[2].partition("Range")[0]
+        assert join_to_table.count("Exchange") == 1 and "Aggregate" in join_to_table.partition("Exchange")[2]
