@@ -10,8 +10,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import count, islice, pairwise
@@ -99,11 +100,27 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
         return cls(ranks, pattern)
 
-    def splitter(self) -> regex.Pattern:
-        """The compiled pattern, with the letters and numbers of Unicode 16."""
+    def splitter(self) -> Callable[[str], list[str]]:
+        """The function from a text to the matches of the pattern, with the letters and numbers of Unicode 16.
+
+        The standard `re` package is much faster, but only while its classes end with the basic plane. So it applies
+        the default pattern to the texts that stay within that plane.
+        """
         later = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), AFTER_UNICODE_16)
         letter, number = rf"[A-Za-z[\p{{L}}--[{later}]]]", rf"[\p{{N}}--[{later}]]"
-        return regex.compile(self.pattern.replace(r"\p{L}", letter).replace(r"\p{N}", number), regex.VERSION1)
+        general = regex.compile(self.pattern.replace(r"\p{L}", letter).replace(r"\p{N}", number), regex.VERSION1)
+        if self.pattern != SPLIT_PATTERN:
+            return general.findall
+        letters, numbers, spaces = map(_basic_plane_ranges, (letter, number, r"\s"))
+        classes = {
+            r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{numbers}]",
+            r"\p{L}": f"[{letters}]",
+            r"\p{N}": f"[{numbers}]",
+            r"\s": f"[{spaces}]",
+            r"\S": f"[^{spaces}]",
+        }
+        basic = re.compile(re.sub("|".join(map(re.escape, classes)), lambda name: classes[name[0]], self.pattern))
+        return lambda text: (basic if len(text.encode("utf-16-le")) == 2 * len(text) else general).findall(text)
 
     def merge_table(self) -> pa.Table:
         """Every pair of tokens whose bytes form a third, with the rank of that one."""
@@ -117,6 +134,12 @@ class Vocabulary:
         return pa.table(list(np.array(merges, np.int32).reshape(-1, 3).T), ["left_token", "right_token", "rank"])
 
 
+def _basic_plane_ranges(character_class: str) -> str:
+    """The characters of a class up to U+FFFF, as ranges to put between brackets."""
+    runs = regex.findall(f"{character_class}+", "".join(map(chr, range(0x10000))), regex.VERSION1)
+    return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool = False) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens`` and packed ``ids``, and on request the bytes ``decoded`` from them.
 
@@ -156,7 +179,7 @@ class _Tokenizer:
 
     def __init__(self, vocabulary: Vocabulary, merges: pa.Table):
         self._ranks = vocabulary.ranks
-        self._split = vocabulary.splitter().findall
+        self._split = vocabulary.splitter()
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._forget()
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})

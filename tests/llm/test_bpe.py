@@ -45,12 +45,20 @@ def test_white_space_scripts_and_words_of_every_length(spark, vocabulary):
     check(spark, vocabulary, [*mixed, *runs, "".join(pick.choices("etaoinshr", k=50_000))])
 
 
-def test_every_character_is_split_as_tiktoken_splits_it(spark, vocabulary):
-    points = [point for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+@pytest.mark.parametrize("end", [0x10000, 0x34000], ids=["the basic plane", "further planes"])
+def test_every_character_is_split_as_tiktoken_splits_it(spark, vocabulary, end):
+    points = [point for point in range(end) if not 0xD800 <= point < 0xE000]
     texts = ["".join(f"{chr(point)}'s" for point in points[start::50]) for start in range(50)]
     check(spark, vocabulary, texts)
 
 
+def test_the_default_pattern_splits_as_any_other_spelling_of_it_does(vocabulary):
+    characters = [chr(point) for point in range(0x10000) if not 0xD800 <= point < 0xE000]
+    text = "".join(f"a{each}1{each}.{each}  {each}" for each in characters)
+    respelled = bpe.Vocabulary(vocabulary.ranks, f"(?:{vocabulary.pattern})")
+    assert vocabulary.splitter()(text) == respelled.splitter()(text)
+
+
 def test_merges_follow_the_ranks_even_where_a_later_merge_ranks_lower(spark):
     pick = random.Random(2)
     longer = sorted({bytes(pick.choices(b"abc", k=pick.randint(2, 5))) for _ in range(150)})
