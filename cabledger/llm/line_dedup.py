@@ -16,10 +16,12 @@ from cabledger.llm.corpus import document_key, let, whole_text
 from cabledger.llm.exact_dedup import find_copies
 
 
-def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2) -> Column:
+def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2, min_lines: int = 2) -> Column:
     """Cut a text at line feeds into an array of chunks, each an array of lines.
 
-    A chunk ends where the hash of the last ``window_lines`` lines divides by ``mean_lines``, and at the last line.
+    A piece ends where the hash of the last ``window_lines`` lines divides by ``mean_lines``, and at the last line.
+    A piece with fewer than ``min_lines`` lines that are not blank joins the next piece that has enough, or else the
+    last such piece. A text without one is a single chunk.
     """
     if mean_lines < 2 or not 1 <= window_lines <= 64:
         raise ValueError("chunks need a mean of two lines or more, and a window of 1 to 64 lines")
@@ -30,6 +32,16 @@ def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2) -> Col
 
         return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)
 
+    def joined(lines: Column, stops: Column) -> Column:
+        def has_enough(stop: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(stops, number - 1), F.lit(0))
+            return F.size(F.filter(F.slice(lines, start + 1, stop - start), _is_filled)) >= min_lines
+
+        def to_last_line(kept: Column) -> Column:
+            return F.concat(F.filter(kept, lambda _, number: number < F.size(kept) - 1), F.array(F.size(lines)))
+
+        return let(F.filter(stops, has_enough), to_last_line)
+
     def cut(lines: Column, stops: Column) -> Column:
         def chunk(stop: Column, number: Column) -> Column:
             start = F.coalesce(F.get(stops, number - 1), F.lit(0))
@@ -38,11 +50,16 @@ def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2) -> Col
         return F.transform(stops, chunk)
 
     def chunks(lines: Column) -> Column:
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda stops: cut(lines, stops))
+        pieces = let(F.transform(lines, lambda line: F.xxhash64(line)), ends)
+        return let(let(pieces, lambda stops: joined(lines, stops)), lambda stops: cut(lines, stops))
 
     return let(F.split(whole_text(text), "\n"), chunks)
 
 
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _rolling_hash(hashes: Column, line: Column, window_lines: int) -> Column:
     """The cyclic polynomial of the window that ends at ``line``: each line's hash is rotated by its distance."""
 
@@ -58,15 +75,15 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Remove every chunk whose bytes occurred before, in a document with a smaller id or earlier in the same one.
 
-    Only chunks with at least ``min_lines`` lines that are not blank can go. Each row gets ``doc_id``, the remaining
+    A text with fewer than ``min_lines`` lines that are not blank stays. Each row gets ``doc_id``, the remaining
     ``text``, and ``n_lines``, ``n_chunks``, ``removed_lines`` and ``removed_chunks``. A null or empty text is one
     blank line and comes back empty. Repeated rows are one document, so they do not remove each other's chunks.
     A null id comes last. Further columns are not read, and an empty table gives no rows.
     """
-    chunks = line_chunks(F.col("text"), mean_lines, window_lines)
+    chunks = line_chunks(F.col("text"), mean_lines, window_lines, min_lines)
     texts = docs.select(document_key(), "text")
     cut = texts.select("key", F.posexplode(chunks).alias("number", "lines"))
-    multi_line = cut.where(F.size(F.filter("lines", lambda line: line.rlike(r"\S"))) >= min_lines)
+    multi_line = cut.where(F.size(F.filter("lines", _is_filled)) >= min_lines)
     items = multi_line.select(
         F.struct("key.id", "key.variant", "number").alias("key"), F.array_join("lines", "\n").alias("content")
     )

@@ -1,5 +1,7 @@
 """Chunks do not depend on what stands before them, and exactly the repeated ones are removed."""
 
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from cabledger.llm import corpus, exact_dedup
@@ -42,6 +44,13 @@ def test_a_passage_is_removed_wherever_it_is_shifted_to(spark):
         assert left >= {*lines(shift, shift), *lines(-shift, 3)} and len(left & set(passage)) < 25
 
 
+def test_later_copies_of_short_texts_are_removed_whole(spark):
+    shapes = product(range(2, 6), ("\n", "\n\n"), ("", "\n \n"), range(5))
+    texts = [gap.join(lines(seed, count)) + end for seed, (count, gap, end, _) in enumerate(shapes)]
+    result = remove_repeated_chunks(docs_frame(spark, texts * 3))
+    assert_same_rows(result.select("doc_id", "text"), enumerate(texts + [""] * 2 * len(texts)))
+
+
 def test_single_lines_blank_lines_and_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "content_hash", lambda content: F.lit(b"always"))
     texts = ["\nsame\n".join(lines(number, 9)) + "\nend" + "\n" * 9 for number in range(5)]
