@@ -1,19 +1,24 @@
 """Removal of repeated runs of lines, such as menus, footers and quoted passages.
 
 A rolling hash over the hashes of neighbouring lines decides where a chunk of lines ends. The decision depends on
-those lines alone, so a shared passage is cut at the same places whatever stands before it.
+those lines alone, so a shared passage is cut at the same places whatever stands before it. The chunks at its
+edges also hold other lines, and a short passage may contain no chunk at all. So every window of neighbouring lines
+that does not lie inside a removed chunk is compared afterwards, which finds the rest exactly.
+
+A span is a struct of the numbers of its ``first`` and ``last`` line, counted from 1.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabledger.llm import corpus
+from cabledger.llm import corpus, exact_dedup
 from cabledger.llm.corpus import document_key, let, whole_text
-from cabledger.llm.exact_dedup import find_copies
+from cabledger.llm.groups import checkpointed, first_key, row_count, with_totals
 
 
 def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2, min_lines: int = 2) -> Column:
@@ -23,6 +28,14 @@ def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2, min_li
     A piece with fewer than ``min_lines`` lines that are not blank joins the next piece that has enough, or else the
     last such piece. A text without one is a single chunk.
     """
+
+    def chunks(lines: Column) -> Column:
+        return F.transform(_chunk_spans(lines, mean_lines, window_lines, min_lines), lambda span: _within(lines, span))
+
+    return let(_lines(text), chunks)
+
+
+def _chunk_spans(lines: Column, mean_lines: int, window_lines: int, min_lines: int) -> Column:
     if mean_lines < 2 or not 1 <= window_lines <= 64:
         raise ValueError("chunks need a mean of two lines or more, and a window of 1 to 64 lines")
 
@@ -32,34 +45,46 @@ def line_chunks(text: Column, mean_lines: int = 3, window_lines: int = 2, min_li
 
         return F.filter(F.sequence(F.lit(1), F.size(hashes)), is_end)
 
-    def joined(lines: Column, stops: Column) -> Column:
-        def has_enough(stop: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(stops, number - 1), F.lit(0))
-            return F.size(F.filter(F.slice(lines, start + 1, stop - start), _is_filled)) >= min_lines
+    def spans(stops: Column) -> Column:
+        return F.transform(stops, lambda stop, number: _span(F.coalesce(F.get(stops, number - 1), F.lit(0)) + 1, stop))
 
-        def to_last_line(kept: Column) -> Column:
-            return F.concat(F.filter(kept, lambda _, number: number < F.size(kept) - 1), F.array(F.size(lines)))
+    def to_last_line(stops: Column) -> Column:
+        return F.concat(F.filter(stops, lambda _, number: number < F.size(stops) - 1), F.array(F.size(lines)))
 
-        return let(F.filter(stops, has_enough), to_last_line)
+    pieces = let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), spans)
+    return let(let(_long_enough(lines, pieces, min_lines)["last"], to_last_line), spans)
 
-    def cut(lines: Column, stops: Column) -> Column:
-        def chunk(stop: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(stops, number - 1), F.lit(0))
-            return F.slice(lines, start + 1, stop - start)
 
-        return F.transform(stops, chunk)
+def _window_spans(lines: Column, min_lines: int) -> Column:
+    """Every run of ``min_lines`` lines that are not blank, with any blank lines between them."""
 
-    def chunks(lines: Column) -> Column:
-        pieces = let(F.transform(lines, lambda line: F.xxhash64(line)), ends)
-        return let(let(pieces, lambda stops: joined(lines, stops)), lambda stops: cut(lines, stops))
+    def windows(filled: Column) -> Column:
+        lasts = F.slice(filled, max(min_lines, 1), F.size(filled))
+        return F.transform(lasts, lambda last, number: _span(filled[number], last))
 
-    return let(F.split(whole_text(text), "\n"), chunks)
+    return let(F.filter(F.sequence(F.lit(1), F.size(lines)), lambda line: _is_filled(lines[line - 1])), windows)
+
+
+def _long_enough(lines: Column, spans: Column, min_lines: int) -> Column:
+    return F.filter(spans, lambda span: F.size(F.filter(_within(lines, span), _is_filled)) >= min_lines)
+
+
+def _lines(text: Column | str) -> Column:
+    return F.split(whole_text(text), "\n")
 
 
 def _is_filled(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def _within(lines: Column, span: Column) -> Column:
+    return F.slice(lines, span["first"], span["last"] - span["first"] + 1)
+
+
 def _rolling_hash(hashes: Column, line: Column, window_lines: int) -> Column:
     """The cyclic polynomial of the window that ends at ``line``: each line's hash is rotated by its distance."""
 
@@ -70,42 +95,90 @@ def _rolling_hash(hashes: Column, line: Column, window_lines: int) -> Column:
     return reduce(lambda left, right: left.bitwiseXOR(right), map(rotated, range(window_lines)))
 
 
+def _passages(texts: DataFrame, spans: Callable[[Column], Column]) -> DataFrame:
+    """The ``key``, ``span``, ``content`` and ``hash`` of each of the ``spans`` of each text's lines."""
+
+    def passages(lines: Column) -> Column:
+        def passage(span: Column) -> Column:
+            content = F.array_join(_within(lines, span), "\n").cast("binary")
+            return F.struct(span.alias("span"), content.alias("content"))
+
+        return F.transform(spans(lines), passage)
+
+    rows = texts.select("key", F.inline(let(_lines("text"), passages)))
+    return rows.withColumn("hash", exact_dedup.content_hash(F.col("content")))
+
+
+def _repeats(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ``key``, ``span`` and ``content`` of the passages whose bytes an earlier one has.
+
+    Only passages that share a hash are cut out again and compared, so overlapping windows do not multiply the text
+    that is shuffled. The span of a repeat that overlaps its own first occurrence starts after that occurrence.
+    """
+    hashes = checkpointed(passages.select("key", "span", "hash"))
+    suspects = with_totals(hashes, ["hash"], "key", sharers=row_count()).where(F.col("sharers") > 1)
+    wanted = suspects.groupBy("key").agg(F.collect_set("span").alias("spans"))
+    fetched = checkpointed(_passages(texts.join(wanted.hint("shuffle_hash"), "key"), lambda _: F.col("spans")))
+    earliest, document = first_key()
+    place = F.struct(document.alias("document"), "span")
+    repeats = with_totals(fetched, ["hash", "content"], "key", keeper=(earliest, place)).where(place != F.col("keeper"))
+    after_keeper = F.when(F.col("keeper.document.key") == F.col("key"), F.col("keeper.span.last") + 1)
+    span = _span(F.greatest("span.first", after_keeper), F.col("span.last"))
+    return repeats.select("key", span.alias("span"), "content")
+
+
 def remove_repeated_chunks(
     docs: DataFrame, mean_lines: int = 3, window_lines: int = 2, min_lines: int = 2
 ) -> DataFrame:
-    """Remove every chunk whose bytes occurred before, in a document with a smaller id or earlier in the same one.
+    """Remove every run of lines whose bytes occurred before, in a document with a smaller id or in the same one.
 
-    A text with fewer than ``min_lines`` lines that are not blank stays. Each row gets ``doc_id``, the remaining
-    ``text``, and ``n_lines``, ``n_chunks``, ``removed_lines`` and ``removed_chunks``. A null or empty text is one
-    blank line and comes back empty. Repeated rows are one document, so they do not remove each other's chunks.
-    A null id comes last. Further columns are not read, and an empty table gives no rows.
+    A run needs at least ``min_lines`` lines that are not blank; blank lines around it go only with a whole chunk.
+    Each row gets ``doc_id``, the remaining ``text``, and ``n_lines``, ``n_chunks``, ``removed_lines`` and
+    ``removed_chunks``, which counts the chunks that repeat an earlier chunk. A null or empty text is one blank line
+    and comes back empty. Repeated rows are one document, so they do not remove each other's lines. A null id comes
+    last. Further columns are not read, and an empty table gives no rows.
     """
-    chunks = line_chunks(F.col("text"), mean_lines, window_lines, min_lines)
+
+    def chunk_spans(lines: Column) -> Column:
+        return _chunk_spans(lines, mean_lines, window_lines, min_lines)
+
+    def in_document(window: Column) -> Column:
+        above = F.col("span.first") - 1
+        return _span(above + window["first"], above + window["last"])
+
     texts = docs.select(document_key(), "text")
-    cut = texts.select("key", F.posexplode(chunks).alias("number", "lines"))
-    multi_line = cut.where(F.size(F.filter("lines", _is_filled)) >= min_lines)
-    items = multi_line.select(
-        F.struct("key.id", "key.variant", "number").alias("key"), F.array_join("lines", "\n").alias("content")
+    chunks = _passages(texts, lambda lines: _long_enough(lines, chunk_spans(lines), min_lines))
+    inner = let(_lines(F.col("content").cast("string")), lambda lines: _window_spans(lines, min_lines))
+    copies = checkpointed(_repeats(texts, chunks).select("key", "span", F.transform(inner, in_document).alias("inner")))
+
+    # A window inside a repeated chunk goes with it, and cannot be the first occurrence of another one.
+    settled = copies.select("key", F.explode("inner").alias("span"))
+    windows = _passages(texts, lambda lines: _window_spans(lines, min_lines))
+    marked = windows.join(settled.distinct().withColumn("settled", F.lit(True)).hint("merge"), ["key", "span"], "left")
+    # Spark would move an anti join to before the hashing, and so shuffle the bytes of every window.
+    edges = _repeats(texts, marked.where(F.isnull("settled")))
+
+    repeats = copies.select("key", "span", F.col("span.first").alias("chunk")).unionByName(
+        edges.select("key", "span"), allowMissingColumns=True
     )
-    repeats = find_copies(items).where(F.col("key") != F.col("keeper")).select("key.*")
-    removals = repeats.groupBy(F.struct("id", "variant").alias("key")).agg(F.collect_list("number").alias("removed"))
+    removals = repeats.groupBy("key").agg(F.collect_set("span").alias("spans"), F.collect_set("chunk").alias("chunks"))
 
-    def without_removed(all_chunks: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(all_chunks) - 1), F.coalesce("removed", F.array()))
-        n_lines = F.size(F.flatten(all_chunks)).cast("long")
+    def without_removed(lines: Column) -> Column:
+        removed = F.flatten(F.transform("spans", lambda span: F.sequence(span["first"], span["last"])))
+        numbers = F.array_except(F.sequence(F.lit(1), F.size(lines)), F.coalesce(removed, F.array()))
         return let(
-            F.flatten(F.transform(numbers, lambda number: all_chunks[number])),
-            lambda lines: F.struct(
-                F.array_join(lines, "\n").alias("text"),
-                n_lines.alias("n_lines"),
-                F.size(all_chunks).cast("long").alias("n_chunks"),
-                (n_lines - F.size(lines)).alias("removed_lines"),
-                F.coalesce(F.array_size("removed"), F.lit(0)).cast("long").alias("removed_chunks"),
+            F.transform(numbers, lambda number: lines[number - 1]),
+            lambda kept: F.struct(
+                F.array_join(kept, "\n").alias("text"),
+                F.size(lines).cast("long").alias("n_lines"),
+                F.size(chunk_spans(lines)).cast("long").alias("n_chunks"),
+                (F.size(lines) - F.size(kept)).cast("long").alias("removed_lines"),
+                F.coalesce(F.array_size("chunks"), F.lit(0)).cast("long").alias("removed_chunks"),
             ),
         )
 
     joined = texts.join(removals.hint("shuffle_hash"), "key", "left")
-    return joined.select(F.col("key.id").alias("doc_id"), F.inline(F.array(let(chunks, without_removed))))
+    return joined.select(F.col("key.id").alias("doc_id"), F.inline(F.array(let(_lines("text"), without_removed))))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Chunks do not depend on what stands before them, and exactly the repeated ones are removed."""
+"""Chunks do not depend on what stands before them, and exactly the repeated passages are removed."""
 
+import random
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabledger.llm import corpus, exact_dedup
@@ -14,18 +16,36 @@ def lines(seed, count):
     return [prose(f"{seed}-{number}", 6) for number in range(count)]
 
 
+def repeated_lines(rows, min_lines=2):
+    """For each id, the numbers of the lines in passages that stood earlier. Chunks play no part in this."""
+    seen, found = {}, {}
+    for doc_id, text in sorted(rows):
+        all_lines, found[doc_id] = (text or "").split("\n"), set()
+        filled = [number for number, line in enumerate(all_lines) if line.strip()]
+        for first, last in zip(filled, filled[min_lines - 1 :]):
+            owner, end = seen.setdefault(tuple(all_lines[first : last + 1]), (doc_id, last))
+            found[doc_id].update(number for number in range(first, last + 1) if owner != doc_id or number > end)
+    return found
+
+
+def without(text, numbers):
+    return "\n".join(line for number, line in enumerate((text or "").split("\n")) if number not in numbers)
+
+
 def brute_force(docs):
-    seen = set()
-    for doc_id, text, chunks in rows_of(docs.select("doc_id", "text", line_chunks(F.col("text")))):
+    rows = sorted(rows_of(docs.select("doc_id", "text", line_chunks(F.col("text")))))
+    seen, repeated = set(), repeated_lines(row[:2] for row in rows)
+    for doc_id, text, chunks in rows:
         all_lines = sum(chunks, [])
         assert all_lines == (text or "").split("\n")
-        kept = []
+        gone, start, removed_chunks = repeated[doc_id], 0, 0
         for chunk in chunks:
-            if tuple(chunk) not in seen or sum(bool(line.strip()) for line in chunk) < 2:
-                kept.append(chunk)
+            if tuple(chunk) in seen and sum(bool(line.strip()) for line in chunk) >= 2:
+                gone.update(range(start, start + len(chunk)))
+                removed_chunks += 1
             seen.add(tuple(chunk))
-        left = sum(kept, [])
-        yield doc_id, "\n".join(left), len(all_lines), len(chunks), len(all_lines) - len(left), len(chunks) - len(kept)
+            start += len(chunk)
+        yield doc_id, without(text, gone), len(all_lines), len(chunks), len(gone), removed_chunks
 
 
 def test_the_sample(spark, sample_dir):
@@ -41,7 +61,7 @@ def test_a_passage_is_removed_wherever_it_is_shifted_to(spark):
     assert first == texts[0]
     for shift, text in enumerate(others, 2):
         left = set(text.split("\n"))
-        assert left >= {*lines(shift, shift), *lines(-shift, 3)} and len(left & set(passage)) < 25
+        assert left >= {*lines(shift, shift), *lines(-shift, 3)} and not left & set(passage)
 
 
 def test_later_copies_of_short_texts_are_removed_whole(spark):
@@ -51,6 +71,31 @@ def test_later_copies_of_short_texts_are_removed_whole(spark):
     assert_same_rows(result.select("doc_id", "text"), enumerate(texts + [""] * 2 * len(texts)))
 
 
+@pytest.mark.parametrize("mean_lines", [2, 3, 50])
+def test_planted_passages_are_removed_to_their_edges_wherever_chunks_end(spark, mean_lines):
+    texts, wanted = [], []
+    for count, gap, before, after in product(range(2, 7), ("\n", "\n\n"), range(4), range(4)):
+        seed = len(texts)
+        passage = gap.join(lines(f"passage {seed}", count))
+        source = "\n".join([*lines(f"head {seed}", 2), passage, *lines(f"foot {seed}", 2)])
+        above, below = lines(f"above {seed}", before), lines(f"below {seed}", after)
+        texts += [source, "\n".join([*above, passage, *below])]
+        wanted += [source, "\n".join(above + below)]
+    result = remove_repeated_chunks(docs_frame(spark, texts), mean_lines)
+    assert_same_rows(result.select("doc_id", "text"), enumerate(wanted))
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_overlapping_passages_match_a_search_without_chunks(spark, min_lines):
+    pick, pool = random.Random(0), lines("pool", 20)
+    texts = ["\n".join(lines(count, 1) * count) for count in range(1, 9)]
+    texts += ["\n".join(pick.choices(pool, k=pick.randint(1, 15))) for _ in range(200)]
+    repeated = repeated_lines(enumerate(texts), min_lines)
+    wanted = [(doc_id, without(texts[doc_id], gone), len(gone)) for doc_id, gone in repeated.items()]
+    result = remove_repeated_chunks(docs_frame(spark, texts), min_lines=min_lines)
+    assert_same_rows(result.select("doc_id", "text", "removed_lines"), wanted)
+
+
 def test_single_lines_blank_lines_and_chunks_that_only_share_a_hash_stay(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "content_hash", lambda content: F.lit(b"always"))
     texts = ["\nsame\n".join(lines(number, 9)) + "\nend" + "\n" * 9 for number in range(5)]
